@@ -185,6 +185,21 @@ def _ship_package() -> None:
     cloudpickle.register_pickle_by_value(sys.modules["innsight"])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give the parse at least two tasks per core.
+
+    A large capture log is read as many file splits and is used as it is.
+    A log held in a few large row groups would leave most cores idle during
+    the CPU-bound parse, so it is dealt out round-robin first; only then is
+    the body shuffled, and only for such small logs.
+    """
+    spark = df.sparkSession
+    target = 2 * spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def parse_captures(captures: DataFrame) -> DataFrame:
     """Parsed record per capture row: pass-through columns plus raw fields.
 
@@ -194,10 +209,10 @@ def parse_captures(captures: DataFrame) -> DataFrame:
     from pyspark.sql.pandas.types import to_arrow_schema
 
     _ship_package()
-    src = captures.select(*PASS_THROUGH, "body")
+    src = spread(captures.select(*PASS_THROUGH, "body"))
     out_struct = StructType(src.drop("body").schema.fields
                             + StructType.fromDDL(PARSED_DDL).fields)
-    arrow_schema = to_arrow_schema(out_struct, timezone="UTC", prefers_large_types=False)
+    arrow_schema = to_arrow_schema(out_struct, timestamp_utc=True)
 
     def run(batches):
         return _parse_batches(batches, arrow_schema)
