@@ -1,4 +1,4 @@
-"""A small element tree over Python's standard ``html.parser``.
+"""A small element tree for captured HTML pages.
 
 Spark's XPath functions need well-formed XML and fail on ordinary HTML
 (an unclosed ``<br>`` is enough), so page fields are read from this tree
@@ -11,7 +11,8 @@ end tag is ignored. Whatever is open at the end of the text ends there.
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
+import re
+from html import unescape
 
 VOID = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
                   "meta", "param", "source", "track", "wbr"})
@@ -27,26 +28,30 @@ _IMPLIED_CLOSE = {
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "attrs", "children", "kids", "parent")
 
     def __init__(self, tag: str, attrs: dict[str, str], parent: "Node | None"):
         self.tag = tag
         self.attrs = attrs
         self.children: list = []
+        self.kids: list = []
         self.parent = parent
 
     # -- traversal -------------------------------------------------------
     def elements(self):
         """Child elements, in order."""
-        return [c for c in self.children if isinstance(c, Node)]
+        return self.kids
 
     def iter(self):
         """Every descendant element in document order (self excluded)."""
-        stack = list(reversed(self.elements()))
+        out = []
+        stack = self.kids[::-1]
         while stack:
             node = stack.pop()
-            yield node
-            stack.extend(reversed(node.elements()))
+            out.append(node)
+            if node.kids:
+                stack.extend(node.kids[::-1])
+        return out
 
     def find_all(self, pred):
         return [n for n in self.iter() if pred(n)]
@@ -105,13 +110,69 @@ class Node:
         return all(n in cls for n in names)
 
 
-class _Builder(HTMLParser):
+# One pass over the markup: comments, declarations, end tags, start tags and
+# text. A '<' that opens no complete tag is kept as text, so a page cut off
+# inside a tag simply ends.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<[!?][^>]*>"
+    r"|</\s*([a-zA-Z][^\s/>]*)[^>]*>"
+    r"|<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|[^<]+|<",
+    re.S)
+_ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_RAW_TEXT = ("script", "style")
+
+
+def _attrs(text: str) -> dict[str, str]:
+    out: dict[str, str] = {}
+    for m in _ATTR.finditer(text):
+        name = m.group(1).lower()
+        if name in out:
+            continue
+        value = m.group(2)
+        if value is None:
+            value = m.group(3)
+        if value is None:
+            value = m.group(4) or ""
+        out[name] = unescape(value) if "&" in value else value
+    return out
+
+
+class _Builder:
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
 
-    def handle_starttag(self, tag, attrs):
+    def feed(self, text: str) -> None:
+        pos, n = 0, len(text)
+        while pos < n:
+            m = _TOKEN.match(text, pos)
+            pos = m.end()
+            end_tag, start_tag = m.group(1), m.group(2)
+            if start_tag is not None:
+                tag = start_tag.lower()
+                raw = m.group(3) or ""
+                self_closing = raw.rstrip().endswith("/")
+                self.start(tag, _attrs(raw.rstrip().rstrip("/")))
+                if self_closing and tag not in VOID and self.stack[-1].tag == tag:
+                    self.stack.pop()
+                elif tag in _RAW_TEXT:
+                    close = re.compile(r"</\s*" + tag + r"\s*>", re.I).search(text, pos)
+                    stop = close.start() if close else n
+                    if stop > pos:
+                        self.data(text[pos:stop])
+                    pos = close.end() if close else n
+                    self.end(tag)
+            elif end_tag is not None:
+                self.end(end_tag.lower())
+            else:
+                token = m.group(0)
+                if token.startswith("<!") or token.startswith("<?"):
+                    continue
+                self.data(unescape(token) if "&" in token else token)
+
+    def start(self, tag, attr_map):
         rule = _IMPLIED_CLOSE.get(tag)
         if rule:
             closes, stops = rule
@@ -123,27 +184,19 @@ class _Builder(HTMLParser):
                 if name in stops:
                     break
         parent = self.stack[-1]
-        attr_map: dict[str, str] = {}
-        for k, v in attrs:
-            if k not in attr_map:
-                attr_map[k] = "" if v is None else v
         node = Node(tag, attr_map, parent)
         parent.children.append(node)
+        parent.kids.append(node)
         if tag not in VOID:
             self.stack.append(node)
 
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID and self.stack[-1].tag == tag:
-            self.stack.pop()
-
-    def handle_endtag(self, tag):
+    def end(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 del self.stack[i:]
                 return
 
-    def handle_data(self, data):
+    def data(self, data):
         if data:
             kids = self.stack[-1].children
             if kids and isinstance(kids[-1], str):
@@ -157,7 +210,6 @@ def parse_html(text: str) -> Node:
     builder = _Builder()
     try:
         builder.feed(text)
-        builder.close()
     except Exception:  # the tree built so far is kept
         pass
     return builder.root

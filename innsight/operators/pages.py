@@ -55,46 +55,53 @@ def _first_text_of(nodes) -> str | None:
     return None
 
 
-def _offer_rows(root: Node) -> list[dict]:
+def _offer_row(tr: Node, row_pos: int) -> dict:
+    """Raw fields of one offer-table row, read in a single pass over it."""
+    rowspan = None
+    for td in tr.kids:
+        if td.tag == "td" and "rowspan" in td.attrs:
+            rowspan = td.attrs["rowspan"]
+            break
+    link = span = select = guests = rate_price = None
+    for n in tr.iter():
+        tag, cls = n.tag, n.attrs.get("class")
+        if tag == "a":
+            if link is None and cls == "hprt-roomtype-link":
+                link = n
+        elif tag == "span" and cls is not None:
+            if span is None and "hprt-roomtype-icon-link" in cls:
+                span = n
+            if guests is None and cls == "bui-u-sr-only":
+                guests = n
+            if rate_price is None and cls == "prco-valign-middle-helper":
+                rate_price = n
+        elif tag == "select" and select is None and cls == "hprt-nos-select js-hprt-nos-select":
+            select = n
+    count = None
+    if select is not None:
+        options = [o for o in select.iter() if o.tag == "option"]
+        if options:
+            count = options[-1].attrs.get("value")
+    price_nodes = tr.child_path(PRICE_PATH)
+    return {"row_pos": row_pos, "rowspan": rowspan,
+            "room_id": None if link is None else link.attrs.get("data-room-id"),
+            "room_name": None if span is None else "".join(span.texts()),
+            "count": count,
+            "price_text": price_nodes[0].text() if price_nodes else None,
+            "guests_text": None if guests is None else guests.text(),
+            "rate_price_text": None if rate_price is None else rate_price.text()}
+
+
+def _offer_rows(elements: list) -> list[dict]:
     rows = []
-    for table in root.find_all(lambda n: n.attrs.get("id") == "hprt-table"):
+    for table in (n for n in elements if n.attrs.get("id") == "hprt-table"):
         for tr in table.child_path([("tbody", None), ("tr", None)]):
-            rowspan = None
-            for td in tr.elements():
-                if td.tag == "td" and "rowspan" in td.attrs:
-                    rowspan = td.attrs["rowspan"]
-                    break
-            room_id = room_name = count = guests = rate_price = None
-            link = tr.find(lambda n: n.tag == "a" and n.attrs.get("class") == "hprt-roomtype-link")
-            if link is not None:
-                room_id = link.attrs.get("data-room-id")
-            span = tr.find(lambda n: n.tag == "span"
-                           and "hprt-roomtype-icon-link" in n.attrs.get("class", ""))
-            if span is not None:
-                room_name = "".join(span.texts())
-            select = tr.find(lambda n: n.tag == "select"
-                             and n.attrs.get("class") == "hprt-nos-select js-hprt-nos-select")
-            if select is not None:
-                options = [o for o in select.iter() if o.tag == "option"]
-                if options:
-                    count = options[-1].attrs.get("value")
-            price_nodes = tr.child_path(PRICE_PATH)
-            price_text = price_nodes[0].text() if price_nodes else None
-            g = tr.find(lambda n: n.tag == "span" and n.attrs.get("class") == "bui-u-sr-only")
-            if g is not None:
-                guests = g.text()
-            p = tr.find(lambda n: n.tag == "span"
-                        and n.attrs.get("class") == "prco-valign-middle-helper")
-            if p is not None:
-                rate_price = p.text()
-            rows.append({"row_pos": len(rows), "rowspan": rowspan, "room_id": room_id,
-                         "room_name": room_name, "count": count, "price_text": price_text,
-                         "guests_text": guests, "rate_price_text": rate_price})
+            rows.append(_offer_row(tr, len(rows)))
     return rows
 
 
-def _header_text(root: Node) -> str | None:
-    for form in root.find_all(lambda n: n.tag == "form"):
+def _header_text(elements: list) -> str | None:
+    for form in (n for n in elements if n.tag == "form"):
         for thead in form.find_all(lambda n: n.tag == "thead"):
             for row in [thead] + [c for c in thead.elements() if c.tag == "tr"]:
                 ths = [c for c in row.elements() if c.tag == "th"]
@@ -109,7 +116,7 @@ def parse_page(kind: str | None, body: str | None) -> dict:
     if body is None or kind not in HTML_KINDS:
         return rec
     root = parse_html(body)
-    elements = list(root.iter())
+    elements = root.iter()
     anchors = [n for n in elements if n.tag == "a"]
     if kind == "search":
         rec["hrefs"] = [a.attrs.get("href") for a in anchors
@@ -123,11 +130,11 @@ def parse_page(kind: str | None, body: str | None) -> dict:
                       for pic in elements if pic.tag == "picture"
                       for img in pic.elements() if img.tag == "img" and "src" in img.attrs]
     if kind == "stay":
-        rec["rows"] = _offer_rows(root)
+        rec["rows"] = _offer_rows(elements)
         rec["not_bookable"] = any(
             n.tag == "p" and "error" in n.classes()
             and n.attrs.get("rel") == "this_hotel_is_not_bookable" for n in elements)
-        rec["header_text"] = _header_text(root)
+        rec["header_text"] = _header_text(elements)
         rec["alert_text"] = _first_text_of(
             [n for n in elements if "bui-alert__title" in n.classes()])
         return rec
