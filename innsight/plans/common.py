@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from innsight.operators import extract, pages, sweeps
 from innsight.sources.tables import read_captures, read_table
@@ -28,9 +29,39 @@ def stay_status(spark: SparkSession, base_dir: str, job: str | None = None,
 
 def sweep_status(spark: SparkSession, base_dir: str, run_id: str | None = None,
                  job: str = CATALOG) -> DataFrame:
-    """Classified pages of one sweep run, or of each hotel's latest sweep."""
-    status = stay_status(spark, base_dir, job=None if run_id else job, run_id=run_id)
-    return sweeps.scope_latest(status, run_id)
+    """Classified pages of one sweep run, or of each hotel's latest sweep.
+
+    The latest run per hotel is chosen from the capture columns alone (no
+    body, no parse), and only that run's pages are parsed. The scope has one
+    row per hotel; adaptive execution broadcasts it when it is small.
+    """
+    if run_id is not None:
+        return stay_status(spark, base_dir, run_id=run_id)
+    caps = read_captures(spark, base_dir, kinds=("stay",), run_prefix=job)
+    scope = sweeps.latest_run_per_hotel(caps.select("run_id", "booking_id", "fetched_at"))
+    scoped = caps.join(scope, ["run_id", "booking_id"], "left_semi")
+    return extract.classify(pages.parsed_unique(scoped))
+
+
+def swept_hotels(spark: SparkSession, base_dir: str, run_id: str | None = None,
+                 job: str = CATALOG) -> DataFrame:
+    """Hotels with a page in the sweep (any run of the job when run_id is None)."""
+    caps = read_captures(spark, base_dir, kinds=("stay",), run_prefix=None if run_id else job,
+                         run_id=run_id, with_body=False)
+    return caps.select("booking_id").where(F.col("booking_id").isNotNull()).distinct()
+
+
+def latest_parsed(spark: SparkSession, base_dir: str, kinds: tuple[str, ...],
+                  job: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Parsed latest page with a body per hotel, by (fetched_at, capture_id).
+
+    The choice is made on capture columns before the parse, so only one
+    page per hotel is parsed.
+    """
+    caps = read_captures(spark, base_dir, kinds=kinds, run_prefix=job, run_id=run_id)
+    meta = caps.where(F.col("body").isNotNull()).select("booking_id", "capture_id", "fetched_at")
+    latest = extract.latest_page(meta).select("capture_id")
+    return pages.parsed_unique(caps.join(latest, "capture_id", "left_semi"))
 
 
 def table(spark: SparkSession, base_dir: str, name: str, columns=None) -> DataFrame:

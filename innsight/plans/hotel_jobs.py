@@ -11,7 +11,7 @@ from innsight.functions import urls as U
 from innsight.operators import extract
 from innsight.operators import hotels as HT
 from innsight.operators.catalog import active_rooms as catalog_active_rooms
-from innsight.plans.common import parsed, table
+from innsight.plans.common import latest_parsed, parsed, table
 from innsight.sources import api_json, sinks
 from innsight.sources.tables import read_captures, read_lines
 from innsight.schemas import TABLE_DDL
@@ -94,7 +94,7 @@ def as_hotel_rows(new: DataFrame, as_of) -> DataFrame:
 # -- profiles and images ---------------------------------------------------------
 
 def _profiles(spark, base_dir):
-    return extract.profiles(parsed(spark, base_dir, ("hotel",)))
+    return extract.profiles(latest_parsed(spark, base_dir, ("hotel",)))
 
 
 def refresh_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -128,11 +128,8 @@ def write_refreshed_hotels(spark: SparkSession, base_dir: str, out_errors: str,
 def repair_images(spark: SparkSession, base_dir: str) -> DataFrame:
     """Thumbnail lists for hotels whose stored image list is empty."""
     missing = HT.hotels_missing_images(_hotels(spark, base_dir, ["id", "link", "images"]))
-    pages = parsed(spark, base_dir, ("hotel",))
-    thumbs = extract.latest_page(
-        pages.where(F.col("has_body"))
-        .select("booking_id", "capture_id", "fetched_at",
-                F.coalesce("thumbs", F.array().cast("array<string>")).alias("images")))
+    thumbs = latest_parsed(spark, base_dir, ("hotel",)).select(
+        "booking_id", F.coalesce("thumbs", F.array().cast("array<string>")).alias("images"))
     return (thumbs.withColumnRenamed("booking_id", "id")
             .join(missing.select("id"), "id", "left_semi").select("id", "images"))
 

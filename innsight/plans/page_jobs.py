@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from innsight.functions import text as T
 from innsight.operators import extract
-from innsight.plans.common import parsed
+from innsight.plans.common import latest_parsed, parsed
 from innsight.sources.tables import load_captures as split_captures
 from innsight.sources.tables import read_captures
 
@@ -91,7 +91,7 @@ def quarantine_captures(spark: SparkSession, base_dir: str, out_dir: str) -> Dat
 
 
 def _profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return extract.profiles(parsed(spark, base_dir, ("hotel",)))
+    return extract.profiles(latest_parsed(spark, base_dir, ("hotel",)))
 
 
 def property_type(spark: SparkSession, base_dir: str) -> DataFrame:

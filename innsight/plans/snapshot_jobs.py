@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innsight.functions import text as T
 from innsight.operators import catalog as K
 from innsight.operators import extract, sweeps
 from innsight.operators import requests as R
-from innsight.plans.common import DAILY, FORWARD, stay_status, table
+from innsight.plans.common import DAILY, FORWARD, latest_parsed, stay_status, table
 from innsight.sources import sinks
 from innsight.sources.tables import read_captures
 
@@ -20,6 +21,12 @@ SNAPSHOT_COLUMNS = ["capture_id", "booking_id", "room_id", "room_type", "availab
                     "price", "checkin", "checkout"]
 
 
+def active_by_hotel(catalog: DataFrame) -> DataFrame:
+    """Active rooms per hotel as one array row (bounded by the hotel's rooms)."""
+    return (K.active_rooms(catalog).groupBy("booking_id")
+            .agg(F.array_sort(F.collect_list(F.struct("room_id", "room_type"))).alias("active")))
+
+
 def snapshot_rows(status: DataFrame, catalog: DataFrame) -> DataFrame:
     """Availability rows of classified stay pages.
 
@@ -27,30 +34,38 @@ def snapshot_rows(status: DataFrame, catalog: DataFrame) -> DataFrame:
     for each active room the page does not show. Pages with a body, no
     offers and no header night hint give a zero row with a NULL name for
     every active room. Failed fetches and header minimum-stay pages give
-    nothing. The page-by-room pairing is the output itself (every active
-    room on every page); the join is on booking_id, which adaptive
-    execution splits when one hotel has very many pages.
+    nothing. Each page meets its hotel's active-room list once (one row per
+    hotel on the right side, broadcast by adaptive execution when small) and
+    all rows of the page come from array expressions on that one record, so
+    the parsed pages are read once and no offer is shuffled for an anti join.
     """
-    active = K.active_rooms(catalog)
-    offer_df = extract.offers(status.where(F.col("status") == "offers"))
-    seen = offer_df.select(*SNAPSHOT_COLUMNS)
-    offer_pages = status.where(F.col("status") == "offers").select(
-        "capture_id", "booking_id", "checkin", "checkout")
-    missing = (offer_pages.join(active, "booking_id")
-               .join(offer_df.where(F.col("room_id").isNotNull())
-                     .select("capture_id", "room_id"), ["capture_id", "room_id"], "left_anti")
-               .select("capture_id", "booking_id", "room_id", "room_type",
-                       F.lit(0).alias("available_rooms"), F.lit(None).cast("int").alias("price"),
-                       "checkin", "checkout"))
-    sold_out_pages = status.where(F.col("has_body") & (F.col("status") != "offers")
-                                  & F.col("header_nights").isNull()).select(
-        "capture_id", "booking_id", "checkin", "checkout")
-    sold_out = (sold_out_pages.join(active.select("booking_id", "room_id"), "booking_id")
-                .select("capture_id", "booking_id", "room_id",
-                        F.lit(None).cast("string").alias("room_type"),
-                        F.lit(0).alias("available_rooms"), F.lit(None).cast("int").alias("price"),
-                        "checkin", "checkout"))
-    return seen.unionByName(missing).unionByName(sold_out)
+    typed = F.transform(
+        F.filter(F.coalesce("rows", F.array()), lambda r: r["rowspan"].isNotNull()),
+        lambda r: F.struct(r["room_id"].try_cast("bigint").alias("room_id"),
+                           T.clean_text(r["room_name"]).alias("room_type"),
+                           T.to_count(r["count"]).alias("available_rooms"),
+                           T.price_digits(r["price_text"]).alias("price")))
+    active = F.coalesce(F.col("active"), F.array().cast(
+        "array<struct<room_id:bigint,room_type:string>>"))
+    seen_ids = F.transform(typed, lambda o: o["room_id"])
+
+    def zero(a, name):
+        return F.struct(a["room_id"].alias("room_id"), name.alias("room_type"),
+                        F.lit(0).alias("available_rooms"), F.lit(None).cast("int").alias("price"))
+
+    missing = F.transform(F.filter(active, lambda a: ~F.coalesce(
+        F.array_contains(seen_ids, a["room_id"]), F.lit(False))), lambda a: zero(a, a["room_type"]))
+    sold_out = F.transform(active, lambda a: zero(a, F.lit(None).cast("string")))
+    out = (F.when(F.col("status") == "offers", F.concat(typed, missing))
+           .when(F.col("has_body") & F.col("header_nights").isNull(), sold_out)
+           .otherwise(F.array().cast(
+               "array<struct<room_id:bigint,room_type:string,available_rooms:int,price:int>>")))
+    pages_ = status.select("capture_id", "booking_id", "checkin", "checkout", "status", "has_body",
+                           "header_nights", "rows")
+    return (pages_.join(active_by_hotel(catalog), "booking_id", "left")
+            .select("capture_id", "booking_id", "checkin", "checkout", F.explode(out).alias("o"))
+            .select("capture_id", "booking_id", "o.room_id", "o.room_type", "o.available_rooms",
+                    "o.price", "checkin", "checkout"))
 
 
 def daily_snapshot(spark: SparkSession, base_dir: str, run_id: str | None = None,
@@ -93,8 +108,8 @@ def image_updates(status: DataFrame) -> DataFrame:
 def snapshot_image_updates(spark: SparkSession, base_dir: str, run_id: str | None = None,
                            job: str = DAILY) -> DataFrame:
     """Image lists the daily snapshot writes to hotels, per hotel."""
-    status = stay_status(spark, base_dir, None if run_id else job, run_id)
-    return image_updates(status)
+    latest = latest_parsed(spark, base_dir, ("stay",), None if run_id else job, run_id)
+    return image_updates(latest)
 
 
 def min_stay_requests(spark: SparkSession, base_dir: str, run_id: str | None = None,
@@ -137,12 +152,7 @@ def running_type_totals(spark: SparkSession, base_dir: str, run_id: str | None =
 
 def refresh_rate_plans(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
     """Rate rows of each hotel's latest stay page merged into rate_plans."""
-    status = stay_status(spark, base_dir, None, run_id)
-    latest_ids = extract.latest_page(
-        status.where(F.col("has_body")).select("booking_id", "capture_id", "fetched_at")
-    ).select("capture_id")
-    pages_ = status.join(latest_ids, "capture_id", "left_semi")
-    new = extract.extract_rate_plans(pages_)
+    new = extract.extract_rate_plans(latest_parsed(spark, base_dir, ("stay",), None, run_id))
     return K.merge_rate_plans(table(spark, base_dir, "rate_plans"), new)
 
 
