@@ -12,6 +12,7 @@ end tag is ignored. Whatever is open at the end of the text ends there.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from html import unescape
 
 VOID = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
@@ -124,7 +125,10 @@ _ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))
 _RAW_TEXT = ("script", "style")
 
 
+@lru_cache(maxsize=8192)
 def _attrs(text: str) -> dict[str, str]:
+    """Attributes of a start tag; pages repeat the same attribute text often,
+    so parsed maps are shared (nodes never change them)."""
     out: dict[str, str] = {}
     for m in _ATTR.finditer(text):
         name = m.group(1).lower()
@@ -145,32 +149,38 @@ class _Builder:
         self.stack = [self.root]
 
     def feed(self, text: str) -> None:
-        pos, n = 0, len(text)
-        while pos < n:
-            m = _TOKEN.match(text, pos)
-            pos = m.end()
-            end_tag, start_tag = m.group(1), m.group(2)
-            if start_tag is not None:
-                tag = start_tag.lower()
-                raw = m.group(3) or ""
-                self_closing = raw.rstrip().endswith("/")
-                self.start(tag, _attrs(raw.rstrip().rstrip("/")))
+        skip_to = 0
+        for m in _TOKEN.finditer(text):
+            if m.start() < skip_to:
+                continue
+            kind = m.lastindex
+            if kind is None:
+                token = m.group(0)
+                if token[0] == "<" and len(token) > 1 and token[1] in "!?":
+                    continue
+                self.data(unescape(token) if "&" in token else token)
+            elif kind == 1:
+                self.end(m.group(1).lower())
+            else:
+                tag = m.group(2).lower()
+                raw = m.group(3)
+                if raw:
+                    raw = raw.rstrip()
+                    self_closing = raw.endswith("/")
+                    attrs = _attrs(raw.rstrip("/")) if raw.strip("/ ") else {}
+                else:
+                    self_closing, attrs = False, {}
+                self.start(tag, attrs)
                 if self_closing and tag not in VOID and self.stack[-1].tag == tag:
                     self.stack.pop()
                 elif tag in _RAW_TEXT:
+                    pos = m.end()
                     close = re.compile(r"</\s*" + tag + r"\s*>", re.I).search(text, pos)
-                    stop = close.start() if close else n
+                    stop = close.start() if close else len(text)
                     if stop > pos:
                         self.data(text[pos:stop])
-                    pos = close.end() if close else n
+                    skip_to = close.end() if close else len(text)
                     self.end(tag)
-            elif end_tag is not None:
-                self.end(end_tag.lower())
-            else:
-                token = m.group(0)
-                if token.startswith("<!") or token.startswith("<?"):
-                    continue
-                self.data(unescape(token) if "&" in token else token)
 
     def start(self, tag, attr_map):
         rule = _IMPLIED_CLOSE.get(tag)
