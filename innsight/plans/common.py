@@ -59,7 +59,8 @@ def latest_parsed(spark: SparkSession, base_dir: str, kinds: tuple[str, ...],
     page per hotel is parsed.
     """
     caps = read_captures(spark, base_dir, kinds=kinds, run_prefix=job, run_id=run_id)
-    meta = caps.where(F.col("body").isNotNull()).select("booking_id", "capture_id", "fetched_at")
+    meta = (caps.where(F.col("body").isNotNull() & F.col("booking_id").isNotNull())
+            .select("booking_id", "capture_id", "fetched_at"))
     latest = extract.latest_page(meta).select("capture_id")
     return pages.parsed_unique(caps.join(latest, "capture_id", "left_semi"))
 

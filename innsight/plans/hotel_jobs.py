@@ -235,3 +235,17 @@ def read_search_filters(spark: SparkSession, base_dir: str) -> DataFrame:
     return (read_lines(table(spark, base_dir, "search_filters"), "filter")
             .unionByName(read_lines(table(spark, base_dir, "region_codes"), "region")))
 
+
+
+def write_repaired_images(spark: SparkSession, base_dir: str) -> str:
+    """Store the repaired image lists, empty ones included, as a new hotels version."""
+    nxt = HT.apply_images(_hotels(spark, base_dir), repair_images(spark, base_dir), skip_empty=False)
+    return sinks.write_snapshot(nxt, base_dir, "hotels")
+
+
+def write_api_hotels(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,
+                     as_of=DEFAULT_AS_OF) -> str:
+    """Append the new API hotels (created_at stamped) as the next hotels version."""
+    hotels = _hotels(spark, base_dir)
+    nxt = hotels.unionByName(as_hotel_rows(new_api_hotels(spark, base_dir, country), as_of))
+    return sinks.write_snapshot(nxt, base_dir, "hotels")

@@ -162,3 +162,42 @@ def write_forward_snapshot(spark: SparkSession, base_dir: str, out_dir: str, cre
     rows = forward_snapshot(spark, base_dir, run_id).drop("capture_id")
     sinks.append_rows(rows, f"{out_dir}/forward_availability", created_at)
 
+
+
+def write_remaining_rooms(spark: SparkSession, base_dir: str, created_at,
+                          run_id: str | None = None, job: str = DAILY) -> str:
+    """Insert report rows whose key is not yet in ``remaining_rooms``.
+
+    The next version of the table holds the stored rows plus the new keys,
+    stamped with ``created_at``; keys already stored are left untouched.
+    """
+    import os
+
+    from innsight.functions import calendars as C
+    from innsight.sources.tables import table_path
+
+    report = remaining_rooms_report(spark, base_dir, run_id, job)
+    key = ["booking_id", "room_type", "checkin", "checkout"]
+    if os.path.exists(table_path(base_dir, "remaining_rooms")):
+        stored = table(spark, base_dir, "remaining_rooms")
+        new = report.join(stored.select(*key), key, "left_anti")
+    else:
+        stored, new = None, report
+    new = new.withColumn("created_at", C.to_ts_lit(C.parse_ts(created_at)))
+    nxt = new if stored is None else stored.unionByName(new)
+    return sinks.write_snapshot(nxt, base_dir, "remaining_rooms")
+
+
+def write_image_updates(spark: SparkSession, base_dir: str, run_id: str | None = None,
+                        job: str = DAILY) -> str:
+    """Replace images of hotels whose latest stay page lists some, as a new hotels version."""
+    from innsight.operators.hotels import apply_images
+
+    updates = snapshot_image_updates(spark, base_dir, run_id, job).withColumnRenamed("booking_id", "id")
+    nxt = apply_images(table(spark, base_dir, "hotels"), updates, skip_empty=True)
+    return sinks.write_snapshot(nxt, base_dir, "hotels")
+
+
+def write_rate_plans(spark: SparkSession, base_dir: str, run_id: str | None = None) -> str:
+    """Write the merged rate plans as a new snapshot."""
+    return sinks.write_snapshot(refresh_rate_plans(spark, base_dir, run_id), base_dir, "rate_plans")
