@@ -170,15 +170,27 @@ def parse_page(kind: str | None, body: str | None) -> dict:
     return rec
 
 
-def _parse_batches(batches, out_schema: pa.Schema):
+def _parse_batches(batches, out_schema: pa.Schema, skip_seen: bool = False):
+    """Parse every page of the batches; with ``skip_seen`` a capture_id met
+    earlier in the same task is dropped (its copies are identical)."""
     names = [f.name for f in out_schema]
+    seen: set = set()
     for batch in batches:
-        cols = batch.to_pydict()
-        n = batch.num_rows
-        parsed = [parse_page(cols["kind"][i], cols["body"][i]) for i in range(n)]
+        if skip_seen:
+            ids = batch.column("capture_id").to_pylist()
+            keep = []
+            for i, cid in enumerate(ids):
+                if cid not in seen:
+                    seen.add(cid)
+                    keep.append(i)
+            if len(keep) < batch.num_rows:
+                batch = batch.take(pa.array(keep, type=pa.int64()))
+        kinds = batch.column("kind").to_pylist()
+        bodies = batch.column("body").to_pylist()
+        parsed = [parse_page(k, b) for k, b in zip(kinds, bodies)]
         arrays = []
         for field in out_schema:
-            if field.name in cols and field.name != "body":
+            if field.name in batch.schema.names and field.name != "body":
                 arrays.append(batch.column(field.name))
             else:
                 arrays.append(pa.array([p.get(field.name) for p in parsed], type=field.type))
@@ -192,37 +204,40 @@ def _ship_package() -> None:
     cloudpickle.register_pickle_by_value(sys.modules["innsight"])
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame) -> tuple[DataFrame, bool]:
     """Give the parse at least two tasks per core.
 
     A large capture log is read as many file splits and is used as it is.
     A log held in a few large row groups would leave most cores idle during
-    the CPU-bound parse, so it is dealt out round-robin first; only then is
-    the body shuffled, and only for such small logs.
+    the CPU-bound parse, so it is hash-partitioned on capture_id first; only
+    then is the body shuffled, and only for such small logs. The flag says
+    whether copies of a capture now share a task.
     """
     spark = df.sparkSession
     target = 2 * spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+        return df.repartition(target, "capture_id"), True
+    return df, False
 
 
-def parse_captures(captures: DataFrame) -> DataFrame:
+def parse_captures(captures: DataFrame, skip_seen: bool = False) -> DataFrame:
     """Parsed record per capture row: pass-through columns plus raw fields.
 
     Filter ``captures`` (kind, run) before calling, so that the scan prunes
-    rows and only the needed bodies reach Python.
+    rows and only the needed bodies reach Python. With ``skip_seen`` the
+    input must be partitioned on capture_id; copies are then dropped inside
+    the task.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
     _ship_package()
-    src = spread(captures.select(*PASS_THROUGH, "body"))
+    src = captures.select(*PASS_THROUGH, "body")
     out_struct = StructType(src.drop("body").schema.fields
                             + StructType.fromDDL(PARSED_DDL).fields)
     arrow_schema = to_arrow_schema(out_struct, timestamp_utc=True)
 
     def run(batches):
-        return _parse_batches(batches, arrow_schema)
+        return _parse_batches(batches, arrow_schema, skip_seen)
 
     return src.mapInArrow(run, out_struct)
 
@@ -230,8 +245,13 @@ def parse_captures(captures: DataFrame) -> DataFrame:
 def parsed_unique(captures: DataFrame) -> DataFrame:
     """Parsed pages with one row per capture_id.
 
-    Redelivered captures are identical rows, so the copies collapse after the
-    parse, on the small parsed record rather than on the raw body; the
-    parse itself stays a narrow, shuffle-free map over the scan.
+    Redelivered captures are identical rows. When the log is dealt out on
+    capture_id before the parse (small logs), copies share a task and are
+    dropped there. Otherwise the parse is a narrow map over the scan and the
+    copies collapse afterwards, on the small parsed record rather than on
+    the raw body.
     """
-    return parse_captures(captures).dropDuplicates(["capture_id"])
+    spread_out, co_located = spread(captures.select(*PASS_THROUGH, "body"))
+    if co_located:
+        return parse_captures(spread_out, skip_seen=True)
+    return parse_captures(spread_out).dropDuplicates(["capture_id"])

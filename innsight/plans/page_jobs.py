@@ -102,3 +102,9 @@ def property_type(spark: SparkSession, base_dir: str) -> DataFrame:
 def review_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Review count from each hotel's latest profile page."""
     return _profiles(spark, base_dir).select(F.col("id").alias("booking_id"), "review_count")
+
+
+def bad_captures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Captures that cannot be used, one row per capture_id, with the reason (body left out)."""
+    _good, bad = split_captures(read_captures(spark, base_dir))
+    return bad.drop("body")

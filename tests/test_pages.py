@@ -98,3 +98,20 @@ def test_results_do_not_depend_on_partitioning(spark):
     b = extract.extract_offers(pages.parsed_unique(captures_df(spark, rows).repartition(7))) \
         .orderBy("capture_id").collect()
     assert a == b and len(a) == 39
+
+
+def test_bad_captures_reasons(spark):
+    from innsight.sources.tables import load_captures
+
+    rows = [capture(1, OFFER_PAGE), capture(1, OFFER_PAGE),
+            capture(2, OFFER_PAGE, kind="weird"),
+            capture(3, OFFER_PAGE, booking_id=None),
+            capture(4, OFFER_PAGE, checkin=None),
+            capture(5, OFFER_PAGE, nights=0),
+            capture(6, None),
+            capture(7, None, fetch_error="timeout")]
+    good, bad = load_captures(captures_df(spark, rows))
+    assert sorted(r.capture_id for r in good.collect()) == [1, 7]
+    reasons = {r.capture_id: r.reason for r in bad.collect()}
+    assert reasons == {2: "unknown kind", 3: "missing hotel id", 4: "missing stay dates",
+                       5: "checkout not after checkin", 6: "no body and no fetch error"}
