@@ -112,3 +112,12 @@ def merge_rate_plans(old: DataFrame, new: DataFrame) -> DataFrame:
         F.when(has_new, F.col("n_prices")).otherwise(F.col("o_prices")).alias("prices"),
         F.greatest("o_max_available_rooms", "n_max_available_rooms").alias("max_available_rooms"),
         pick("checkin"), pick("checkout"))
+
+
+def deactivate_rooms(rooms: DataFrame, hotel_ids: DataFrame) -> DataFrame:
+    """Every room of the given hotels marked inactive; other rooms unchanged."""
+    flagged = rooms.join(hotel_ids.select("booking_id").distinct()
+                         .withColumn("_hit", F.lit(True)), "booking_id", "left")
+    return flagged.select(*[F.when(F.col("_hit"), F.lit(False)).otherwise(F.col("active"))
+                            .alias("active") if c == "active" else F.col(c)
+                            for c in rooms.columns])

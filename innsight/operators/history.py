@@ -319,3 +319,16 @@ def forward_final_totals(forward: DataFrame) -> DataFrame:
                             F.to_date("created_at").alias("run_date"))
             .agg(F.max("max_available_rooms").alias("max_available_rooms"),
                  F.count("*").alias("n_rows")))
+
+
+def history_with_catalog(history: DataFrame, catalog: DataFrame) -> DataFrame:
+    """History rows with the catalog's name, capacity and price by room id.
+
+    Inactive rooms are included; rooms the catalog lacks drop out. The
+    catalog is reduced to one row per room id first, so no history row is
+    repeated.
+    """
+    cat = catalog_by_room(catalog).select(
+        "room_id", F.col("room_type").alias("catalog_room_type"), "max_available",
+        F.col("price").alias("catalog_price"))
+    return history.join(cat, "room_id", "inner")

@@ -204,18 +204,20 @@ def _ship_package() -> None:
     cloudpickle.register_pickle_by_value(sys.modules["innsight"])
 
 
-def spread(df: DataFrame) -> tuple[DataFrame, bool]:
+def spread(df: DataFrame, scan: DataFrame | None = None) -> tuple[DataFrame, bool]:
     """Give the parse at least two tasks per core.
 
     A large capture log is read as many file splits and is used as it is.
     A log held in a few large row groups would leave most cores idle during
     the CPU-bound parse, so it is hash-partitioned on capture_id first; only
     then is the body shuffled, and only for such small logs. The flag says
-    whether copies of a capture now share a task.
+    whether copies of a capture now share a task. ``scan`` is the plain
+    capture scan behind ``df`` when ``df`` adds joins; its split count is
+    read from the plan without running anything.
     """
     spark = df.sparkSession
     target = 2 * spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if (scan if scan is not None else df).rdd.getNumPartitions() < target:
         return df.repartition(target, "capture_id"), True
     return df, False
 
@@ -242,7 +244,7 @@ def parse_captures(captures: DataFrame, skip_seen: bool = False) -> DataFrame:
     return src.mapInArrow(run, out_struct)
 
 
-def parsed_unique(captures: DataFrame) -> DataFrame:
+def parsed_unique(captures: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Parsed pages with one row per capture_id.
 
     Redelivered captures are identical rows. When the log is dealt out on
@@ -251,7 +253,7 @@ def parsed_unique(captures: DataFrame) -> DataFrame:
     copies collapse afterwards, on the small parsed record rather than on
     the raw body.
     """
-    spread_out, co_located = spread(captures.select(*PASS_THROUGH, "body"))
+    spread_out, co_located = spread(captures.select(*PASS_THROUGH, "body"), scan)
     if co_located:
         return parse_captures(spread_out, skip_seen=True)
     return parse_captures(spread_out).dropDuplicates(["capture_id"])

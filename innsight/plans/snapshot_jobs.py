@@ -136,11 +136,8 @@ def forward_snapshot(spark: SparkSession, base_dir: str, run_id: str | None = No
                      job: str = FORWARD) -> DataFrame:
     """Rooms on offer per page and room name over 30-night runs."""
     status = stay_status(spark, base_dir, None if run_id else job, run_id)
-    named = extract.offers(status).where(F.col("room_type").isNotNull())
-    return (named.groupBy("capture_id", "booking_id", "room_type", "checkin", "checkout")
-            .agg(F.sum("available_rooms").cast("int").alias("max_available_rooms"))
-            .select("capture_id", "booking_id", "room_type", "max_available_rooms",
-                    "checkin", "checkout"))
+    return sweeps.availability_by_type(extract.offers(status)).select(
+        "capture_id", "booking_id", "room_type", "max_available_rooms", "checkin", "checkout")
 
 
 def running_type_totals(spark: SparkSession, base_dir: str, run_id: str | None = None,
