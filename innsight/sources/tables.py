@@ -31,8 +31,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     """Scan a stored table with its declared schema and an optional projection.
 
     The projection reaches the Parquet reader, so only the named columns are
-    read from storage.
+    read from storage. Dates of timestamps (run days, observation days) are
+    defined in UTC, so the session time zone is pinned to UTC.
     """
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     path = table_path(base_dir, name)
     if name in schemas.TABLE_DDL:
         df = spark.read.schema(schemas.schema(name)).parquet(path)
@@ -106,7 +109,7 @@ def read_lines(df: DataFrame, source: str | None = None) -> DataFrame:
 
 
 def _with_line_no(df: DataFrame) -> DataFrame:
-    """Attach the 0-based row position in file order without a global sort.
+    """Attach the 0-based row position in file order.
 
     ``monotonically_increasing_id`` encodes (partition, offset), so ranking it
     gives file order. Line files hold tens of lines (search filters, region
