@@ -237,26 +237,32 @@ def drop_partial_hotel(history: DataFrame, as_of, n: int = 2) -> DataFrame:
 
 
 def recover_room_ids(history: DataFrame, catalog: DataFrame, start, end,
-                     only_nulls: bool = False) -> DataFrame:
+                     only_nulls: bool = False, collation: str | None = None) -> DataFrame:
     """Fill room ids from the catalog on (booking_id, room_type).
 
     A pair is affected when it has a NULL-id row checked in within
     [start, end] and the catalog lists it; its id is the largest catalog
     room_id of the pair. All rows of an affected pair, on any date, take
-    that id (only the NULL ones with ``only_nulls``). The pair table is
-    small next to history and is joined on the pair key; adaptive execution
-    broadcasts it when it is small and splits a hot hotel's partition
-    otherwise.
+    that id (only the NULL ones with ``only_nulls``). Names compare exactly,
+    or under ``collation`` (e.g. 'UNICODE_CI_AI' to ignore case and accents).
+    The pair table is small next to history and is joined on the pair key;
+    adaptive execution broadcasts it when it is small and splits a hot
+    hotel's partition otherwise.
     """
     s, e = C.parse_date(start), C.parse_date(end)
-    affected = (history.where(F.col("room_id").isNull()
-                              & F.col("checkin").between(F.lit(s), F.lit(e))
-                              & F.col("room_type").isNotNull())
-                .select("booking_id", "room_type").distinct())
-    ids = (catalog.where(F.col("room_type").isNotNull())
-           .groupBy("booking_id", "room_type").agg(F.max("room_id").alias("new_id"))
-           .join(affected, ["booking_id", "room_type"], "inner"))
-    joined = history.join(ids, ["booking_id", "room_type"], "left")
+
+    def name(df):
+        key = F.collate(F.col("room_type"), collation) if collation else F.col("room_type")
+        return df.withColumn("_name", key)
+
+    affected = (name(history.where(F.col("room_id").isNull()
+                                   & F.col("checkin").between(F.lit(s), F.lit(e))
+                                   & F.col("room_type").isNotNull()))
+                .select("booking_id", "_name").distinct())
+    ids = (name(catalog.where(F.col("room_type").isNotNull()))
+           .groupBy("booking_id", "_name").agg(F.max("room_id").alias("new_id"))
+           .join(affected, ["booking_id", "_name"], "inner"))
+    joined = name(history).join(ids, ["booking_id", "_name"], "left")
     take = F.col("new_id").isNotNull()
     if only_nulls:
         take = take & F.col("room_id").isNull()

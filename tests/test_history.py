@@ -101,3 +101,17 @@ def test_stats_example_and_month_edge(spark):
     assert (noon.avg_available, noon.variation, noon.n_obs) == (3.0, 2.5, 3)
     midnight = H.availability_stats(hist, cat, "2024-02-10 00:00:00").first()
     assert midnight.n_obs == 4
+
+
+def test_recover_room_ids_with_collation(spark):
+    d = dt.date
+    t = dt.datetime(2024, 9, 1)
+    hist = spark.createDataFrame([(1, None, "suite", 1, None, d(2024, 9, 1), d(2024, 9, 2), t)],
+                                 HIST_DDL)
+    cat = spark.createDataFrame([(7, 1, "Suite", 3, True, 1)],
+                                "room_id BIGINT, booking_id BIGINT, room_type STRING, "
+                                "max_available INT, active BOOLEAN, price INT")
+    exact = H.recover_room_ids(hist, cat, "2024-08-01", "2024-10-10").first()
+    loose = H.recover_room_ids(hist, cat, "2024-08-01", "2024-10-10",
+                               collation="UNICODE_CI_AI").first()
+    assert exact.room_id is None and loose.room_id == 7 and loose.room_type == "suite"
