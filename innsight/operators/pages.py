@@ -204,7 +204,8 @@ def _ship_package() -> None:
     cloudpickle.register_pickle_by_value(sys.modules["innsight"])
 
 
-def spread(df: DataFrame, scan: DataFrame | None = None) -> tuple[DataFrame, bool]:
+def spread(df: DataFrame, scan: DataFrame | None = None,
+           small_logs: bool = True) -> tuple[DataFrame, bool]:
     """Give the parse at least two tasks per core.
 
     A large capture log is read as many file splits and is used as it is.
@@ -217,7 +218,7 @@ def spread(df: DataFrame, scan: DataFrame | None = None) -> tuple[DataFrame, boo
     """
     spark = df.sparkSession
     target = 2 * spark.sparkContext.defaultParallelism
-    if (scan if scan is not None else df).rdd.getNumPartitions() < target:
+    if small_logs and (scan if scan is not None else df).rdd.getNumPartitions() < target:
         return df.repartition(target, "capture_id"), True
     return df, False
 
@@ -244,16 +245,23 @@ def parse_captures(captures: DataFrame, skip_seen: bool = False) -> DataFrame:
     return src.mapInArrow(run, out_struct)
 
 
-def parsed_unique(captures: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+def parsed_unique(captures: DataFrame, scan: DataFrame | None = None,
+                  small_logs: bool = True) -> DataFrame:
     """Parsed pages with one row per capture_id.
 
     Redelivered captures are identical rows. When the log is dealt out on
     capture_id before the parse (small logs), copies share a task and are
-    dropped there. Otherwise the parse is a narrow map over the scan and the
-    copies collapse afterwards, on the small parsed record rather than on
-    the raw body.
+    dropped there. Otherwise, for a plain scan, the repeated ids are found
+    from scan metadata and their extra copies removed before the parse, so
+    neither bodies nor copies travel; for a joined input the copies collapse
+    after the parse, on the small parsed record.
     """
-    spread_out, co_located = spread(captures.select(*PASS_THROUGH, "body"), scan)
+    from innsight.sources.tables import one_copy_per_capture, repeated_captures
+
+    src = captures.select(*PASS_THROUGH, "body")
+    spread_out, co_located = spread(src, scan, small_logs)
     if co_located:
         return parse_captures(spread_out, skip_seen=True)
+    if scan is None and repeated_captures(captures) is not None:
+        return parse_captures(one_copy_per_capture(captures).select(*PASS_THROUGH, "body"))
     return parse_captures(spread_out).dropDuplicates(["capture_id"])

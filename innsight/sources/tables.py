@@ -82,14 +82,53 @@ def capture_problem() -> Column:
     )
 
 
+def _scan_position() -> Column:
+    return F.struct(F.col("_metadata.file_path").alias("f"),
+                    F.col("_metadata.row_index").alias("r"))
+
+
+def repeated_captures(captures: DataFrame) -> DataFrame | None:
+    """Capture ids stored more than once, with the copy to keep, or None.
+
+    Only (capture_id, file, row index) from the scan metadata is shuffled;
+    None when ``captures`` is not a plain file scan.
+    """
+    try:
+        pos = captures.select("capture_id", _scan_position().alias("_pos"))
+    except Exception:
+        return None
+    return (pos.groupBy("capture_id")
+            .agg(F.count("*").alias("_n"), F.min("_pos").alias("_keep"))
+            .where(F.col("_n") > 1).select("capture_id", "_keep"))
+
+
+def one_copy_per_capture(captures: DataFrame) -> DataFrame:
+    """Keep one row per capture_id without shuffling page bodies.
+
+    Redelivered captures are identical rows. For a file scan, each row's
+    (file, row index) is known from the scan metadata; only those small
+    columns are shuffled to find the capture ids that occur more than once
+    and the copy to keep (the first by file and row). The few repeated ids
+    then meet the full rows in a join that adaptive execution broadcasts
+    when the repeats are few. Frames that are not file scans fall back to
+    ``dropDuplicates``.
+    """
+    repeated = repeated_captures(captures)
+    if repeated is None:
+        return captures.dropDuplicates(["capture_id"])
+    return (captures.withColumn("_pos", _scan_position())
+            .join(repeated, "capture_id", "left")
+            .where(F.col("_keep").isNull() | (F.col("_pos") == F.col("_keep")))
+            .drop("_pos", "_keep"))
+
+
 def load_captures(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split captures into (good, bad) with one row per capture_id.
 
     Redelivered captures are identical rows, so any copy stands for the
     capture. ``bad`` carries a ``reason`` column.
     """
-    tagged = captures.withColumn("reason", capture_problem())
-    unique = tagged.dropDuplicates(["capture_id"])
+    unique = one_copy_per_capture(captures).withColumn("reason", capture_problem())
     good = unique.where(F.col("reason").isNull()).drop("reason")
     bad = unique.where(F.col("reason").isNotNull())
     return good, bad

@@ -115,3 +115,13 @@ def test_bad_captures_reasons(spark):
     reasons = {r.capture_id: r.reason for r in bad.collect()}
     assert reasons == {2: "unknown kind", 3: "missing hotel id", 4: "missing stay dates",
                        5: "checkout not after checkin", 6: "no body and no fetch error"}
+
+
+def test_large_log_path_gives_the_same_pages(spark, sf001):
+    from innsight.sources.tables import read_captures
+
+    caps = read_captures(spark, sf001, kinds=("stay",))
+    small = extract.classify_pages(pages.parsed_unique(caps)).collect()
+    large = extract.classify_pages(pages.parsed_unique(caps, small_logs=False)).collect()
+    assert sorted(small, key=repr) == sorted(large, key=repr)
+    assert len(large) == len({r.capture_id for r in large})
