@@ -42,7 +42,7 @@ def classify(parsed: DataFrame) -> DataFrame:
 
 
 def classify_pages(parsed: DataFrame) -> DataFrame:
-    """Status and night hints per stay page (contract columns)."""
+    """Status and night hints per stay page."""
     return classify(parsed.where(F.col("kind") == "stay")).select(
         "capture_id", "run_id", "booking_id", "checkin", "checkout", "probe_idx", "status",
         "header_nights", "alert_nights", "min_nights")
@@ -122,8 +122,8 @@ def rate_rows(parsed: DataFrame) -> DataFrame:
 
     A rowspan cell of value r starts a room that covers its row and the
     next r - 1 rows. The latest room start at or before a row is carried
-    down with ``last(..., ignorenulls)`` over the page's rows; pages are
-    already clustered by capture_id, so the window adds no shuffle of its own.
+    down with ``last(..., ignorenulls)`` over the page's rows; each window
+    partition is one page, so its size is bounded by the page.
     """
     rows = page_rows(parsed)
     start = F.when(F.col("rowspan").isNotNull(), F.struct(
