@@ -27,7 +27,7 @@ def active_by_hotel(catalog: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_list(F.struct("room_id", "room_type"))).alias("active")))
 
 
-def snapshot_rows(status: DataFrame, catalog: DataFrame) -> DataFrame:
+def snapshot_rows(status: DataFrame, catalog: DataFrame, keep_run: bool = False) -> DataFrame:
     """Availability rows of classified stay pages.
 
     Offer pages give their offers plus a zero row (catalog name, NULL price)
@@ -60,12 +60,14 @@ def snapshot_rows(status: DataFrame, catalog: DataFrame) -> DataFrame:
            .when(F.col("has_body") & F.col("header_nights").isNull(), sold_out)
            .otherwise(F.array().cast(
                "array<struct<room_id:bigint,room_type:string,available_rooms:int,price:int>>")))
-    pages_ = status.select("capture_id", "booking_id", "checkin", "checkout", "status", "has_body",
-                           "header_nights", "rows")
+    run = ["run_id"] if keep_run else []
+    pages_ = status.select("capture_id", *run, "booking_id", "checkin", "checkout", "status",
+                           "has_body", "header_nights", "rows")
     return (pages_.join(active_by_hotel(catalog), "booking_id", "left")
-            .select("capture_id", "booking_id", "checkin", "checkout", F.explode(out).alias("o"))
+            .select("capture_id", *run, "booking_id", "checkin", "checkout",
+                    F.explode(out).alias("o"))
             .select("capture_id", "booking_id", "o.room_id", "o.room_type", "o.available_rooms",
-                    "o.price", "checkin", "checkout"))
+                    "o.price", "checkin", "checkout", *run))
 
 
 def daily_snapshot(spark: SparkSession, base_dir: str, run_id: str | None = None,
@@ -79,17 +81,24 @@ def write_daily_snapshot(spark: SparkSession, base_dir: str, out_dir: str, creat
                          run_id: str | None = None, job: str = DAILY) -> dict[str, DataFrame]:
     """Run the daily snapshot and write every result it produces.
 
-    Appends availability rows stamped with ``created_at`` under
-    ``out_dir/availability`` (partitioned by observation date), writes the
-    minimum-stay follow-up requests and the hotel image updates. The parsed
-    pages are checkpointed once so that the three outputs share one parse.
+    Writes availability rows stamped with ``created_at`` under
+    ``out_dir/availability``, partitioned by observation date and run, with
+    dynamic partition overwrite: a rerun of the same runs replaces exactly
+    its own partitions, so a retried job neither loses nor doubles rows.
+    Also writes the minimum-stay follow-up requests and the hotel image
+    updates. The parsed pages are checkpointed once so that the three
+    outputs share one parse.
     """
     from innsight.session import checkpoint_dir
 
     checkpoint_dir(spark)
     status = stay_status(spark, base_dir, None if run_id else job, run_id).checkpoint(eager=True)
-    rows = snapshot_rows(status, table(spark, base_dir, "room_catalog"))
-    sinks.append_rows(rows.drop("capture_id"), f"{out_dir}/availability", created_at)
+    rows = snapshot_rows(status, table(spark, base_dir, "room_catalog"), keep_run=True)
+    stamped = (rows.drop("capture_id")
+               .withColumn("created_at", F.lit(created_at).cast("timestamp"))
+               .withColumn("obs_date", F.to_date("created_at")))
+    (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("obs_date", "run_id").parquet(f"{out_dir}/availability"))
     captured = read_captures(spark, base_dir, kinds=("stay",), with_body=False)
     follow = R.min_stay_requests(status, captured, "header")
     follow.write.mode("overwrite").parquet(f"{out_dir}/follow_up_requests")

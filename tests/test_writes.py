@@ -68,3 +68,15 @@ def test_resume_rewrites_only_the_run_day(spark, scratch):
     todo = history_jobs.write_resume(spark, hist_dir, hotels, "2024-10-30 12:00:00")
     assert spark.read.parquet(hist_dir).count() == want
     assert todo.count() == history_jobs.resume_daily_snapshot(spark, scratch).count()
+
+
+def test_daily_write_is_idempotent(spark, scratch):
+    out = os.path.join(scratch, "out")
+    first = snapshot_jobs.write_daily_snapshot(spark, scratch, out, "2024-10-05 06:00:00")
+    n = spark.read.parquet(os.path.join(out, "availability")).count()
+    assert n == first["rows"].count() > 0
+    snapshot_jobs.write_daily_snapshot(spark, scratch, out, "2024-10-05 06:00:00")
+    again = spark.read.parquet(os.path.join(out, "availability"))
+    assert again.count() == n
+    assert set(again.columns) >= {"booking_id", "room_id", "created_at", "obs_date", "run_id"}
+    assert spark.read.parquet(os.path.join(out, "follow_up_requests")).columns[0] == "capture_id"
