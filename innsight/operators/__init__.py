@@ -1,0 +1 @@
+"""DataFrame -> DataFrame steps: page reading and extraction, sweeps, history, catalog, hotels, requests."""
