@@ -7,7 +7,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from innsight.plans import history_jobs, hotel_jobs, snapshot_jobs, sweep_jobs
+from innsight.plans import history_jobs, hotel_jobs, page_jobs, snapshot_jobs, sweep_jobs
+from innsight.plans.common import write_parsed_pages
 from innsight.sources import sinks
 from innsight.sources.tables import read_table
 
@@ -80,3 +81,20 @@ def test_daily_write_is_idempotent(spark, scratch):
     assert again.count() == n
     assert set(again.columns) >= {"booking_id", "room_id", "created_at", "obs_date", "run_id"}
     assert spark.read.parquet(os.path.join(out, "follow_up_requests")).columns[0] == "capture_id"
+
+
+def test_stored_parse_gives_the_same_results(spark, scratch):
+    before = {
+        "offers": sorted(page_jobs.extract_offers(spark, scratch).collect(), key=repr),
+        "sweep": sorted(sweep_jobs.sweep_progress(spark, scratch).collect(), key=repr),
+        "profiles": sorted(hotel_jobs.refresh_profiles(spark, scratch).collect(), key=repr),
+        "daily": sorted(snapshot_jobs.daily_snapshot(spark, scratch).collect(), key=repr),
+    }
+    write_parsed_pages(spark, scratch)
+    after = {
+        "offers": sorted(page_jobs.extract_offers(spark, scratch).collect(), key=repr),
+        "sweep": sorted(sweep_jobs.sweep_progress(spark, scratch).collect(), key=repr),
+        "profiles": sorted(hotel_jobs.refresh_profiles(spark, scratch).collect(), key=repr),
+        "daily": sorted(snapshot_jobs.daily_snapshot(spark, scratch).collect(), key=repr),
+    }
+    assert before == after
