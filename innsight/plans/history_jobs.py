@@ -318,22 +318,31 @@ def write_resume(spark: SparkSession, history_dir: str, hotels: DataFrame, as_of
                  n: int = SHARDS) -> DataFrame:
     """Drop the mark hotels' run-day rows from a date-partitioned history.
 
-    ``history_dir`` is a history partitioned by ``obs_date`` (as the daily
-    snapshot appends it). Only the run day's partition is read and rewritten
-    (dynamic partition overwrite); the partition is pinned with a reliable
-    checkpoint first, so the rewrite never reads the files it replaces.
-    Returns the hotels still to fetch.
+    ``history_dir`` is a history partitioned by ``obs_date`` (and ``run_id``
+    when the daily snapshot wrote it). Only the run day's partitions are read
+    and rewritten (dynamic partition overwrite); they are pinned with a
+    reliable checkpoint first, so the rewrite never reads the files it
+    replaces. A partition left with no rows (a shard stopped on its first
+    hotel) is replaced by an empty file; there are at most as many as runs
+    that wrote that day. Returns the hotels still to fetch.
     """
     from innsight.session import checkpoint_dir
 
     checkpoint_dir(spark)
     day = C.parse_ts(as_of).date()
     part = spark.read.parquet(history_dir).where(F.col("obs_date") == F.lit(day))
+    part_cols = ["obs_date"] + (["run_id"] if "run_id" in part.columns else [])
     marks = H.high_water_marks(part, as_of, n).checkpoint(eager=True)
     kept = (part.join(F.broadcast(marks.select("mark")), F.col("booking_id") == F.col("mark"),
                       "left_anti")
             .checkpoint(eager=True))
-    sinks.overwrite_partition(kept, history_dir, "obs_date")
+    emptied = (part.select(*part_cols).distinct()
+               .join(kept.select(*part_cols).distinct(), part_cols, "left_anti").collect())
+    data_schema = kept.drop(*part_cols).schema
+    sinks.overwrite_partition(kept, history_dir, part_cols)
+    for row in emptied:
+        sinks.empty_partition(spark, data_schema, history_dir,
+                              {c: row[c] for c in part_cols})
     return resume_hotels(hotels, marks, n)
 
 

@@ -56,10 +56,17 @@ def append_rows(df: DataFrame, path: str, created_at, partition_col: str = "obs_
      .write.mode("append").partitionBy(partition_col).parquet(path))
 
 
-def overwrite_partition(df: DataFrame, path: str, partition_col: str) -> None:
+def overwrite_partition(df: DataFrame, path: str, partition_cols) -> None:
     """Rewrite only the partitions present in ``df`` (dynamic overwrite)."""
+    cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+     .partitionBy(*cols).parquet(path))
+
+
+def empty_partition(spark, df_schema, path: str, values: dict) -> None:
+    """Replace one partition folder with an empty file of the table's schema."""
+    target = path.rstrip("/") + "/" + "/".join(f"{k}={v}" for k, v in values.items())
+    spark.createDataFrame([], df_schema).write.mode("overwrite").parquet(target)
 
 
 def export_lines(df: DataFrame, column: str, path: str) -> None:

@@ -98,3 +98,26 @@ def test_stored_parse_gives_the_same_results(spark, scratch):
         "daily": sorted(snapshot_jobs.daily_snapshot(spark, scratch).collect(), key=repr),
     }
     assert before == after
+
+
+def test_resume_empties_a_partition_of_only_the_mark_hotel(spark, scratch):
+    import datetime as dt
+
+    hist_dir = os.path.join(scratch, "history2")
+    rows = [(5, 501, "A", 1, None, dt.date(2024, 10, 30), dt.date(2024, 10, 31),
+             dt.datetime(2024, 10, 30, 9), dt.date(2024, 10, 30), "daily-x-s1"),
+            (4, 401, "A", 1, None, dt.date(2024, 10, 30), dt.date(2024, 10, 31),
+             dt.datetime(2024, 10, 30, 9), dt.date(2024, 10, 30), "daily-x-s0"),
+            (2, 201, "A", 1, None, dt.date(2024, 10, 30), dt.date(2024, 10, 31),
+             dt.datetime(2024, 10, 30, 8), dt.date(2024, 10, 30), "daily-x-s0"),
+            (3, 301, "A", 1, None, dt.date(2024, 10, 29), dt.date(2024, 10, 30),
+             dt.datetime(2024, 10, 29, 9), dt.date(2024, 10, 29), "daily-y-s1")]
+    ddl = ("booking_id BIGINT, room_id BIGINT, room_type STRING, available_rooms INT, price INT, "
+           "checkin DATE, checkout DATE, created_at TIMESTAMP, obs_date DATE, run_id STRING")
+    spark.createDataFrame(rows, ddl).write.partitionBy("obs_date", "run_id").parquet(hist_dir)
+    hotels = spark.createDataFrame([(i, f"https://stay.test/{i}") for i in range(1, 8)],
+                                   "id BIGINT, link STRING")
+    todo = history_jobs.write_resume(spark, hist_dir, hotels, "2024-10-30 12:00:00")
+    left = sorted(r.booking_id for r in spark.read.parquet(hist_dir).collect())
+    assert left == [2, 3]
+    assert sorted(r.id for r in todo.collect()) == [4, 5, 6, 7]
