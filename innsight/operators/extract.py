@@ -15,7 +15,6 @@ from innsight.functions import text as T
 PAGE_KEYS = ["capture_id", "run_id", "booking_id", "link", "url", "checkin", "checkout",
              "probe_idx", "fetched_at"]
 
-STATUS_ORDER = ("failed", "offers", "not_bookable", "min_stay", "alert", "empty")
 TERMINAL_STATUSES = ("not_bookable", "empty", "failed")
 
 

@@ -15,7 +15,6 @@ import sys
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from innsight.operators.html_tree import Node, parse_html
@@ -23,9 +22,6 @@ from innsight.operators.html_tree import Node, parse_html
 PASS_THROUGH = ["capture_id", "run_id", "kind", "booking_id", "link", "url", "checkin",
                 "checkout", "probe_idx", "fetched_at", "fetch_error"]
 
-ROW_FIELDS = ["rowspan", "room_id", "room_name", "count", "price_text", "guests_text",
-              "rate_price_text"]
-
 PARSED_DDL = (
     "has_body BOOLEAN, "
     "rows ARRAY<STRUCT<row_pos: INT, rowspan: STRING, room_id: STRING, room_name: STRING, "

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.functions import calendars as C
-from innsight.functions import text as T
 from innsight.functions import urls as U
 from innsight.operators import extract
 from innsight.operators import hotels as HT

@@ -1,6 +1,5 @@
 """Render pages, parse them with the Spark jobs and compare with the source values."""
 
-from pyspark.sql import functions as F
 
 from innsight.operators import extract, pages
 from innsight.operators.html_tree import parse_html

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from innsight.operators import catalog as K
 from innsight.operators import extract, pages, sweeps

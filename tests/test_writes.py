@@ -121,3 +121,11 @@ def test_resume_empties_a_partition_of_only_the_mark_hotel(spark, scratch):
     left = sorted(r.booking_id for r in spark.read.parquet(hist_dir).collect())
     assert left == [2, 3]
     assert sorted(r.id for r in todo.collect()) == [4, 5, 6, 7]
+
+
+def test_catalog_refresh_twice_is_stable(spark, scratch):
+    sweep_jobs.write_refreshed_catalog(spark, scratch)
+    once = sorted(read_table(spark, scratch, "room_catalog").collect(), key=repr)
+    sweep_jobs.write_refreshed_catalog(spark, scratch)
+    twice = sorted(read_table(spark, scratch, "room_catalog").collect(), key=repr)
+    assert once == twice
