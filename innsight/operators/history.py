@@ -164,7 +164,8 @@ def upsert_availability(history: DataFrame, new_rows: DataFrame, as_of,
     history rows pass unchanged; unmatched new rows are added with
     created_at = as_of. Only history inside the new rows' check-in range
     [start, end] takes part in the join; the rest is a pass-through union
-    branch. With literal bounds the range split reaches the Parquet scan.
+    branch. The bounds are literals (given, or read as two scalars from the
+    new rows), so the range split reaches the Parquet scan.
     """
     if "is_imputed" not in history.columns:
         history = history.withColumn("is_imputed", F.lit(False))
@@ -176,11 +177,14 @@ def upsert_availability(history: DataFrame, new_rows: DataFrame, as_of,
         touched = history.where(in_range)
         untouched = history.where(~in_range | F.col("checkin").isNull())
     else:
-        bounds = new_rows.agg(F.min("checkin").alias("lo"), F.max("checkin").alias("hi"))
-        flag = F.coalesce(F.col("checkin").between(F.col("lo"), F.col("hi")), F.lit(False))
-        flagged = history.crossJoin(F.broadcast(bounds)).withColumn("in_range", flag)
-        touched = flagged.where("in_range").drop("lo", "hi", "in_range")
-        untouched = flagged.where(~F.col("in_range")).drop("lo", "hi", "in_range")
+        lo, hi = new_rows.agg(F.min("checkin"), F.max("checkin")).first()
+        if lo is None:
+            touched = history.where(F.lit(False))
+            untouched = history
+        else:
+            in_range = F.col("checkin").between(F.lit(lo), F.lit(hi))
+            touched = history.where(in_range)
+            untouched = history.where(~in_range | F.col("checkin").isNull())
     matched = touched.join(new.select(*KEY, "new_available"), KEY, "left")
     merged = matched.select(
         "booking_id", "room_id", "room_type",

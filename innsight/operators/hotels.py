@@ -50,8 +50,8 @@ def number_rows(df: DataFrame, order: list, base) -> DataFrame:
     reliable checkpoint (so both passes below see the same partitions, even
     after an executor is lost). Per-partition counts (one row per partition)
     give each partition its offset; row ids are offset + position within the
-    partition. No window spans all rows and nothing is collected.
-    ``base`` is a Column holding one value, e.g. from a one-row aggregate.
+    partition. No window spans all rows and no row reaches the driver.
+    ``base`` is a Column holding the id below the first new one.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -69,9 +69,9 @@ def number_rows(df: DataFrame, order: list, base) -> DataFrame:
             .drop("_pid", "_mid", "_before"))
 
 
-def max_id(table: DataFrame, column: str = "id") -> DataFrame:
-    """One-row frame with the table's largest id (0 when empty)."""
-    return table.agg(F.coalesce(F.max(column), F.lit(0)).cast("bigint").alias("_base"))
+def max_id(table: DataFrame, column: str = "id") -> int:
+    """The table's largest id (0 when empty): one aggregate, one value back."""
+    return int(table.agg(F.coalesce(F.max(column), F.lit(0)).cast("bigint")).first()[0])
 
 
 def insert_new(existing_keys: DataFrame, found: DataFrame, key_col: str, order: list) -> DataFrame:
@@ -89,9 +89,7 @@ def insert_new(existing_keys: DataFrame, found: DataFrame, key_col: str, order:
 
 def with_new_ids(rows: DataFrame, table: DataFrame, order: list, id_col: str = "id") -> DataFrame:
     """Give ``rows`` ids above the table's current maximum, in ``order``."""
-    base = max_id(table, id_col)
-    numbered = number_rows(rows.crossJoin(F.broadcast(base)), order, F.col("_base"))
-    return numbered.drop("_base")
+    return number_rows(rows, order, F.lit(max_id(table, id_col)).cast("bigint"))
 
 
 def link_key(c) -> object:
