@@ -342,3 +342,24 @@ def history_with_catalog(history: DataFrame, catalog: DataFrame) -> DataFrame:
         "room_id", F.col("room_type").alias("catalog_room_type"), "max_available",
         F.col("price").alias("catalog_price"))
     return history.join(cat, "room_id", "inner")
+
+
+def room_price_trend(history: DataFrame) -> DataFrame:
+    """Weekly price picture per identified room: spread, typical price, sold-out share.
+
+    Weeks start on Monday of the check-in date. The typical price is an
+    approximate median (a fixed-size sketch per group, so a room seen very
+    often does not grow one task's buffer); NULL prices are ignored.
+    """
+    week = F.date_trunc("week", F.col("checkin").cast("timestamp")).cast("date")
+    return (history.where(identified_room())
+            .groupBy("room_id", week.alias("week_start"))
+            .agg(F.min("booking_id").alias("booking_id"),
+                 F.count("*").alias("n_obs"),
+                 F.min("price").alias("min_price"),
+                 F.max("price").alias("max_price"),
+                 F.percentile_approx("price", 0.5, 10000).alias("median_price"),
+                 F.avg(F.when(F.col("available_rooms") == 0, 1.0).otherwise(0.0))
+                 .alias("sold_out_share"))
+            .select("room_id", "booking_id", "week_start", "n_obs", "min_price", "max_price",
+                    "median_price", "sold_out_share"))

@@ -424,3 +424,8 @@ def date_range(spark: SparkSession, base_dir: str, start=None, end=None) -> Data
     lo = F.lit(C.parse_date(start)) if start is not None else F.col("lo")
     hi = F.lit(C.parse_date(end)) if end is not None else F.col("hi")
     return bounds.select(F.explode(C.date_range(lo, hi)).alias("stay_date"))
+
+
+def room_price_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly price range, typical price and sold-out share per room."""
+    return H.room_price_trend(_avail(spark, base_dir))

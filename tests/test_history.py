@@ -115,3 +115,15 @@ def test_recover_room_ids_with_collation(spark):
     loose = H.recover_room_ids(hist, cat, "2024-08-01", "2024-10-10",
                                collation="UNICODE_CI_AI").first()
     assert exact.room_id is None and loose.room_id == 7 and loose.room_type == "suite"
+
+
+def test_room_price_trend_against_a_direct_count(spark, sf001):
+    hist = spark.read.parquet(f"{sf001}/availability.parquet")
+    got = H.room_price_trend(hist)
+    valid = hist.where(F.col("room_id").isNotNull() & (F.col("room_id") != 0))
+    assert got.agg(F.sum("n_obs")).first()[0] == valid.count()
+    bad = got.where((F.col("median_price") < F.col("min_price"))
+                    | (F.col("median_price") > F.col("max_price"))
+                    | (F.col("sold_out_share") < 0) | (F.col("sold_out_share") > 1))
+    assert bad.count() == 0
+    assert got.where(F.dayofweek("week_start") != 2).count() == 0
