@@ -29,7 +29,7 @@ PARSED_DDL = (
     "not_bookable BOOLEAN, header_text STRING, alert_text STRING, "
     "thumbs ARRAY<STRING>, grid ARRAY<STRING>, gallery ARRAY<STRING>, hrefs ARRAY<STRING>, "
     "title STRING, description STRING, address STRING, location STRING, score STRING, "
-    "crumb3 STRING, review_text STRING, stars INT"
+    "crumb3 STRING, review_text STRING, stars INT, read_error STRING"
 )
 
 HTML_KINDS = ("search", "hotel", "stay")
@@ -166,6 +166,15 @@ def parse_page(kind: str | None, body: str | None) -> dict:
     return rec
 
 
+def _safe_parse(kind, body) -> dict:
+    """``parse_page`` that turns an unexpected failure into a ``read_error``
+    on the page's record instead of failing the whole task."""
+    try:
+        return parse_page(kind, body)
+    except Exception as exc:  # one bad page must not stop the batch
+        return {"has_body": body is not None, "read_error": f"{type(exc).__name__}: {exc}"[:500]}
+
+
 def _parse_batches(batches, out_schema: pa.Schema, skip_seen: bool = False):
     """Parse every page of the batches; with ``skip_seen`` a capture_id met
     earlier in the same task is dropped (its copies are identical)."""
@@ -183,7 +192,7 @@ def _parse_batches(batches, out_schema: pa.Schema, skip_seen: bool = False):
                 batch = batch.take(pa.array(keep, type=pa.int64()))
         kinds = batch.column("kind").to_pylist()
         bodies = batch.column("body").to_pylist()
-        parsed = [parse_page(k, b) for k, b in zip(kinds, bodies)]
+        parsed = [_safe_parse(k, b) for k, b in zip(kinds, bodies)]
         arrays = []
         for field in out_schema:
             if field.name in batch.schema.names and field.name != "body":

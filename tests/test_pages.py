@@ -124,3 +124,14 @@ def test_large_log_path_gives_the_same_pages(spark, sf001):
     large = extract.classify_pages(pages.parsed_unique(caps, small_logs=False)).collect()
     assert sorted(small, key=repr) == sorted(large, key=repr)
     assert len(large) == len({r.capture_id for r in large})
+
+
+def test_a_failing_page_keeps_its_record(monkeypatch):
+    from innsight.operators import pages as P
+
+    def boom(kind, body):
+        raise ValueError("made-up failure for the test")
+
+    monkeypatch.setattr(P, "parse_page", boom)
+    rec = P._safe_parse("stay", "<html></html>")
+    assert rec["has_body"] and rec["read_error"].startswith("ValueError")
