@@ -94,11 +94,7 @@ def write_daily_snapshot(spark: SparkSession, base_dir: str, out_dir: str, creat
     checkpoint_dir(spark)
     status = stay_status(spark, base_dir, None if run_id else job, run_id).checkpoint(eager=True)
     rows = snapshot_rows(status, table(spark, base_dir, "room_catalog"), keep_run=True)
-    stamped = (rows.drop("capture_id")
-               .withColumn("created_at", F.lit(created_at).cast("timestamp"))
-               .withColumn("obs_date", F.to_date("created_at")))
-    (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("obs_date", "run_id").parquet(f"{out_dir}/availability"))
+    sinks.write_run_rows(rows.drop("capture_id"), f"{out_dir}/availability", created_at)
     captured = read_captures(spark, base_dir, kinds=("stay",), with_body=False)
     follow = R.min_stay_requests(status, captured, "header")
     follow.write.mode("overwrite").parquet(f"{out_dir}/follow_up_requests")
@@ -142,11 +138,13 @@ def remaining_rooms_report(spark: SparkSession, base_dir: str, run_id: str | Non
 
 
 def forward_snapshot(spark: SparkSession, base_dir: str, run_id: str | None = None,
-                     job: str = FORWARD) -> DataFrame:
+                     job: str = FORWARD, keep_run: bool = False) -> DataFrame:
     """Rooms on offer per page and room name over 30-night runs."""
     status = stay_status(spark, base_dir, None if run_id else job, run_id)
-    return sweeps.availability_by_type(extract.offers(status)).select(
-        "capture_id", "booking_id", "room_type", "max_available_rooms", "checkin", "checkout")
+    run = ["run_id"] if keep_run else []
+    totals = sweeps.availability_by_type(extract.offers(status), tuple(run))
+    return totals.select("capture_id", "booking_id", "room_type", "max_available_rooms",
+                         "checkin", "checkout", *run)
 
 
 def running_type_totals(spark: SparkSession, base_dir: str, run_id: str | None = None,
@@ -164,9 +162,13 @@ def refresh_rate_plans(spark: SparkSession, base_dir: str, run_id: str | None =
 
 def write_forward_snapshot(spark: SparkSession, base_dir: str, out_dir: str, created_at,
                            run_id: str | None = None) -> None:
-    """Append the 30-night totals to ``out_dir/forward_availability``."""
-    rows = forward_snapshot(spark, base_dir, run_id).drop("capture_id")
-    sinks.append_rows(rows, f"{out_dir}/forward_availability", created_at)
+    """Write the 30-night totals to ``out_dir/forward_availability`` by day and run.
+
+    A rerun of the same runs replaces their partitions (see
+    ``sinks.write_run_rows``), so retried jobs never double rows.
+    """
+    rows = forward_snapshot(spark, base_dir, run_id, keep_run=True).drop("capture_id")
+    sinks.write_run_rows(rows, f"{out_dir}/forward_availability", created_at)
 
 
 

@@ -56,6 +56,18 @@ def append_rows(df: DataFrame, path: str, created_at, partition_col: str = "obs_
      .write.mode("append").partitionBy(partition_col).parquet(path))
 
 
+def write_run_rows(df: DataFrame, path: str, created_at) -> None:
+    """Write a job's rows stamped with ``created_at``, one partition per day and run.
+
+    ``df`` carries ``run_id``. Dynamic partition overwrite replaces exactly
+    the (obs_date, run_id) partitions present, so rerunning the same runs
+    replaces their rows instead of adding them again.
+    """
+    stamped = (df.withColumn("created_at", F.lit(created_at).cast("timestamp"))
+               .withColumn("obs_date", F.to_date("created_at")))
+    overwrite_partition(stamped, path, ["obs_date", "run_id"])
+
+
 def overwrite_partition(df: DataFrame, path: str, partition_cols) -> None:
     """Rewrite only the partitions present in ``df`` (dynamic overwrite)."""
     cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)

@@ -129,3 +129,12 @@ def test_catalog_refresh_twice_is_stable(spark, scratch):
     sweep_jobs.write_refreshed_catalog(spark, scratch)
     twice = sorted(read_table(spark, scratch, "room_catalog").collect(), key=repr)
     assert once == twice
+
+
+def test_forward_write_is_idempotent(spark, scratch):
+    out = os.path.join(scratch, "out-forward")
+    snapshot_jobs.write_forward_snapshot(spark, scratch, out, "2024-10-05 06:00:00")
+    first = spark.read.parquet(os.path.join(out, "forward_availability")).count()
+    snapshot_jobs.write_forward_snapshot(spark, scratch, out, "2024-10-05 06:00:00")
+    assert spark.read.parquet(os.path.join(out, "forward_availability")).count() == first
+    assert first == snapshot_jobs.forward_snapshot(spark, scratch).count()
