@@ -26,7 +26,7 @@ def classify(parsed: DataFrame) -> DataFrame:
     """
     h = T.header_nights(F.col("header_text"))
     a = T.alert_nights(F.col("alert_text"))
-    has_rows = F.coalesce(F.size("rows") > 0, F.lit(False))
+    has_rows = F.coalesce(F.col("n_rows") > 0, F.size("rows") > 0, F.lit(False))
     status = (F.when(~F.col("has_body"), F.lit("failed"))
               .when(has_rows, F.lit("offers"))
               .when(F.coalesce(F.col("not_bookable"), F.lit(False)), F.lit("not_bookable"))

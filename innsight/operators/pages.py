@@ -29,7 +29,7 @@ PARSED_DDL = (
     "not_bookable BOOLEAN, header_text STRING, alert_text STRING, "
     "thumbs ARRAY<STRING>, grid ARRAY<STRING>, gallery ARRAY<STRING>, hrefs ARRAY<STRING>, "
     "title STRING, description STRING, address STRING, location STRING, score STRING, "
-    "crumb3 STRING, review_text STRING, stars INT, read_error STRING"
+    "crumb3 STRING, review_text STRING, stars INT, n_rows INT, read_error STRING"
 )
 
 HTML_KINDS = ("search", "hotel", "stay")
@@ -106,8 +106,12 @@ def _header_text(elements: list) -> str | None:
     return None
 
 
-def parse_page(kind: str | None, body: str | None) -> dict:
-    """Every raw field of one page; unknown or JSON kinds give an empty record."""
+def parse_page(kind: str | None, body: str | None, with_rows: bool = True) -> dict:
+    """Every raw field of one page; unknown or JSON kinds give an empty record.
+
+    ``n_rows`` counts the offer-table rows; with ``with_rows`` False their
+    fields are not read (jobs that only need a page's status or images).
+    """
     rec: dict = {"has_body": body is not None}
     if body is None or kind not in HTML_KINDS:
         return rec
@@ -126,7 +130,12 @@ def parse_page(kind: str | None, body: str | None) -> dict:
                       for pic in elements if pic.tag == "picture"
                       for img in pic.elements() if img.tag == "img" and "src" in img.attrs]
     if kind == "stay":
-        rec["rows"] = _offer_rows(elements)
+        if with_rows:
+            rec["rows"] = _offer_rows(elements)
+            rec["n_rows"] = len(rec["rows"])
+        else:
+            rec["n_rows"] = sum(len(t.child_path([("tbody", None), ("tr", None)]))
+                                for t in elements if t.attrs.get("id") == "hprt-table")
         rec["not_bookable"] = any(
             n.tag == "p" and "error" in n.classes()
             and n.attrs.get("rel") == "this_hotel_is_not_bookable" for n in elements)
@@ -166,16 +175,17 @@ def parse_page(kind: str | None, body: str | None) -> dict:
     return rec
 
 
-def _safe_parse(kind, body) -> dict:
+def _safe_parse(kind, body, with_rows: bool = True) -> dict:
     """``parse_page`` that turns an unexpected failure into a ``read_error``
     on the page's record instead of failing the whole task."""
     try:
-        return parse_page(kind, body)
+        return parse_page(kind, body, with_rows)
     except Exception as exc:  # one bad page must not stop the batch
         return {"has_body": body is not None, "read_error": f"{type(exc).__name__}: {exc}"[:500]}
 
 
-def _parse_batches(batches, out_schema: pa.Schema, skip_seen: bool = False):
+def _parse_batches(batches, out_schema: pa.Schema, skip_seen: bool = False,
+                   with_rows: bool = True):
     """Parse every page of the batches; with ``skip_seen`` a capture_id met
     earlier in the same task is dropped (its copies are identical)."""
     names = [f.name for f in out_schema]
@@ -192,7 +202,7 @@ def _parse_batches(batches, out_schema: pa.Schema, skip_seen: bool = False):
                 batch = batch.take(pa.array(keep, type=pa.int64()))
         kinds = batch.column("kind").to_pylist()
         bodies = batch.column("body").to_pylist()
-        parsed = [_safe_parse(k, b) for k, b in zip(kinds, bodies)]
+        parsed = [_safe_parse(k, b, with_rows) for k, b in zip(kinds, bodies)]
         arrays = []
         for field in out_schema:
             if field.name in batch.schema.names and field.name != "body":
@@ -228,7 +238,8 @@ def spread(df: DataFrame, scan: DataFrame | None = None,
     return df, False
 
 
-def parse_captures(captures: DataFrame, skip_seen: bool = False) -> DataFrame:
+def parse_captures(captures: DataFrame, skip_seen: bool = False,
+                   with_rows: bool = True) -> DataFrame:
     """Parsed record per capture row: pass-through columns plus raw fields.
 
     Filter ``captures`` (kind, run) before calling, so that the scan prunes
@@ -245,13 +256,13 @@ def parse_captures(captures: DataFrame, skip_seen: bool = False) -> DataFrame:
     arrow_schema = to_arrow_schema(out_struct, timestamp_utc=True)
 
     def run(batches):
-        return _parse_batches(batches, arrow_schema, skip_seen)
+        return _parse_batches(batches, arrow_schema, skip_seen, with_rows)
 
     return src.mapInArrow(run, out_struct)
 
 
 def parsed_unique(captures: DataFrame, scan: DataFrame | None = None,
-                  small_logs: bool = True) -> DataFrame:
+                  small_logs: bool = True, with_rows: bool = True) -> DataFrame:
     """Parsed pages with one row per capture_id.
 
     Redelivered captures are identical rows. When the log is dealt out on
@@ -266,7 +277,8 @@ def parsed_unique(captures: DataFrame, scan: DataFrame | None = None,
     src = captures.select(*PASS_THROUGH, "body")
     spread_out, co_located = spread(src, scan, small_logs)
     if co_located:
-        return parse_captures(spread_out, skip_seen=True)
+        return parse_captures(spread_out, skip_seen=True, with_rows=with_rows)
     if scan is None and repeated_captures(captures) is not None:
-        return parse_captures(one_copy_per_capture(captures).select(*PASS_THROUGH, "body"))
-    return parse_captures(spread_out).dropDuplicates(["capture_id"])
+        return parse_captures(one_copy_per_capture(captures).select(*PASS_THROUGH, "body"),
+                              with_rows=with_rows)
+    return parse_captures(spread_out, with_rows=with_rows).dropDuplicates(["capture_id"])

@@ -49,23 +49,27 @@ def write_parsed_pages(spark: SparkSession, base_dir: str) -> str:
 
 
 def parsed(spark: SparkSession, base_dir: str, kinds: tuple[str, ...],
-           job: str | None = None, run_id: str | None = None) -> DataFrame:
-    """Parsed captures (one row per capture_id) of the given kinds and runs."""
+           job: str | None = None, run_id: str | None = None,
+           with_rows: bool = True) -> DataFrame:
+    """Parsed captures (one row per capture_id) of the given kinds and runs.
+
+    ``with_rows`` False skips reading offer-table row fields (status-only jobs).
+    """
     stored = stored_parse(spark, base_dir, kinds, job, run_id)
     if stored is not None:
         return stored
     caps = read_captures(spark, base_dir, kinds=kinds, run_prefix=job, run_id=run_id)
-    return pages.parsed_unique(caps)
+    return pages.parsed_unique(caps, with_rows=with_rows)
 
 
 def stay_status(spark: SparkSession, base_dir: str, job: str | None = None,
-                run_id: str | None = None) -> DataFrame:
+                run_id: str | None = None, with_rows: bool = True) -> DataFrame:
     """Classified stay pages (raw rows kept) of one run or of every run of a job."""
-    return extract.classify(parsed(spark, base_dir, ("stay",), job, run_id))
+    return extract.classify(parsed(spark, base_dir, ("stay",), job, run_id, with_rows))
 
 
 def sweep_status(spark: SparkSession, base_dir: str, run_id: str | None = None,
-                 job: str = CATALOG) -> DataFrame:
+                 job: str = CATALOG, with_rows: bool = True) -> DataFrame:
     """Classified pages of one sweep run, or of each hotel's latest sweep.
 
     The latest run per hotel is chosen from the capture columns alone (no
@@ -73,14 +77,14 @@ def sweep_status(spark: SparkSession, base_dir: str, run_id: str | None = None,
     row per hotel; adaptive execution broadcasts it when it is small.
     """
     if run_id is not None:
-        return stay_status(spark, base_dir, run_id=run_id)
+        return stay_status(spark, base_dir, run_id=run_id, with_rows=with_rows)
     caps = read_captures(spark, base_dir, kinds=("stay",), run_prefix=job)
     scope = sweeps.latest_run_per_hotel(caps.select("run_id", "booking_id", "fetched_at"))
     stored = stored_parse(spark, base_dir, ("stay",), job)
     if stored is not None:
         return extract.classify(stored.join(scope, ["run_id", "booking_id"], "left_semi"))
     scoped = caps.join(scope, ["run_id", "booking_id"], "left_semi")
-    return extract.classify(pages.parsed_unique(scoped, scan=caps))
+    return extract.classify(pages.parsed_unique(scoped, scan=caps, with_rows=with_rows))
 
 
 def swept_hotels(spark: SparkSession, base_dir: str, run_id: str | None = None,
@@ -92,7 +96,8 @@ def swept_hotels(spark: SparkSession, base_dir: str, run_id: str | None = None,
 
 
 def latest_parsed(spark: SparkSession, base_dir: str, kinds: tuple[str, ...],
-                  job: str | None = None, run_id: str | None = None) -> DataFrame:
+                  job: str | None = None, run_id: str | None = None,
+                  with_rows: bool = True) -> DataFrame:
     """Parsed latest page with a body per hotel, by (fetched_at, capture_id).
 
     The choice is made on capture columns before the parse, so only one
@@ -108,7 +113,8 @@ def latest_parsed(spark: SparkSession, base_dir: str, kinds: tuple[str, ...],
     meta = (caps.where(F.col("body").isNotNull() & F.col("booking_id").isNotNull())
             .select("booking_id", "capture_id", "fetched_at"))
     latest = extract.latest_page(meta).select("capture_id")
-    return pages.parsed_unique(caps.join(latest, "capture_id", "left_semi"), scan=caps)
+    return pages.parsed_unique(caps.join(latest, "capture_id", "left_semi"), scan=caps,
+                               with_rows=with_rows)
 
 
 def table(spark: SparkSession, base_dir: str, name: str, columns=None) -> DataFrame:

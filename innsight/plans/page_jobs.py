@@ -23,13 +23,14 @@ def extract_offers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def classify_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Status and night hints of every captured stay page."""
-    return extract.classify_pages(parsed(spark, base_dir, ("stay",)))
+    return extract.classify_pages(parsed(spark, base_dir, ("stay",), with_rows=False))
 
 
 def extract_images(spark: SparkSession, base_dir: str, variant: str = "gallery",
                    image_prefix: str = T.DEFAULT_IMAGE_PREFIX) -> DataFrame:
     """Image URL list of every hotel and stay page, by one variant."""
-    return extract.extract_images(parsed(spark, base_dir, ("hotel", "stay")), variant,
+    return extract.extract_images(parsed(spark, base_dir, ("hotel", "stay"), with_rows=False),
+                                  variant,
                                   image_prefix).select("capture_id", "booking_id", "images")
 
 
@@ -61,7 +62,7 @@ def parse_price(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def capture_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pages, hotels and fetch span per run, kind and status."""
-    stay = extract.classify(parsed(spark, base_dir, ("stay",))).select(
+    stay = extract.classify(parsed(spark, base_dir, ("stay",), with_rows=False)).select(
         "capture_id", "run_id", "kind", "booking_id", "fetched_at", "status")
     other = (read_captures(spark, base_dir)
              .where((F.col("kind") != "stay") | F.col("kind").isNull())

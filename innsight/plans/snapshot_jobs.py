@@ -113,14 +113,15 @@ def image_updates(status: DataFrame) -> DataFrame:
 def snapshot_image_updates(spark: SparkSession, base_dir: str, run_id: str | None = None,
                            job: str = DAILY) -> DataFrame:
     """Image lists the daily snapshot writes to hotels, per hotel."""
-    latest = latest_parsed(spark, base_dir, ("stay",), None if run_id else job, run_id)
+    latest = latest_parsed(spark, base_dir, ("stay",), None if run_id else job, run_id,
+                           with_rows=False)
     return image_updates(latest)
 
 
 def min_stay_requests(spark: SparkSession, base_dir: str, run_id: str | None = None,
                       job: str = DAILY, source: str = "header") -> DataFrame:
     """Follow-up requests with the nights a minimum-stay page demands."""
-    status = stay_status(spark, base_dir, None if run_id else job, run_id)
+    status = stay_status(spark, base_dir, None if run_id else job, run_id, with_rows=False)
     captured = read_captures(spark, base_dir, kinds=("stay",), run_prefix=None if run_id else job,
                              run_id=run_id, with_body=False)
     return R.min_stay_requests(status, captured, source)

@@ -129,7 +129,7 @@ def test_large_log_path_gives_the_same_pages(spark, sf001):
 def test_a_failing_page_keeps_its_record(monkeypatch):
     from innsight.operators import pages as P
 
-    def boom(kind, body):
+    def boom(kind, body, with_rows=True):
         raise ValueError("made-up failure for the test")
 
     monkeypatch.setattr(P, "parse_page", boom)
