@@ -12,7 +12,6 @@ end tag is ignored. Whatever is open at the end of the text ends there.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 from html import unescape
 
 VOID = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
@@ -125,10 +124,19 @@ _ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))
 _RAW_TEXT = ("script", "style")
 
 
-@lru_cache(maxsize=8192)
+_ATTR_CACHE: dict[str, dict[str, str]] = {}
+_ATTR_CACHE_LIMIT = 8192
+
+
 def _attrs(text: str) -> dict[str, str]:
     """Attributes of a start tag; pages repeat the same attribute text often,
-    so parsed maps are shared (nodes never change them)."""
+    so parsed maps are kept in a bounded cache and shared (nodes never change
+    them)."""
+    hit = _ATTR_CACHE.get(text)
+    if hit is not None:
+        return hit
+    if len(_ATTR_CACHE) >= _ATTR_CACHE_LIMIT:
+        _ATTR_CACHE.clear()
     out: dict[str, str] = {}
     for m in _ATTR.finditer(text):
         name = m.group(1).lower()
@@ -140,6 +148,7 @@ def _attrs(text: str) -> dict[str, str]:
         if value is None:
             value = m.group(4) or ""
         out[name] = unescape(value) if "&" in value else value
+    _ATTR_CACHE[text] = out
     return out
 
 
