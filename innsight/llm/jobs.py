@@ -39,7 +39,8 @@ def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles."""
     docs = _documents(spark, base_dir)
-    return similar_sets.similar_documents(docs, size=4, percent=85).drop("text_key")
+    return similar_sets.similar_documents(docs, size=4, percent=85).drop("text_key",
+                                                                             "group_key")
 
 
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:

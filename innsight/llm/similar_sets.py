@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innsight.llm.components import components
-from innsight.llm.storage import stored
+from innsight.llm.storage import beside_texts, stored
 from innsight.llm.words import mixed, phrase_hashes, texts, word_hashes
 
 # Sets up to this size are stored whole and may enumerate subsets.
@@ -207,6 +207,7 @@ def _family_links(docs: DataFrame, families: DataFrame, size: int, percent: int,
                           F.least(block, "other"), F.greatest(block, "other")))).alias("cell"))
               .distinct().groupBy("text_key", "doc_id", "set_key")
               .agg(F.collect_list("cell").alias("cells")))
+    placed = beside_texts(stored(placed, "placed"))
     rows = (docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).alias("d")
             .join(placed.alias("p"), (F.col("d.text_key") == F.col("p.text_key"))
                   & F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")))
@@ -235,7 +236,8 @@ def _family_links(docs: DataFrame, families: DataFrame, size: int, percent: int,
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
                       block_members: int = BLOCK_MEMBERS) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, ``n_shingles``,
-    ``component_id`` and ``text_key`` (the 64-bit hash of its text).
+    ``component_id``, ``text_key`` (a hash of its text) and ``group_key`` (one for
+    each component, also where ids are NULL or stand on different texts).
 
     Documents link when their shingle sets have at least ``percent`` hundredths
     of their union in common; ``component_id`` is the smallest ``doc_id`` that
@@ -262,7 +264,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
     return rows.join(least, "root", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-        .alias("component_id"), "text_key")
+        .alias("component_id"), "text_key", F.col("root").alias("group_key"))
 
 
 def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -273,12 +275,13 @@ def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     without words are groups of their own.
     """
     rows = stored(similar_documents(docs, size, percent), "similar")
-    first = rows.where("n_shingles > 0").groupBy("component_id").agg(
+    first = rows.where("n_shingles > 0").groupBy("group_key").agg(
         F.min(F.struct("doc_id", "text_key")).alias("first"))
     empty = rows.where("n_shingles = 0").select(F.struct("doc_id", "text_key").alias("first"))
     chosen = stored(first.select("first").union(empty.distinct()).select("first.*"), "chosen")
     same = chosen["text_key"] == F.xxhash64(docs["text"])
-    kept = docs.join(chosen, same & chosen["doc_id"].eqNullSafe(docs["doc_id"]), "left_semi")
+    kept = docs.join(beside_texts(chosen), same & chosen["doc_id"].eqNullSafe(docs["doc_id"]),
+                     "left_semi")
     again = (rows.join(chosen, (rows["text_key"] == chosen["text_key"])
                        & rows["doc_id"].eqNullSafe(chosen["doc_id"]), "left_semi")
              .where("n_shingles > 0").groupBy("doc_id", "text_key").count().where("count > 1"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from innsight.session import checkpoint_dir
 
@@ -23,3 +24,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Rows of a few numbers each that every executor may hold at once, some 50 MB.
+BROADCAST_ROWS = 500_000
+
+
+def beside_texts(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """``rows``, a stored table of a few numbers each, for a join with whole texts.
+
+    Up to ``most`` rows are sent to all executors, so that texts stay where they
+    are; a larger table is joined by shuffling both sides.
+    """
+    return F.broadcast(rows) if rows.limit(most + 1).count() <= most else rows
