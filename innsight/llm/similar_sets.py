@@ -62,10 +62,16 @@ def _missing(n, percent: int):
     return n * (100 - percent) // 100
 
 
+def _counted_share(percent: int) -> float:
+    """The share of all possible members whose occurrences are counted: a fifth
+    more than a set has to post."""
+    return min(1.0, 1.2 * (100 - percent) / 100)
+
+
 def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """One row for each document: size and key of its set, the members that count
     for the inverted lists, and all members of a small set."""
-    share = min(1.0, 1.5 * (100 - percent) / 100)
+    share = _counted_share(percent)
     counted = int(share * _MEMBERS)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +139,7 @@ def _postings(sets: DataFrame, limit: int, percent: int) -> DataFrame:
     shared = (rows.groupBy("meeting").agg(F.count("*").alias("n"), F.min("set_key").alias("low"),
                                           F.max("set_key").alias("high"))
               .where("low != high").select("meeting", "n"))
-    counted = int(min(1.0, 1.5 * (100 - percent) / 100) * _MEMBERS)
+    counted = int(_counted_share(percent) * _MEMBERS)
     by_set = (rows.join(shared, "meeting")
               .groupBy("set_key", "n_shingles", "n_listed")
               .agg(F.sort_array(F.collect_set(F.struct(
