@@ -53,7 +53,7 @@ def sync_catalog(catalog: DataFrame, best: DataFrame, swept: DataFrame) -> DataF
 
 def capacity_by_name(offer_df: DataFrame, price: str) -> DataFrame:
     """Per (booking_id, room_type): largest count and the first or last price."""
-    order = F.struct("probe_idx", "row_pos")
+    order = F.struct("probe_idx", "row_pos", "capture_id")
     pick = F.min_by if price == "first" else F.max_by
     return (offer_df.where(F.col("room_type").isNotNull())
             .groupBy("booking_id", "room_type")

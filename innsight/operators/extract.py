@@ -21,13 +21,15 @@ TERMINAL_STATUSES = ("not_bookable", "empty", "failed")
 def classify(parsed: DataFrame) -> DataFrame:
     """Add status, header_nights, alert_nights and min_nights to stay pages.
 
-    The first that applies: failed (no body), offers (the offer table has a
+    The first that applies: failed (no body), unreadable (reading the page
+    failed, so that nothing is known about its offers), offers (the offer table has a
     row), not_bookable, min_stay (a night hint), alert (alert text), empty.
     """
     h = T.header_nights(F.col("header_text"))
     a = T.alert_nights(F.col("alert_text"))
     has_rows = F.coalesce(F.col("n_rows") > 0, F.size("rows") > 0, F.lit(False))
     status = (F.when(~F.col("has_body"), F.lit("failed"))
+              .when(F.col("read_error").isNotNull(), F.lit("unreadable"))
               .when(has_rows, F.lit("offers"))
               .when(F.coalesce(F.col("not_bookable"), F.lit(False)), F.lit("not_bookable"))
               .when(h.isNotNull() | a.isNotNull(), F.lit("min_stay"))

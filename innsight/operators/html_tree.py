@@ -17,10 +17,13 @@ from html import unescape
 VOID = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
                   "meta", "param", "source", "track", "wbr"})
 
-# A start tag of the key closes the nearest open element named in the value,
+# A start tag of the key closes the outermost open element named in the value,
 # as long as no element named in the stop set lies between them.
+_ROW_PARTS = {"tr", "td", "th"}
 _IMPLIED_CLOSE = {
-    "tr": ({"tr", "td", "th"}, {"table", "tbody", "thead", "tfoot"}),
+    "tbody": ({"thead", "tbody", "tfoot", *_ROW_PARTS}, {"table"}),
+    "tfoot": ({"thead", "tbody", "tfoot", *_ROW_PARTS}, {"table"}),
+    "tr": (_ROW_PARTS, {"table", "tbody", "thead", "tfoot"}),
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
     "option": ({"option"}, {"select", "datalist", "optgroup"}),
@@ -111,17 +114,18 @@ class Node:
 
 
 # One pass over the markup: comments, declarations, end tags, start tags and
-# text. A '<' that opens no complete tag is kept as text, so a page cut off
-# inside a tag simply ends.
+# text. Every token takes the text it has looked at, whole or cut off, so that
+# no part of a damaged page is read again; a quote without a partner is an
+# ordinary character. A start tag cut off by the end of the page is dropped.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<[!?][^>]*>"
-    r"|</\s*([a-zA-Z][^\s/>]*)[^>]*>"
-    r"|<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|[^<]+|<",
+    r"|<[!?][^>]*+(?:>|\Z)"
+    r"|</\s*+([a-zA-Z][^\s/>]*+)[^>]*+(?:>|\Z)"
+    r"|<([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(>|\Z)"
+    r"|[^<]++|<",
     re.S)
 _ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
-_RAW_TEXT = ("script", "style")
+_RAW_END = {tag: re.compile(rf"</\s*+{tag}\s*+>", re.I) for tag in ("script", "style")}
 
 
 _ATTR_CACHE: dict[str, dict[str, str]] = {}
@@ -156,66 +160,71 @@ class _Builder:
     def __init__(self):
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
+        self.open: dict[str, int] = {}  # open elements by tag
+        self.text: list[str] = []  # text since the last tag
 
     def feed(self, text: str) -> None:
-        skip_to = 0
-        for m in _TOKEN.finditer(text):
-            if m.start() < skip_to:
-                continue
-            kind = m.lastindex
-            if kind is None:
-                token = m.group(0)
-                if token[0] == "<" and len(token) > 1 and token[1] in "!?":
-                    continue
-                self.data(unescape(token) if "&" in token else token)
-            elif kind == 1:
-                self.end(m.group(1).lower())
-            else:
-                tag = m.group(2).lower()
-                raw = m.group(3)
-                if raw:
-                    raw = raw.rstrip()
-                    self_closing = raw.endswith("/")
-                    attrs = _attrs(raw.rstrip("/")) if raw.strip("/ ") else {}
-                else:
-                    self_closing, attrs = False, {}
-                self.start(tag, attrs)
-                if self_closing and tag not in VOID and self.stack[-1].tag == tag:
-                    self.stack.pop()
-                elif tag in _RAW_TEXT:
-                    pos = m.end()
-                    close = re.compile(r"</\s*" + tag + r"\s*>", re.I).search(text, pos)
-                    stop = close.start() if close else len(text)
-                    if stop > pos:
-                        self.data(text[pos:stop])
-                    skip_to = close.end() if close else len(text)
-                    self.end(tag)
-
-    def start(self, tag, attr_map):
-        rule = _IMPLIED_CLOSE.get(tag)
-        if rule:
-            closes, stops = rule
+        at = 0
+        while token := _TOKEN.match(text, at):
+            at = token.end()
+            if token[1]:
+                self.end(token[1].lower())
+            elif token[2]:
+                if token[4]:
+                    at = self.start_tag(token[2].lower(), (token[3] or "").rstrip(), text, at)
+            elif token[0][0] != "<" or len(token[0]) == 1:
+                self.text.append(unescape(token[0]) if "&" in token[0] else token[0])
+        self.flush()
+
+    def start_tag(self, tag: str, raw: str, text: str, at: int) -> int:
+        """Open an element; returns where the scan goes on."""
+        self.start(tag, _attrs(raw.rstrip("/")) if raw.strip("/ ") else {})
+        if tag in _RAW_END:
+            close = _RAW_END[tag].search(text, at)
+            self.text.append(text[at:close.start() if close else len(text)])
+            self.end(tag)
+            return close.end() if close else len(text)
+        if raw.endswith("/") and tag not in VOID:
+            self.end(tag)
+        return at
+
+    def start(self, tag: str, attr_map: dict[str, str]) -> None:
+        self.flush()
+        closes, stops = _IMPLIED_CLOSE.get(tag, ((), ()))
+        if any(self.open.get(name) for name in closes):
+            outermost = None
             for i in range(len(self.stack) - 1, 0, -1):
                 name = self.stack[i].tag
-                if name in closes:
-                    del self.stack[i:]
-                    break
                 if name in stops:
                     break
+                if name in closes:
+                    outermost = i
+            if outermost is not None:
+                self.close(outermost)
         parent = self.stack[-1]
         node = Node(tag, attr_map, parent)
         parent.children.append(node)
         parent.kids.append(node)
         if tag not in VOID:
             self.stack.append(node)
-
-    def end(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
-
-    def data(self, data):
+            self.open[tag] = self.open.get(tag, 0) + 1
+
+    def end(self, tag: str) -> None:
+        self.flush()
+        if self.open.get(tag):
+            self.close(next(i for i in range(len(self.stack) - 1, 0, -1)
+                            if self.stack[i].tag == tag))
+
+    def close(self, level: int) -> None:
+        """Close every open element from ``level`` of the stack on."""
+        for node in self.stack[level:]:
+            self.open[node.tag] -= 1
+        del self.stack[level:]
+
+    def flush(self) -> None:
+        """Hang the text read so far on the open element."""
+        data = "".join(self.text)
+        self.text.clear()
         if data:
             kids = self.stack[-1].children
             if kids and isinstance(kids[-1], str):
@@ -225,10 +234,7 @@ class _Builder:
 
 
 def parse_html(text: str) -> Node:
-    """Build the element tree of a page; never raises on malformed markup."""
+    """Build the element tree of a page, however malformed its markup is."""
     builder = _Builder()
-    try:
-        builder.feed(text)
-    except Exception:  # the tree built so far is kept
-        pass
+    builder.feed(text)
     return builder.root

@@ -181,7 +181,7 @@ def _safe_parse(kind, body, with_rows: bool = True) -> dict:
     try:
         return parse_page(kind, body, with_rows)
     except Exception as exc:  # one bad page must not stop the batch
-        return {"has_body": body is not None, "read_error": f"{type(exc).__name__}: {exc}"[:500]}
+        return {"has_body": body is not None, "read_error": f"{type(exc).__name__}: {exc}"}
 
 
 def _parse_batches(batches, out_schema: pa.Schema, skip_seen: bool = False,

@@ -1,9 +1,6 @@
 """Shared inputs of the jobs: parsed and classified captures of a job.
 
-Page jobs parse the captures they need. When a folder also holds a
-``parsed_pages`` table (written by ``write_parsed_pages`` after a capture
-load), they read that instead, so a day's captures are parsed once and every
-page job works from the small parsed records.
+Page jobs parse the captures they need, always from the capture log itself.
 """
 
 from __future__ import annotations
@@ -12,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.operators import extract, pages, sweeps
-from innsight.sources import sinks
 from innsight.sources.tables import read_captures, read_table
 
 # Default run-id prefixes of the three stay-page jobs.
@@ -21,33 +17,6 @@ CATALOG = "catalog-"
 FORWARD = "forward-"
 
 
-PARSED_TABLE = "parsed_pages"
-
-
-def stored_parse(spark: SparkSession, base_dir: str, kinds: tuple[str, ...],
-                 job: str | None = None, run_id: str | None = None) -> DataFrame | None:
-    """The stored parsed pages of the given kinds and runs, or None if absent."""
-    path = sinks.current_version(base_dir, PARSED_TABLE)
-    if path is None:
-        return None
-    df = spark.read.parquet(path).where(F.col("kind").isin(*kinds))
-    if run_id is not None:
-        return df.where(F.col("run_id") == run_id)
-    if job:
-        return df.where(F.col("run_id").startswith(job))
-    return df
-
-
-def write_parsed_pages(spark: SparkSession, base_dir: str) -> str:
-    """Parse every HTML capture once and store the records as ``parsed_pages``.
-
-    Partitioned by kind, so each job's scan reads only its page kind.
-    """
-    caps = read_captures(spark, base_dir, kinds=pages.HTML_KINDS)
-    return sinks.write_snapshot(pages.parsed_unique(caps), base_dir, PARSED_TABLE,
-                                partition_by=["kind"])
-
-
 def parsed(spark: SparkSession, base_dir: str, kinds: tuple[str, ...],
            job: str | None = None, run_id: str | None = None,
            with_rows: bool = True) -> DataFrame:
@@ -55,9 +24,6 @@ def parsed(spark: SparkSession, base_dir: str, kinds: tuple[str, ...],
 
     ``with_rows`` False skips reading offer-table row fields (status-only jobs).
     """
-    stored = stored_parse(spark, base_dir, kinds, job, run_id)
-    if stored is not None:
-        return stored
     caps = read_captures(spark, base_dir, kinds=kinds, run_prefix=job, run_id=run_id)
     return pages.parsed_unique(caps, with_rows=with_rows)
 
@@ -80,9 +46,6 @@ def sweep_status(spark: SparkSession, base_dir: str, run_id: str | None = None,
         return stay_status(spark, base_dir, run_id=run_id, with_rows=with_rows)
     caps = read_captures(spark, base_dir, kinds=("stay",), run_prefix=job)
     scope = sweeps.latest_run_per_hotel(caps.select("run_id", "booking_id", "fetched_at"))
-    stored = stored_parse(spark, base_dir, ("stay",), job)
-    if stored is not None:
-        return extract.classify(stored.join(scope, ["run_id", "booking_id"], "left_semi"))
     scoped = caps.join(scope, ["run_id", "booking_id"], "left_semi")
     return extract.classify(pages.parsed_unique(scoped, scan=caps, with_rows=with_rows))
 
@@ -103,12 +66,6 @@ def latest_parsed(spark: SparkSession, base_dir: str, kinds: tuple[str, ...],
     The choice is made on capture columns before the parse, so only one
     page per hotel is parsed.
     """
-    stored = stored_parse(spark, base_dir, kinds, job, run_id)
-    if stored is not None:
-        meta = (stored.where(F.col("has_body") & F.col("booking_id").isNotNull())
-                .select("booking_id", "capture_id", "fetched_at"))
-        return stored.join(extract.latest_page(meta).select("capture_id"), "capture_id",
-                           "left_semi")
     caps = read_captures(spark, base_dir, kinds=kinds, run_prefix=job, run_id=run_id)
     meta = (caps.where(F.col("body").isNotNull() & F.col("booking_id").isNotNull())
             .select("booking_id", "capture_id", "fetched_at"))

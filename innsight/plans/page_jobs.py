@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from innsight.functions import text as T
 from innsight.operators import extract
-from innsight.plans.common import latest_parsed, parsed
+from innsight.plans.common import latest_parsed, parsed, stay_status
 from innsight.sources.tables import load_captures as split_captures
 from innsight.sources.tables import read_captures
 
@@ -85,9 +85,9 @@ def load_captures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_captures(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Write bad captures with their reason to ``out_dir``; return the good ones."""
+    """Write bad captures, whole and with their reason, to ``out_dir``; return the good ones."""
     good, bad = split_captures(read_captures(spark, base_dir))
-    bad.drop("body").write.mode("overwrite").parquet(out_dir)
+    bad.write.mode("overwrite").parquet(out_dir)
     return good
 
 
@@ -105,6 +105,12 @@ def review_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return _profiles(spark, base_dir).select(F.col("id").alias("booking_id"), "review_count")
 
 
+def unreadable_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stay pages whose reading failed, with the error; no job takes them as sold out."""
+    status = stay_status(spark, base_dir, with_rows=False).where(F.col("status") == "unreadable")
+    return status.select("capture_id", "run_id", "booking_id", "url", "read_error")
+
+
 def bad_captures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Captures that cannot be used, one row per capture_id, with the reason (body left out)."""
     _good, bad = split_captures(read_captures(spark, base_dir))

@@ -33,8 +33,8 @@ def snapshot_rows(status: DataFrame, catalog: DataFrame, keep_run: bool = False)
     Offer pages give their offers plus a zero row (catalog name, NULL price)
     for each active room the page does not show. Pages with a body, no
     offers and no header night hint give a zero row with a NULL name for
-    every active room. Failed fetches and header minimum-stay pages give
-    nothing. Each page meets its hotel's active-room list once (one row per
+    every active room. Failed fetches, unreadable pages and header
+    minimum-stay pages give nothing. Each page meets its hotel's active-room list once (one row per
     hotel on the right side, broadcast by adaptive execution when small) and
     all rows of the page come from array expressions on that one record, so
     the parsed pages are read once and no offer is shuffled for an anti join.
@@ -57,7 +57,8 @@ def snapshot_rows(status: DataFrame, catalog: DataFrame, keep_run: bool = False)
         F.array_contains(seen_ids, a["room_id"]), F.lit(False))), lambda a: zero(a, a["room_type"]))
     sold_out = F.transform(active, lambda a: zero(a, F.lit(None).cast("string")))
     out = (F.when(F.col("status") == "offers", F.concat(typed, missing))
-           .when(F.col("has_body") & F.col("header_nights").isNull(), sold_out)
+           .when(F.col("has_body") & F.col("header_nights").isNull()
+                 & (F.col("status") != "unreadable"), sold_out)
            .otherwise(F.array().cast(
                "array<struct<room_id:bigint,room_type:string,available_rooms:int,price:int>>")))
     run = ["run_id"] if keep_run else []
@@ -180,16 +181,15 @@ def write_remaining_rooms(spark: SparkSession, base_dir: str, created_at,
     The next version of the table holds the stored rows plus the new keys,
     stamped with ``created_at``; keys already stored are left untouched.
     """
-    import os
-
     from innsight.functions import calendars as C
     from innsight.sources.tables import table_path
 
     report = remaining_rooms_report(spark, base_dir, run_id, job)
     key = ["booking_id", "room_type", "checkin", "checkout"]
-    if os.path.exists(table_path(base_dir, "remaining_rooms")):
+    if sinks.exists(table_path(base_dir, "remaining_rooms")):
         stored = table(spark, base_dir, "remaining_rooms")
-        new = report.join(stored.select(*key), key, "left_anti")
+        same = [report[k].eqNullSafe(stored[k]) for k in key]
+        new = report.join(stored, same, "left_anti")
     else:
         stored, new = None, report
     new = new.withColumn("created_at", C.to_ts_lit(C.parse_ts(created_at)))

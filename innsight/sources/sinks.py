@@ -2,11 +2,10 @@
 
 Plain Parquet has no UPDATE or MERGE, and a job must never overwrite the
 files it is reading. A table that a job rewrites is therefore written as a
-new version folder ``<base>/_versions/<name>/v<N>`` and then made current by
-replacing a one-line pointer file ``<base>/_versions/<name>/CURRENT``. The
-rename of that small file is the atomic switch; readers resolve the
-pointer through ``sources.tables.table_path``. Old versions stay until an
-operator removes them.
+new version folder ``<base>/_versions/<name>/v<N>``. A version is current from
+the moment Spark commits it, until a later one is; readers find it through
+``sources.tables.table_path``. Old versions stay until an operator removes them.
+Paths may be in any file system that Spark reaches.
 """
 
 from __future__ import annotations
@@ -14,38 +13,53 @@ from __future__ import annotations
 import os
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _versions_dir(base_dir: str, name: str) -> str:
-    return os.path.join(base_dir, "_versions", name)
+def _file_system(path: str):
+    """Hadoop's file system for a path, and the path as it takes it."""
+    spark = SparkSession.active()
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(path: str) -> bool:
+    """Whether a file or folder is there, in whatever file system it names."""
+    system, hadoop_path = _file_system(path)
+    return system.exists(hadoop_path)
+
+
+def is_folder(path: str) -> bool:
+    system, hadoop_path = _file_system(path)
+    return exists(path) and system.getFileStatus(hadoop_path).isDirectory()
+
+
+def _versions(base_dir: str, name: str) -> dict[int, str]:
+    """Number and path of every version folder, finished or not."""
+    folder = os.path.join(base_dir, "_versions", name)
+    system, hadoop_path = _file_system(folder)
+    names = [f.getPath().getName() for f in system.listStatus(hadoop_path)] if exists(folder) else []
+    return {int(n[1:]): os.path.join(folder, n) for n in names if re.fullmatch(r"v\d+", n)}
 
 
 def current_version(base_dir: str, name: str) -> str | None:
-    """Path of the current version of a table, or None when never rewritten."""
-    pointer = os.path.join(_versions_dir(base_dir, name), "CURRENT")
-    if not os.path.exists(pointer):
-        return None
-    with open(pointer, encoding="utf-8") as fh:
-        return fh.read().strip() or None
+    """Path of the latest finished version of a table, or None when never rewritten."""
+    for _, path in sorted(_versions(base_dir, name).items(), reverse=True):
+        if exists(os.path.join(path, "_SUCCESS")):
+            return path
+    return None
 
 
 def write_snapshot(df: DataFrame, base_dir: str, name: str,
                    partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next version of a table and switch to it atomically."""
-    vdir = _versions_dir(base_dir, name)
-    os.makedirs(vdir, exist_ok=True)
-    taken = [int(m.group(1)) for m in (re.fullmatch(r"v(\d+)", e) for e in os.listdir(vdir)) if m]
-    target = os.path.join(vdir, f"v{max(taken, default=0) + 1}")
+    """Write ``df`` as the next version of a table, current once it is complete."""
+    number = max(_versions(base_dir, name), default=0) + 1
+    target = os.path.join(base_dir, "_versions", name, f"v{number}")
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    tmp = os.path.join(vdir, "CURRENT.tmp")
-    with open(tmp, "w", encoding="utf-8") as fh:
-        fh.write(target)
-    os.replace(tmp, os.path.join(vdir, "CURRENT"))
     return target
 
 

@@ -21,6 +21,7 @@ from innsight.operators import extract, pages
 from innsight.plans.common import DAILY, table
 from innsight.plans.snapshot_jobs import SNAPSHOT_COLUMNS, snapshot_rows
 from innsight.session import checkpoint_dir
+from innsight.sources import sinks
 from innsight.sources.tables import table_path
 
 
@@ -30,7 +31,7 @@ def capture_stream(spark: SparkSession, base_dir: str, max_files: int | None = N
     reader = spark.readStream.schema(schemas.schema("captures"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isdir(path):
+    if sinks.is_folder(path):
         return reader.parquet(path)
     folder, name = os.path.split(path)
     return reader.option("pathGlobFilter", name).parquet(folder)
@@ -44,10 +45,11 @@ def start_snapshot_stream(spark: SparkSession, base_dir: str, out_dir: str, chec
     stream = capture_stream(spark, base_dir, max_files).where(F.col("kind") == "stay")
     stream = (stream.where(F.col("run_id") == run_id) if run_id
               else stream.where(F.col("run_id").startswith(job)))
-    unique = stream.dropDuplicates(["capture_id"])
+    # Parsed before copies are dropped, so that page bodies are never shuffled.
+    unique = pages.parse_captures(stream).dropDuplicates(["capture_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        status = extract.classify(pages.parse_captures(batch))
+        status = extract.classify(batch)
         rows = snapshot_rows(status, catalog).select(*SNAPSHOT_COLUMNS)
         rows.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
 
@@ -72,12 +74,11 @@ def stream_snapshots(spark: SparkSession, base_dir: str, run_id: str | None = No
     ``work_dir`` (default: a fresh folder under the session's checkpoint
     folder) holds the query checkpoint and the output.
     """
-    work = work_dir or os.path.join(checkpoint_dir(spark).replace("file:", ""),
-                                    f"stream-{uuid.uuid4().hex}")
+    work = work_dir or os.path.join(checkpoint_dir(spark), f"stream-{uuid.uuid4().hex}")
     out_dir, ckpt = os.path.join(work, "rows"), os.path.join(work, "checkpoint")
     query = start_snapshot_stream(spark, base_dir, out_dir, ckpt, run_id, job)
     query.awaitTermination()
-    if not os.path.exists(out_dir):
+    if not sinks.exists(out_dir):
         return spark.createDataFrame([], ", ".join([
             "capture_id BIGINT", "booking_id BIGINT", "room_id BIGINT", "room_type STRING",
             "available_rooms INT", "price INT", "checkin DATE", "checkout DATE"]))

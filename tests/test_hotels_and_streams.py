@@ -24,8 +24,8 @@ def test_discover_links_adds_new_links_once(spark, sf001):
     stored = links.count()
     assert nxt.count() >= stored
     assert nxt.select("id").distinct().count() == nxt.count()
-    keys = nxt.select(F.substring("link", 1, 255).alias("k"))
-    assert keys.distinct().count() == keys.count() or stored > 0
+    repeated = lambda df: df.groupBy(F.substring("link", 1, 255)).count().where("count > 1").count()
+    assert repeated(nxt) == repeated(links)
     new_ids = [r.id for r in nxt.join(links, "id", "left_anti").orderBy("id").collect()]
     top = links.agg(F.max("id")).first()[0]
     assert new_ids == list(range(top + 1, top + 1 + len(new_ids)))

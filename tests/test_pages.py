@@ -135,3 +135,46 @@ def test_a_failing_page_keeps_its_record(monkeypatch):
     monkeypatch.setattr(P, "parse_page", boom)
     rec = P._safe_parse("stay", "<html></html>")
     assert rec["has_body"] and rec["read_error"].startswith("ValueError")
+
+
+# Made up: markup as damaged or careless as captured pages can be.
+OFFER = ("<tr><td rowspan='1'><a class='hprt-roomtype-link' data-room-id='{0}'></a>"
+         "<span class='hprt-roomtype-icon-link'>Room {0}</span>")
+
+
+def _rows(body):
+    from innsight.operators.pages import parse_page
+
+    return [r["room_id"] for r in parse_page("stay", body)["rows"]]
+
+
+def test_scripts_do_not_swallow_the_page():
+    table = f"<table id='hprt-table'><tbody>{OFFER.format(1)}</td></tr>{OFFER.format(2)}</td></tr></tbody></table>"
+    assert _rows("<script>if (a <b) { s = 'it' + \"'\" }</script>" + table) == ["1", "2"]
+
+
+def test_rows_without_end_tags():
+    body = f"<table id='hprt-table'><thead><tr><th>x<tbody>{OFFER.format(1)}{OFFER.format(2)}</table>"
+    assert _rows(body) == ["1", "2"]
+
+
+def test_damaged_pages_take_time_in_proportion():
+    import time
+
+    from innsight.operators.html_tree import parse_html
+
+    start = time.time()
+    for part in ("<a b='", "<", "<!", "</x ", '<a "', "<td>", "<b></i>"):
+        parse_html(part * (1_000_000 // len(part)))
+    assert time.time() - start < 30
+
+
+def test_unreadable_pages_are_reported_and_sell_nothing_out(spark, sf001, monkeypatch):
+    from innsight.operators import pages
+    from innsight.plans import page_jobs, snapshot_jobs
+
+    def fail(*_):
+        raise ValueError("made to fail")
+    monkeypatch.setattr(pages, "parse_page", fail)
+    assert page_jobs.unreadable_pages(spark, sf001).count() > 0
+    assert snapshot_jobs.daily_snapshot(spark, sf001).count() == 0

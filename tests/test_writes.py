@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from innsight.plans import history_jobs, hotel_jobs, page_jobs, snapshot_jobs, sweep_jobs
-from innsight.plans.common import write_parsed_pages
 from innsight.sources import sinks
 from innsight.sources.tables import read_table
 
@@ -83,21 +82,24 @@ def test_daily_write_is_idempotent(spark, scratch):
     assert spark.read.parquet(os.path.join(out, "follow_up_requests")).columns[0] == "capture_id"
 
 
-def test_stored_parse_gives_the_same_results(spark, scratch):
-    before = {
-        "offers": sorted(page_jobs.extract_offers(spark, scratch).collect(), key=repr),
-        "sweep": sorted(sweep_jobs.sweep_progress(spark, scratch).collect(), key=repr),
-        "profiles": sorted(hotel_jobs.refresh_profiles(spark, scratch).collect(), key=repr),
-        "daily": sorted(snapshot_jobs.daily_snapshot(spark, scratch).collect(), key=repr),
-    }
-    write_parsed_pages(spark, scratch)
-    after = {
-        "offers": sorted(page_jobs.extract_offers(spark, scratch).collect(), key=repr),
-        "sweep": sorted(sweep_jobs.sweep_progress(spark, scratch).collect(), key=repr),
-        "profiles": sorted(hotel_jobs.refresh_profiles(spark, scratch).collect(), key=repr),
-        "daily": sorted(snapshot_jobs.daily_snapshot(spark, scratch).collect(), key=repr),
-    }
-    assert before == after
+def test_later_captures_count_at_once(spark, scratch):
+    """A new run's pages show up in the jobs without any preparation."""
+    whole = snapshot_jobs.daily_snapshot(spark, scratch).count()
+    caps = spark.read.parquet(os.path.join(scratch, "captures.parquet"))
+    first = caps.where("run_id < 'daily-2024-10-15' or kind != 'stay'")
+    sinks.write_snapshot(first, scratch, "captures")
+    part = snapshot_jobs.daily_snapshot(spark, scratch).count()
+    sinks.write_snapshot(caps, scratch, "captures")
+    assert part < whole == snapshot_jobs.daily_snapshot(spark, scratch).count()
+
+
+def test_remaining_rooms_adds_no_key_twice(spark, odd_dir, tmp_path):
+    for name in ("captures", "room_catalog"):
+        os.symlink(os.path.join(odd_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    base = tmp_path.as_uri()  # table folders may be URIs
+    first = spark.read.parquet(snapshot_jobs.write_remaining_rooms(spark, base, "2024-12-01"))
+    again = spark.read.parquet(snapshot_jobs.write_remaining_rooms(spark, base, "2024-12-02"))
+    assert again.count() == first.count() > 0
 
 
 def test_resume_empties_a_partition_of_only_the_mark_hotel(spark, scratch):
