@@ -138,7 +138,8 @@ class PrefixTokens:
         self.piece = piece = self.piece + more
         ranks, borders, longest = v.ranks, v.borders, v.longest
         for end in range(start + 1, len(piece) + 1):
-            for begin in range(max(0, end - longest.get(piece[max(0, end - 2):end], 1)), end):
+            begin = end - longest.get(piece[end - 2:end] if end > 1 else b"", 1)
+            for begin in range(begin if begin > 0 else 0, end):
                 token = piece[begin:end]
                 if token in ranks:
                     holds = borders.get((last[begin], token))
@@ -172,9 +173,16 @@ class Encoder:
         self.cached_pieces = cached_pieces
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
+        # When one of these is full it becomes the earlier one, from which what
+        # is used again moves on; frequent words are so never encoded anew.
+        self.earlier_pieces: dict[str, bytes] = {}
+        self.earlier_words: dict[str, bytes] = {}
         self.beginnings: dict[bytes, PrefixTokens] = {}
 
     def _piece(self, piece: str) -> bytes:
+        if piece in self.earlier_pieces:
+            self.pieces[piece] = packed = self.earlier_pieces[piece]
+            return packed
         data = piece.encode()
         rank = self.vocabulary.ranks.get(data)
         ids = [rank] if rank is not None else self._prefixes(data).ids()
@@ -206,18 +214,29 @@ class Encoder:
 
     def _word(self, word: str) -> bytes:
         """Tokens of a word after a space; a border stands before such a space."""
-        if not _PLAIN(word):
+        if word in self.earlier_words:
+            self.words[word] = packed = self.earlier_words[word]
+            return packed
+        letters = word.rstrip(".,")
+        if letters.isascii() and letters.isalpha():  # the usual case needs no pattern
+            pieces = [" " + letters, word[len(letters):]]
+            packed = b"".join([self.pieces.get(p) or self._piece(p) for p in pieces if p])
+        elif _PLAIN(word):
+            packed = self._text(" " + word)
+        else:
             raise _NotPlain
-        packed = self._text(" " + word)
         if len(word) <= 64:
             self.words[word] = packed
         return packed
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text, without special tokens."""
-        for cache in (self.pieces, self.words, self.beginnings):
-            if len(cache) > self.cached_pieces:
-                cache.clear()
+        if len(self.words) > self.cached_pieces:
+            self.earlier_words, self.words = self.words, {}
+        if len(self.pieces) > self.cached_pieces:
+            self.earlier_pieces, self.pieces = self.pieces, {}
+        if len(self.beginnings) > self.cached_pieces // 2:
+            self.beginnings.clear()
         first, *words = text.split(" ")
         known, encode = self.words.get, self._word
         try:
