@@ -167,6 +167,7 @@ def upsert_availability(history: DataFrame, new_rows: DataFrame, as_of,
     branch. The bounds are literals (given, or read as two scalars from the
     new rows), so the range split reaches the Parquet scan.
     """
+    run = [c for c in ("run_id",) if c in history.columns]
     if "is_imputed" not in history.columns:
         history = history.withColumn("is_imputed", F.lit(False))
     history = history.withColumn("is_imputed", F.coalesce("is_imputed", F.lit(False)))
@@ -190,15 +191,15 @@ def upsert_availability(history: DataFrame, new_rows: DataFrame, as_of,
         "booking_id", "room_id", "room_type",
         F.coalesce("new_available", "available_rooms").alias("available_rooms"),
         "price", "checkin", "checkout", "created_at",
-        (F.col("new_available").isNotNull() | F.col("is_imputed")).alias("is_imputed"))
+        (F.col("new_available").isNotNull() | F.col("is_imputed")).alias("is_imputed"), *run)
     added = (new.join(touched.where(F.col("room_id").isNotNull()).select(*KEY), KEY, "left_anti")
              .select("booking_id", "room_id", "room_type",
                      F.col("new_available").alias("available_rooms"), "price", "checkin",
                      "checkout", C.to_ts_lit(C.parse_ts(as_of)).alias("created_at"),
-                     F.lit(True).alias("is_imputed")))
-    return (untouched.select(*UPSERT_COLUMNS)
-            .unionByName(merged.select(*UPSERT_COLUMNS))
-            .unionByName(added.select(*UPSERT_COLUMNS)))
+                     F.lit(True).alias("is_imputed"), *[F.lit("imputed").alias(c) for c in run]))
+    columns = UPSERT_COLUMNS + run
+    return (untouched.select(*columns).unionByName(merged.select(*columns))
+            .unionByName(added.select(*columns)))
 
 
 def rooms_missing_from_catalog(history: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from innsight.functions import calendars as C
 from innsight.operators import history as H
 from innsight.plans.common import table
 from innsight.sources import sinks
+from innsight.sources.tables import read_history
 
 # Defaults: statistics are taken the day before the imputed window starts.
 STATS_AS_OF = "2024-10-26 12:00:00"
@@ -236,15 +237,17 @@ def write_imputed_history(spark: SparkSession, base_dir: str, start=IMPUTE_START
                           only_gaps: bool = False) -> str:
     """Impute, merge and write the history as a new version of the table.
 
-    The merged table goes to a new version folder and the pointer switches
-    to it afterwards, so the version being read is never overwritten.
+    The merged table goes to a new version folder which becomes
+    current once complete, so the version being read is never overwritten. Flags of
+    earlier estimates and the runs of observed rows are kept.
     """
     hist = _avail(spark, base_dir)
     cat = _catalog(spark, base_dir)
     make = H.impute_missing_days if only_gaps else H.impute_availability
     new = make(hist, cat, start, end, as_of, seed)
-    merged = H.upsert_availability(hist, new, as_of, start, end)
-    return sinks.write_snapshot(merged, base_dir, "availability")
+    flagged = read_history(spark, base_dir, "availability")
+    merged = H.upsert_availability(flagged, new, as_of, start, end)
+    return sinks.write_history(merged, base_dir, "availability")
 
 
 # -- resume of a stopped daily run --------------------------------------------

@@ -82,12 +82,11 @@ def write_daily_snapshot(spark: SparkSession, base_dir: str, out_dir: str, creat
                          run_id: str | None = None, job: str = DAILY) -> dict[str, DataFrame]:
     """Run the daily snapshot and write every result it produces.
 
-    Writes availability rows stamped with ``created_at`` under
-    ``out_dir/availability``, partitioned by observation date and run, with
-    dynamic partition overwrite: a rerun of the same runs replaces exactly
-    its own partitions, so a retried job neither loses nor doubles rows.
-    Also writes the minimum-stay follow-up requests and the hotel image
-    updates. The parsed pages are checkpointed once so that the three
+    Adds the rows, stamped with ``created_at``, to the table ``availability``
+    that the history jobs read. A rerun of the same runs replaces exactly its
+    own partitions, so a retried job neither loses nor doubles rows. Also
+    writes the minimum-stay follow-up requests and the hotel image updates
+    under ``out_dir``. The parsed pages are checkpointed once so that the three
     outputs share one parse.
     """
     from innsight.session import checkpoint_dir
@@ -95,7 +94,7 @@ def write_daily_snapshot(spark: SparkSession, base_dir: str, out_dir: str, creat
     checkpoint_dir(spark)
     status = stay_status(spark, base_dir, None if run_id else job, run_id).checkpoint(eager=True)
     rows = snapshot_rows(status, table(spark, base_dir, "room_catalog"), keep_run=True)
-    sinks.write_run_rows(rows.drop("capture_id"), f"{out_dir}/availability", created_at)
+    sinks.add_run_rows(rows.drop("capture_id"), base_dir, "availability", created_at)
     captured = read_captures(spark, base_dir, kinds=("stay",), with_body=False)
     follow = R.min_stay_requests(status, captured, "header")
     follow.write.mode("overwrite").parquet(f"{out_dir}/follow_up_requests")
@@ -162,16 +161,15 @@ def refresh_rate_plans(spark: SparkSession, base_dir: str, run_id: str | None =
     return K.merge_rate_plans(table(spark, base_dir, "rate_plans"), new)
 
 
-def write_forward_snapshot(spark: SparkSession, base_dir: str, out_dir: str, created_at,
+def write_forward_snapshot(spark: SparkSession, base_dir: str, created_at,
                            run_id: str | None = None) -> None:
-    """Write the 30-night totals to ``out_dir/forward_availability`` by day and run.
+    """Add the 30-night totals to the table ``forward_availability``, by day and run.
 
     A rerun of the same runs replaces their partitions (see
-    ``sinks.write_run_rows``), so retried jobs never double rows.
+    ``sinks.add_run_rows``), so retried jobs never double rows.
     """
     rows = forward_snapshot(spark, base_dir, run_id, keep_run=True).drop("capture_id")
-    sinks.write_run_rows(rows, f"{out_dir}/forward_availability", created_at)
-
+    sinks.add_run_rows(rows, base_dir, "forward_availability", created_at)
 
 
 def write_remaining_rooms(spark: SparkSession, base_dir: str, created_at,

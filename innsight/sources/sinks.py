@@ -63,11 +63,39 @@ def write_snapshot(df: DataFrame, base_dir: str, name: str,
     return target
 
 
-def append_rows(df: DataFrame, path: str, created_at, partition_col: str = "obs_date") -> None:
-    """Append rows stamped with ``created_at``, partitioned by observation date."""
-    stamped = df.withColumn("created_at", F.lit(created_at).cast("timestamp"))
-    (stamped.withColumn(partition_col, F.to_date("created_at"))
-     .write.mode("append").partitionBy(partition_col).parquet(path))
+RUN_PARTITIONS = ["obs_date", "run_id"]
+
+
+def write_history(df: DataFrame, base_dir: str, name: str) -> str:
+    """Write the next version of an observation table, partitioned by day and run.
+
+    ``df`` comes from ``tables.read_history``, changed or not; rows of no known
+    run share one partition for each day.
+    """
+    rows = (df.withColumn("obs_date", F.to_date("created_at"))
+            .withColumn("run_id", F.coalesce("run_id", F.lit("earlier"))))
+    return write_snapshot(rows, base_dir, name, RUN_PARTITIONS)
+
+
+def add_run_rows(df: DataFrame, base_dir: str, name: str, created_at) -> str:
+    """Add a job's rows to an observation table that other jobs read too.
+
+    The first time, the table is rewritten by day and run; from then on only the
+    partitions of the runs in ``df`` are written, and a rerun replaces its own.
+    """
+    from innsight.sources.tables import read_history
+
+    path = current_version(base_dir, name)
+    if path is None or not _partitioned(path):
+        path = write_history(read_history(df.sparkSession, base_dir, name), base_dir, name)
+    write_run_rows(df.withColumn("is_imputed", F.lit(False)), path, created_at)
+    return path
+
+
+def _partitioned(path: str) -> bool:
+    system, hadoop_path = _file_system(path)
+    return any(f.getPath().getName().startswith(f"{RUN_PARTITIONS[0]}=")
+               for f in system.listStatus(hadoop_path))
 
 
 def write_run_rows(df: DataFrame, path: str, created_at) -> None:
@@ -79,7 +107,7 @@ def write_run_rows(df: DataFrame, path: str, created_at) -> None:
     """
     stamped = (df.withColumn("created_at", F.lit(created_at).cast("timestamp"))
                .withColumn("obs_date", F.to_date("created_at")))
-    overwrite_partition(stamped, path, ["obs_date", "run_id"])
+    overwrite_partition(stamped, path, RUN_PARTITIONS)
 
 
 def overwrite_partition(df: DataFrame, path: str, partition_cols) -> None:

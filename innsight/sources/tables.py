@@ -38,12 +38,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     path = table_path(base_dir, name)
     if name in schemas.TABLE_DDL:
-        df = spark.read.schema(schemas.schema(name)).parquet(path)
+        declared = schemas.schema(name)
+        df = spark.read.schema(declared).parquet(path).select(*declared.names)
     else:
         df = spark.read.parquet(path)
     return df.select(*columns) if columns else df
 
 
+def read_history(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """An observation table with its bookkeeping columns, NULL where never stored:
+    ``is_imputed`` (the count is an estimate) and ``run_id`` (the run that wrote it)."""
+    full = schemas.schema(name).add("is_imputed", "boolean").add("run_id", "string")
+    return spark.read.schema(full).parquet(table_path(base_dir, name)).select(*full.names)
+
+
 def read_captures(spark: SparkSession, base_dir: str,
                   kinds: tuple[str, ...] | None = None,
                   run_prefix: str | None = None,

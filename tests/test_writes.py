@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from innsight.plans import history_jobs, hotel_jobs, page_jobs, snapshot_jobs, sweep_jobs
 from innsight.sources import sinks
-from innsight.sources.tables import read_table
+from innsight.sources.tables import read_history, read_table
 
 
 @pytest.fixture()
@@ -70,16 +70,29 @@ def test_resume_rewrites_only_the_run_day(spark, scratch):
     assert todo.count() == history_jobs.resume_daily_snapshot(spark, scratch).count()
 
 
-def test_daily_write_is_idempotent(spark, scratch):
-    out = os.path.join(scratch, "out")
-    first = snapshot_jobs.write_daily_snapshot(spark, scratch, out, "2024-10-05 06:00:00")
-    n = spark.read.parquet(os.path.join(out, "availability")).count()
-    assert n == first["rows"].count() > 0
-    snapshot_jobs.write_daily_snapshot(spark, scratch, out, "2024-10-05 06:00:00")
-    again = spark.read.parquet(os.path.join(out, "availability"))
-    assert again.count() == n
-    assert set(again.columns) >= {"booking_id", "room_id", "created_at", "obs_date", "run_id"}
+def test_jobs_share_one_availability_table(spark, scratch):
+    out, when = os.path.join(scratch, "out"), "2024-10-05 06:00:00"
+    count = lambda: read_table(spark, scratch, "availability").count()
+    old = count()
+    added = snapshot_jobs.write_daily_snapshot(spark, scratch, out, when)["rows"].count()
+    assert added > 0 and count() == old + added
     assert spark.read.parquet(os.path.join(out, "follow_up_requests")).columns[0] == "capture_id"
+    flagged = lambda: read_history(spark, scratch, "availability").where("is_imputed").count()
+    history_jobs.write_imputed_history(spark, scratch, "2024-10-27", "2024-10-30")
+    first, total = flagged(), count()
+    history_jobs.write_imputed_history(spark, scratch, "2024-11-02", "2024-11-05")
+    assert 0 < first < flagged() and count() >= total
+    total = count()
+    snapshot_jobs.write_daily_snapshot(spark, scratch, out, when)
+    assert count() == total
+
+
+def test_forward_totals_are_added_once(spark, scratch):
+    old = read_table(spark, scratch, "forward_availability").count()
+    added = snapshot_jobs.forward_snapshot(spark, scratch).count()
+    for _ in range(2):
+        snapshot_jobs.write_forward_snapshot(spark, scratch, "2024-12-05 06:00:00")
+        assert read_table(spark, scratch, "forward_availability").count() == old + added > old
 
 
 def test_later_captures_count_at_once(spark, scratch):
@@ -131,12 +144,3 @@ def test_catalog_refresh_twice_is_stable(spark, scratch):
     sweep_jobs.write_refreshed_catalog(spark, scratch)
     twice = sorted(read_table(spark, scratch, "room_catalog").collect(), key=repr)
     assert once == twice
-
-
-def test_forward_write_is_idempotent(spark, scratch):
-    out = os.path.join(scratch, "out-forward")
-    snapshot_jobs.write_forward_snapshot(spark, scratch, out, "2024-10-05 06:00:00")
-    first = spark.read.parquet(os.path.join(out, "forward_availability")).count()
-    snapshot_jobs.write_forward_snapshot(spark, scratch, out, "2024-10-05 06:00:00")
-    assert spark.read.parquet(os.path.join(out, "forward_availability")).count() == first
-    assert first == snapshot_jobs.forward_snapshot(spark, scratch).count()
