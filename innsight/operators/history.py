@@ -96,6 +96,25 @@ def latest_room_nights(history: DataFrame) -> DataFrame:
                     "checkin", "checkout", "r.created_at"))
 
 
+def hotel_sellout_days(history: DataFrame, active: DataFrame) -> DataFrame:
+    """Nights per hotel and month on which every active room was observed, and
+    on how many of them none had availability.
+
+    ``active`` has one row per (booking_id, room_id). Only one-night stays tell
+    whether a night is sold out; the latest observation of a room decides.
+    """
+    nights = (latest_room_nights(history.where(F.col("checkout") == F.date_add("checkin", 1)))
+              .select("room_id", "checkin", (F.col("available_rooms") == 0).alias("none_left")))
+    rooms = active.groupBy("booking_id").agg(F.count("*").alias("n_rooms"))
+    observed = (nights.join(active.select("booking_id", "room_id"), "room_id")
+                .groupBy("booking_id", "checkin")
+                .agg(F.count("*").alias("n"), F.count_if("none_left").alias("n_none"))
+                .join(rooms, "booking_id").where("n = n_rooms"))
+    return (observed.groupBy("booking_id", F.trunc("checkin", "month").alias("month"))
+            .agg(F.count("*").alias("observed_nights"),
+                 F.count_if(F.col("n_none") == F.col("n_rooms")).alias("sellout_nights")))
+
+
 def dedupe_availability(history: DataFrame) -> DataFrame:
     """One row per distinct history row with its number of copies."""
     return history.groupBy(*AVAILABILITY_COLUMNS).agg(F.count("*").alias("copies"))

@@ -95,6 +95,24 @@ def latest_room_nights(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.latest_room_nights(_avail(spark, base_dir))
 
 
+HOTEL_SELLOUT_DAYS_SQL = f"""WITH active AS (SELECT DISTINCT booking_id, room_id FROM room_catalog WHERE active),
+rooms AS (SELECT booking_id, count(*) AS n_rooms FROM active GROUP BY 1),
+nights AS (SELECT a.booking_id, l.checkin, count(*) AS n,
+                  count(*) FILTER (WHERE l.available_rooms = 0) AS n_none
+           FROM ({LATEST_ROOM_NIGHTS_SQL}) l JOIN active a USING (room_id)
+           WHERE l.checkout = l.checkin + 1 GROUP BY 1, 2)
+SELECT booking_id, CAST(date_trunc('month', checkin) AS DATE) AS month, count(*) AS observed_nights,
+       count(*) FILTER (WHERE n_none = n_rooms) AS sellout_nights
+FROM nights JOIN rooms USING (booking_id) WHERE n = n_rooms GROUP BY 1, 2"""
+
+
+def hotel_sellout_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observed and sold-out nights of each hotel per month."""
+    from innsight.operators.catalog import active_rooms
+
+    return H.hotel_sellout_days(_avail(spark, base_dir), active_rooms(_catalog(spark, base_dir)))
+
+
 DEDUPE_AVAILABILITY_SQL = """SELECT booking_id, room_id, room_type, available_rooms, price, checkin,
        checkout, created_at, count(*) AS copies
 FROM availability

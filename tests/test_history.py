@@ -15,6 +15,7 @@ PAIRS = [
     (HJ.availability_stats, HJ.AVAILABILITY_STATS_SQL),
     (HJ.recent_history, HJ.RECENT_HISTORY_SQL),
     (HJ.latest_room_nights, HJ.LATEST_ROOM_NIGHTS_SQL),
+    (HJ.hotel_sellout_days, HJ.HOTEL_SELLOUT_DAYS_SQL),
     (HJ.dedupe_availability, HJ.DEDUPE_AVAILABILITY_SQL),
     (HJ.occupancy, HJ.OCCUPANCY_SQL),
     (HJ.rooms_missing_from_catalog, HJ.ROOMS_MISSING_FROM_CATALOG_SQL),
@@ -127,3 +128,15 @@ def test_room_price_trend_against_a_direct_count(spark, sf001):
                     | (F.col("sold_out_share") < 0) | (F.col("sold_out_share") > 1))
     assert bad.count() == 0
     assert got.where(F.dayofweek("week_start") != 2).count() == 0
+
+
+def test_sellout_needs_every_active_room(spark):
+    day = lambda d: dt.date(2024, 10, d)
+    seen = [(1, 11, 0, 5), (1, 12, 0, 5), (1, 11, 0, 6), (1, 12, 3, 6), (1, 11, 0, 7)]
+    rows = [(b, r, "A", n, None, day(d), day(d + 1), dt.datetime(2024, 10, 1)) for b, r, n, d in seen]
+    rows.append((1, 12, "A", 0, None, day(7), day(9), dt.datetime(2024, 10, 1)))  # two nights
+    history = spark.createDataFrame(rows, "booking_id long, room_id long, room_type string, "
+                                          "available_rooms int, price int, checkin date, checkout date, "
+                                          "created_at timestamp")
+    active = spark.createDataFrame([(1, 11), (1, 12), (2, 21)], "booking_id long, room_id long")
+    assert [tuple(r) for r in H.hotel_sellout_days(history, active).collect()] == [(1, day(1), 2, 1)]
