@@ -21,13 +21,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from innsight.llm.words import prepared
+from innsight.llm.words import prepared, small_batches
 
 # How texts are cut into pieces for the 50k vocabularies of this kind.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
 _NEVER = 1 << 62
+START = -1  # in place of a token's id: nothing stands before
 
 # Words share their beginnings; tables of so many first bytes, and of twice as
 # many, are kept and extended.
@@ -62,7 +63,7 @@ class Vocabulary:
         self.longest: dict[bytes, int] = {}
         for token in ranks:
             self.longest[token[-2:]] = max(len(token), self.longest.get(token[-2:], 1))
-        self.borders: dict[tuple[bytes, bytes], bool] = {}
+        self.borders: dict[tuple[int, int], bool] = {}
         self.edges: dict[bytes, tuple[list, list]] = {}
 
     def edge_parts(self, token: bytes) -> tuple[list, list] | None:
@@ -88,16 +89,17 @@ class Vocabulary:
             self.edges[token] = ([*last, (token, _NEVER)], [*first, (token, _NEVER)]) if whole else None
         return self.edges[token]
 
-    def border_holds(self, left: bytes, right: bytes) -> bool:
-        """Whether the merges leave these two tokens apart when they meet.
+    def border_holds(self, left: int, right: int) -> bool:
+        """Whether the merges leave the tokens with these ids apart when they meet.
 
-        Nothing on the left stands for the start of the string; then it only
+        ``START`` on the left stands for the start of the string; then it only
         matters that the merges make the right token at all.
         """
-        if len(self.borders) > 1_000_000:
+        if len(self.borders) > 500_000:
             self.borders.clear()
-        known = self.borders[left, right] = (
-            self.edge_parts(right) is not None and (not left or self._border_holds(left, right)))
+        token = self.tokens[right]
+        known = self.borders[left, right] = self.edge_parts(token) is not None and (
+            left == START or self._border_holds(self.tokens[left], token))
         return known
 
     def _border_holds(self, left: bytes, right: bytes) -> bool:
@@ -119,10 +121,12 @@ class Vocabulary:
 
 
 class PrefixTokens:
-    """The last token of every prefix of a growing byte string."""
+    """The id of the last token of every prefix of a growing byte string."""
+
+    __slots__ = ("vocabulary", "piece", "last")
 
     def __init__(self, vocabulary: Vocabulary, piece: bytes = b""):
-        self.vocabulary, self.piece, self.last = vocabulary, b"", [b""]
+        self.vocabulary, self.piece, self.last = vocabulary, b"", [START]
         if piece:
             self.append(piece)
 
@@ -140,11 +144,11 @@ class PrefixTokens:
         for end in range(start + 1, len(piece) + 1):
             begin = end - longest.get(piece[end - 2:end] if end > 1 else b"", 1)
             for begin in range(begin if begin > 0 else 0, end):
-                token = piece[begin:end]
-                if token in ranks:
-                    holds = borders.get((last[begin], token))
-                    if holds or holds is None and v.border_holds(last[begin], token):
-                        last.append(token)
+                rank = ranks.get(piece[begin:end])
+                if rank is not None:
+                    holds = borders.get((last[begin], rank))
+                    if holds or holds is None and v.border_holds(last[begin], rank):
+                        last.append(rank)
                         break
             else:
                 raise ValueError(f"the vocabulary has no token for byte {piece[end - 1]}")
@@ -159,8 +163,8 @@ class PrefixTokens:
         """Token ids of the whole string, read back from its end."""
         found, at = [], len(self.piece)
         while at:
-            found.append(self.vocabulary.ranks[self.last[at]])
-            at -= len(self.last[at])
+            found.append(self.last[at])
+            at -= len(self.vocabulary.tokens[self.last[at]])
         return found[::-1]
 
 
@@ -270,7 +274,7 @@ def encoded(docs: DataFrame, ranks: dict[bytes, int], keep_ids: bool = True) ->
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = prepared(shared, Encoder)
-        for batch in batches:
+        for batch in small_batches(batches):
             n, ids, digests, decoded = [], [], [], []
             for text in batch.column("text").to_pylist():
                 found = encoder.encode(text or "")

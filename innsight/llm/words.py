@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,14 @@ def prepared(shared, make: Callable):
     return shared.value[1]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that what a task makes of
+    one batch of texts stays small whatever Spark's own batch size."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def texts(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of a string column, empty for NULL."""
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
