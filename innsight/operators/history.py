@@ -290,10 +290,8 @@ def recover_room_ids(history: DataFrame, catalog: DataFrame, start, end,
     take = F.col("new_id").isNotNull()
     if only_nulls:
         take = take & F.col("room_id").isNull()
-    return joined.select("booking_id",
-                         F.when(take, F.col("new_id")).otherwise(F.col("room_id")).alias("room_id"),
-                         "room_type", "available_rooms", "price", "checkin", "checkout",
-                         "created_at")
+    return joined.withColumn("room_id", F.when(take, F.col("new_id")).otherwise(F.col("room_id"))
+                             ).select(*history.columns)
 
 
 def occupancy(history: DataFrame, catalog: DataFrame, start=None, end=None) -> DataFrame:

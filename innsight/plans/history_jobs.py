@@ -395,6 +395,14 @@ def recover_room_ids(spark: SparkSession, base_dir: str, start=RECOVER_START, en
                               only_nulls)
 
 
+def write_recovered_room_ids(spark: SparkSession, base_dir: str, start=RECOVER_START,
+                             end=RECOVER_END, only_nulls: bool = False) -> str:
+    """Write the history with its missing room ids filled as the next version."""
+    repaired = H.recover_room_ids(read_history(spark, base_dir, "availability"),
+                                  _catalog(spark, base_dir), start, end, only_nulls)
+    return sinks.write_history(repaired, base_dir, "availability")
+
+
 CASCADE_DELETE_SQL = """SELECT 'availability' AS child, booking_id, count(*) AS n_rows
 FROM availability WHERE booking_id IS NOT NULL AND booking_id NOT IN (SELECT id FROM hotels)
 GROUP BY booking_id

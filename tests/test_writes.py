@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from innsight.operators import sweeps
 from innsight.plans import history_jobs, hotel_jobs, page_jobs, snapshot_jobs, sweep_jobs
 from innsight.sources import sinks
 from innsight.sources.tables import read_history, read_table
@@ -138,6 +139,46 @@ def test_resume_empties_a_partition_of_only_the_mark_hotel(spark, scratch):
     assert sorted(r.id for r in todo.collect()) == [4, 5, 6, 7]
 
 
+def test_recovered_room_ids_are_stored(spark, scratch):
+    want = history_jobs.recover_room_ids(spark, scratch).groupBy("room_id").count().collect()
+    missing = read_table(spark, scratch, "availability").where("room_id is null").count()
+    history_jobs.write_recovered_room_ids(spark, scratch)
+    stored = read_table(spark, scratch, "availability")
+    assert sorted(stored.groupBy("room_id").count().collect(), key=repr) == sorted(want, key=repr)
+    assert stored.where("room_id is null").count() < missing
+
+
+def test_catalog_refresh_writes_follow_up_requests(spark, scratch):
+    want = snapshot_jobs.min_stay_requests(spark, scratch, job="catalog-", source="alert")
+    sweep_jobs.write_refreshed_catalog(spark, scratch)
+    path = sinks.current_version(scratch, "catalog_follow_up_requests")
+    got = spark.read.parquet(path)
+    assert got.columns == want.columns
+    assert {r.url for r in got.collect()} <= {r.url for r in want.collect()}
+    assert got.where("nights <= 1").count() == 0
+
+
+def test_failed_sweep_can_keep_rooms_active(spark):
+    """Hotel 1 stops at a failed page, hotel 2 at an empty one before its failed page."""
+    status = spark.createDataFrame(
+        [("r", 1, 0, 10, "offers"), ("r", 1, 1, 11, "failed"), ("r", 1, 2, 12, "empty"),
+         ("r", 2, 0, 20, "empty"), ("r", 2, 1, 21, "failed"), ("r", 3, 0, 30, "offers")],
+        "run_id string, booking_id long, probe_idx int, capture_id long, status string")
+    assert [r.booking_id for r in sweeps.stopped_by_failure(status).collect()] == [1]
+
+
+def test_failed_first_page_keeps_rooms_only_when_asked(spark, scratch):
+    """Every page of the sweeps is made to fail for this test."""
+    caps = spark.read.parquet(os.path.join(scratch, "captures.parquet"))
+    failed = (caps.withColumn("body", F.lit(None).cast("string"))
+              .withColumn("fetch_error", F.lit("timeout")))
+    sinks.write_snapshot(failed, scratch, "captures")
+    active = lambda df: df.where("active").count()
+    before = active(read_table(spark, scratch, "room_catalog"))
+    assert active(sweep_jobs.refresh_catalog(spark, scratch)) < before
+    assert active(sweep_jobs.refresh_catalog(spark, scratch, deactivate_on_failure=False)) == before
+
+
 def test_catalog_refresh_twice_is_stable(spark, scratch):
     sweep_jobs.write_refreshed_catalog(spark, scratch)
     once = sorted(read_table(spark, scratch, "room_catalog").collect(), key=repr)
