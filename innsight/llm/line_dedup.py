@@ -1,8 +1,9 @@
 """Drop lines that a site repeats over a large share of its pages.
 
-Native column expressions only. Each page counts once for each of its lines;
-the counts are summed before anything is shuffled, so that a site with a third
-of all pages needs no single task.
+Native column expressions only. Copies of a page count as one page, so that a
+page published many times does not turn its own text into boilerplate. Each
+different page counts once for each of its lines; the counts are summed before
+they are shuffled, so that a site with a third of all pages needs no single task.
 """
 
 from __future__ import annotations
@@ -25,16 +26,17 @@ def _mark(line: Column) -> Column:
 def site_boilerplate(docs: DataFrame, site: Column, max_ratio: float = 0.1,
                      min_pages: int = 10) -> DataFrame:
     """``site`` and ``boilerplate``: the lines that more than ``max_ratio`` of
-    the site's pages hold, as 64-bit hashes.
+    the site's different pages hold, as 64-bit hashes.
 
-    A line has to stand on ``min_pages`` pages at least. A site has no more such
+    Pages with the same lines in the same order are copies and count as one. A
+    line has to stand on ``min_pages`` pages at least. A site has no more such
     lines than its pages have on average, divided by ``max_ratio``.
     """
     marks = F.array_remove(F.array_distinct(F.transform(_lines(F.col("text")), _mark)),
                            F.xxhash64(F.lit("")))
-    pages = docs.select(site.alias("site"), "text")
+    pages = docs.select(site.alias("site"), marks.alias("marks")).distinct()
     totals = pages.groupBy("site").agg(F.count("*").alias("n_pages"))
-    counts = (pages.select("site", F.explode(marks).alias("mark"))
+    counts = (pages.select("site", F.explode("marks").alias("mark"))
               .groupBy("site", "mark").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages))
     return (counts.join(totals, counts["site"].eqNullSafe(totals["site"]))
             .where(F.col("n") > F.col("n_pages") * max_ratio)
@@ -48,7 +50,7 @@ def without_boilerplate(docs: DataFrame, site: Column | None = None, max_ratio:
     Adds ``n_lines`` and ``n_dropped``, in place of columns of those names.
     ``site`` defaults to the column ``source``; rows without one form a site of
     their own. Blank lines stay, NULL texts stay NULL, and a text of nothing but
-    boilerplate becomes empty. Repeated rows count as pages of their own.
+    boilerplate becomes empty. Copies of a page lose the same lines.
     """
     site = F.col("source") if site is None else site
     docs = docs.drop("n_lines", "n_dropped")

@@ -54,6 +54,15 @@ def test_boilerplate_lines_go(spark):
     assert found[101].text == "menu\nline 1" and found[200].text is None
 
 
+def test_copies_of_a_page_keep_its_text(spark):
+    page = "menu\nfirst line of the story\nsecond line of the story"  # invented, a third of the rows
+    rows = [(i, page if i % 3 == 0 else f"menu\nown line {i}", "a") for i in range(90)]
+    got = line_dedup.without_boilerplate(
+        spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    for r in got.collect():
+        assert r.text == rows[r.doc_id][1].removeprefix("menu\n") and r.n_dropped == 1
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return jobs.vocabulary(os.environ["TOKENIZER_DIR"])
