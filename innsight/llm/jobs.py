@@ -21,7 +21,7 @@ def _documents(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
 
 
 def site_lines_removed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Documents without the lines that more than a tenth of their source's pages hold."""
+    """Documents without the lines that more than a twentieth of their source's pages hold."""
     return line_dedup.without_boilerplate(_documents(spark, base_dir, "source"))
 
 

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from innsight.llm.storage import stored
 
+# Boilerplate often stands on only a tenth of a site's pages, so the limit lies well below.
+MAX_RATIO = 0.05
+
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
@@ -23,7 +26,7 @@ def _mark(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(" \t\r\x0b\f")))
 
 
-def site_boilerplate(docs: DataFrame, site: Column, max_ratio: float = 0.1,
+def site_boilerplate(docs: DataFrame, site: Column, max_ratio: float = MAX_RATIO,
                      min_pages: int = 10) -> DataFrame:
     """``site`` and ``boilerplate``: the lines that more than ``max_ratio`` of
     the site's different pages hold, as 64-bit hashes.
@@ -43,7 +46,7 @@ def site_boilerplate(docs: DataFrame, site: Column, max_ratio: float = 0.1,
             .groupBy(counts["site"]).agg(F.collect_list("mark").alias("boilerplate")))
 
 
-def without_boilerplate(docs: DataFrame, site: Column | None = None, max_ratio: float = 0.1,
+def without_boilerplate(docs: DataFrame, site: Column | None = None, max_ratio: float = MAX_RATIO,
                         min_pages: int = 10) -> DataFrame:
     """Every row of ``docs`` with boilerplate lines cut from ``text``.
 

@@ -63,6 +63,15 @@ def test_copies_of_a_page_keep_its_text(spark):
         assert r.text == rows[r.doc_id][1].removeprefix("menu\n") and r.n_dropped == 1
 
 
+def test_lines_on_a_tenth_of_the_pages_go(spark):
+    rows = [(i, f"own line {i}" + "\nnotice" * (i % 12 == 0) + "\nshared" * (i % 30 == 1), "a")
+            for i in range(240)]
+    got = line_dedup.without_boilerplate(
+        spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {
+        i: text.removesuffix("\nnotice") for i, text, _ in rows}
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return jobs.vocabulary(os.environ["TOKENIZER_DIR"])
