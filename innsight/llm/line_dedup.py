@@ -15,6 +15,8 @@ from innsight.llm.storage import stored
 
 # Boilerplate often stands on only a tenth of a site's pages, so the limit lies well below.
 MAX_RATIO = 0.05
+# Every line of a site's only page stands on all its pages; two pages can share one by chance.
+MIN_PAGES = 3
 
 
 def _lines(text: Column) -> Column:
@@ -27,7 +29,7 @@ def _mark(line: Column) -> Column:
 
 
 def site_boilerplate(docs: DataFrame, site: Column, max_ratio: float = MAX_RATIO,
-                     min_pages: int = 10) -> DataFrame:
+                     min_pages: int = MIN_PAGES) -> DataFrame:
     """``site`` and ``boilerplate``: the lines that more than ``max_ratio`` of
     the site's different pages hold, as 64-bit hashes.
 
@@ -47,7 +49,7 @@ def site_boilerplate(docs: DataFrame, site: Column, max_ratio: float = MAX_RATIO
 
 
 def without_boilerplate(docs: DataFrame, site: Column | None = None, max_ratio: float = MAX_RATIO,
-                        min_pages: int = 10) -> DataFrame:
+                        min_pages: int = MIN_PAGES) -> DataFrame:
     """Every row of ``docs`` with boilerplate lines cut from ``text``.
 
     Adds ``n_lines`` and ``n_dropped``, in place of columns of those names.

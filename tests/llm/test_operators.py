@@ -72,6 +72,14 @@ def test_lines_on_a_tenth_of_the_pages_go(spark):
         i: text.removesuffix("\nnotice") for i, text, _ in rows}
 
 
+def test_small_sites_lose_boilerplate_too(spark):
+    rows = [(i, f"menu\nown line {i}", "four pages") for i in range(4)] + [(9, "menu\nown line 9", "one page")]
+    got = line_dedup.without_boilerplate(
+        spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {
+        **{i: f"own line {i}" for i in range(4)}, 9: "menu\nown line 9"}
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return jobs.vocabulary(os.environ["TOKENIZER_DIR"])
