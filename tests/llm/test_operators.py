@@ -182,6 +182,33 @@ def test_license_notices(spark, docs):
     assert license_scan.licenses(docs).where("n_notices > 0").count() == 0
 
 
+FREE = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+        "as published by the Free Software Foundation; either version {} of the License, or (at your "
+        "option) any later version.")
+
+
+@pytest.mark.parametrize("license,notice", [
+    ("MIT", "This project is licensed under the MIT License - see the file"),
+    ("GPL-2.0", FREE.format("program", "General Public License", "2")),
+    ("GPL-3.0", FREE.format("program", "General Public License", "3")),
+    ("LGPL-2.1", FREE.format("library", "Lesser General Public License", "2.1")),
+    ("AGPL-3.0", FREE.format("program", "Affero General Public License", "3")),
+    ("GPL-2.0", "It is distributed under the GNU General Public License v2."),
+    ("GPL", "It is distributed under the GNU General Public License."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or "
+                "neighboring rights to this text."),
+    ("CC-BY-SA-4.0", "Text is available under the Creative Commons Attribution-ShareAlike 4.0 License"),
+    ("CC-BY-SA-3.0", "licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License"),
+    ("CC-BY-SA", "under the Creative Commons Attribution-ShareAlike License; additional terms may apply"),
+    ("CC-BY-NC", "licensed under CC BY-NC"), ("GPL-1.0", "under the GNU General Public License, version 1"),
+    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0")])
+def test_usual_license_wordings(license, notice):
+    known = license_scan.Templates(license_scan.TEMPLATES)
+    words = f"before {notice} after".encode().translate(license_scan._NORMAL).split()
+    assert {m["license"] for m in known.matches(words, license_scan.MIN_DICE)} == {license}
+
+
 @pytest.mark.parametrize("block", [30, 10**6])
 def test_benchmark_hits(spark, docs, block):
     items = [(1, " ".join(f"STORY{i}" for i in range(20, 45))), (2, "A, b!"), (2, "A, b!"), (3, None),
