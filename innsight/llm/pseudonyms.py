@@ -82,6 +82,45 @@ def _card(text: str, key: bytes) -> str | None:
     return re.sub(r"\d", lambda _: next(new), text)
 
 
+def _card_place(text: str, any_layout: bool) -> tuple[int, int] | None:
+    """Where in a run of digit groups a number with a right check digit stands.
+
+    A security code, an expiry date or another number can stand next to it, so
+    shorter runs of whole groups are tried too, the longest first. These need the
+    layout of a card, at least four digits in each group but the last: among
+    small numbers, some run has a right check digit by chance.
+    """
+    groups = [m.span() for m in re.finditer(r"\d+", text)]
+    runs = [(0, len(text))] if any_layout else []
+    inner = []
+    for i, (start, _) in enumerate(groups):
+        n = 0
+        for a, b in groups[i:]:
+            n += b - a
+            if 13 <= n <= 19:
+                inner.append((-n, start, b))
+            if b - a < 4:
+                break
+    runs += [(start, end) for _, start, end in sorted(inner)]
+    for start, end in runs:
+        digits = re.sub(r"\D", "", text[start:end])
+        if check_digit(digits[:-1]) == digits[-1]:
+            return start, end
+    return None
+
+
+# Country codes of one and two digits; all others have three.
+_SHORT_CODES = re.compile(r"7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]")
+
+
+def _abroad(text: str, key: bytes) -> str:
+    """Numbers with a country code, which stays, as does a zero in brackets."""
+    code = _SHORT_CODES.match(text, 1)
+    new = _characters(text.replace("(0)", "()"), key, "abroad", ["0123456789"],
+                      kept=len(code[0]) if code else 3)
+    return new.replace("()", "(0)")
+
+
 def _phone(text: str, key: bytes) -> str | None:
     """North American numbers. Area codes and exchanges in use start with 2 to 9;
     others stay among the others."""
@@ -148,12 +187,16 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "date": (r"(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])", _date),
     "social": (r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])", _social),
     "address": (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
+    # French and Spanish numbers have nine digits behind the code; other lengths vary.
+    "abroad": (r"(?<![\d+])\+(?:3[34](?:[ .-]?\(0\))?(?:[ .-]?\d){9}(?!\d)"
+               r"|[2-9]\d(?:[ ./-]?(?:\(\d{1,5}\)|\d)){6,13}(?!\d))", _abroad),
     "phone": (r"(?<![\d+])(?:\+?1[ .-]?)?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)", _phone),
     "card": (r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)", _card),
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KINDS.items()))
 # Every value has one of these; most texts have none.
 _WORTH_A_LOOK = re.compile(r"[@0-9]").search
+_DIGITS = re.compile(r"\d+")
 
 
 def pseudonymized(text: str, key: bytes) -> tuple[str, int]:
@@ -161,13 +204,22 @@ def pseudonymized(text: str, key: bytes) -> tuple[str, int]:
     count = 0
     if not _WORTH_A_LOOK(text):
         return text, count
-
-    def replace(match: re.Match) -> str:
-        nonlocal count
-        new = KINDS[match.lastgroup][1](match[0], key)
-        count += new is not None
-        return match[0] if new is None else new
-    return _ANY.sub(replace, text), count
+    parts, done, place, tried = [], 0, 0, 0
+    while match := _ANY.search(text, place):
+        kind, (start, end) = match.lastgroup, match.span()
+        if kind == "card":
+            found = _card_place(match[0], start >= tried)
+            if found is None:  # another value can start at the next group
+                tried = max(tried, end)
+                place = _DIGITS.match(text, start).end()
+                continue
+            start, end = start + found[0], start + found[1]
+        place = end
+        new = KINDS[kind][1](text[start:end], key)
+        if new is not None:
+            parts += [text[done:start], new]
+            done, count = end, count + 1
+    return "".join([*parts, text[done:]]), count
 
 
 def with_pseudonyms(docs: DataFrame, key: bytes) -> DataFrame:

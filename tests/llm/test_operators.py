@@ -302,6 +302,25 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert got[3].text is None and got[4].n_replaced == 0
 
 
+@pytest.mark.parametrize("before,value,after", [  # invented numbers
+    ("", "4111 1111 1111 1111", " 123"), ("", "4111 1111 1111 1111", " 05/27"),
+    ("no. 12 ", "4111-1111-1111-1111", ""), ("77 ", "4111111111111111", " 123"),
+    ("", "3782 822463 10005", " 1234"), ("tel. ", "+33 1 99 00 12 34", " 12 rue"),
+    ("", "+49 (0)30 5550 1234", "."), ("(", "+34 600 000 123", ")"), ("", "+442079460123", ", UK"),
+    ("", "+49 (30) 5550-1234", "")])
+def test_values_beside_other_numbers(before, value, after):
+    text, n = pseudonyms.pseudonymized(before + value + after, KEY)
+    new = text.removeprefix(before).removesuffix(after)
+    assert n == 1 and text == before + new + after and new != value
+    assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", value)
+    assert pseudonyms.pseudonymized(value, KEY) == (new, 1)
+
+
+def test_values_behind_a_number_that_is_no_card():
+    text, n = pseudonyms.pseudonymized("4111 1111 1111 1112 556 223 4567", KEY)  # invented
+    assert n == 1 and text.startswith("4111 1111 1111 1112 ") and not text.endswith("556 223 4567")
+
+
 def test_permutation_is_one_to_one():
     for radices in ([10, 10, 10], [7, 3], [26, 10, 2]):
         every = [tuple(int(i) for i in np.unravel_index(k, radices)) for k in range(np.prod(radices))]
