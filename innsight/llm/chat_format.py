@@ -6,7 +6,9 @@ with the one before. Two probes in place of the turn's text show where the text
 itself begins and ends. A template that changes what it wrote for earlier turns
 is reported, since its spans would not hold.
 
-Long conversations are rendered in parts of a bounded number of turns.
+Every turn is rendered behind all earlier ones, from the conversation's first.
+Only for templates that write each turn without regard to the others are long
+conversations rendered in parts of a bounded number of turns.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 Turn = tuple[str, str]
 
-# Turns rendered together; a longer conversation continues in a further part.
+# Turns rendered together where each stands alone; a longer conversation continues in a further part.
 PART_TURNS = 16
 
 
@@ -79,7 +81,8 @@ FORMATTED = ("conv_id long, position long, role string, formatted string, text_s
 
 
 def formatted_turns(turns: DataFrame, template: Callable[[list[Turn]], str] = marked_turns,
-                    learned_role: str = "assistant", part_turns: int = PART_TURNS) -> DataFrame:
+                    learned_role: str = "assistant", part_turns: int = PART_TURNS,
+                    turns_stand_alone: bool | None = None) -> DataFrame:
     """One row for each turn, in order within its conversation and partition.
 
     ``formatted`` is what the turn adds to the conversation's text, and
@@ -87,8 +90,15 @@ def formatted_turns(turns: DataFrame, template: Callable[[list[Turn]], str] = ma
     ``loss`` says whether a model learns it. Turns are ordered by ``turn``
     (NULL first), then role and text; NULL roles and texts count as empty,
     repeated rows are turns of their own, and rows without ``conv_id`` form one
-    conversation. No more than ``part_turns`` turns are in memory at once.
+    conversation.
+
+    ``turns_stand_alone`` declares that ``template`` writes each turn in the same
+    way whatever stands before it, and nothing around the turns; by default this
+    is assumed of ``marked_turns`` only. Then no more than ``part_turns`` turns
+    are in memory at once. Otherwise a whole conversation is, and the work grows
+    with the square of its length.
     """
+    in_parts = template is marked_turns if turns_stand_alone is None else turns_stand_alone
     rows = (turns.select(F.col("conv_id").cast("long"), "turn",
                          F.coalesce("role", F.lit("")).alias("role"),
                          F.coalesce("text", F.lit("")).alias("text"))
@@ -101,7 +111,7 @@ def formatted_turns(turns: DataFrame, template: Callable[[list[Turn]], str] = ma
             position, part = 0, []
             for last, turn in _with_last((role, text) for _, role, text in own):
                 part.append(turn)
-                if last or len(part) == part_turns:
+                if last or (in_parts and len(part) == part_turns):
                     columns = list(zip(*located(part, template)))
                     n = len(part)
                     yield pa.RecordBatch.from_arrays([

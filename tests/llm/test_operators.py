@@ -281,6 +281,17 @@ def test_template_that_rewrites_history():
     assert [f[3] for f in found] == [False, True]
 
 
+def test_long_conversations_have_one_beginning(spark):
+    def headed(turns):
+        return "system: be kind\n" + "".join(f"{i} {role}: {text}\n" for i, (role, text) in enumerate(turns))
+    rows = [(1, i, ("user", "assistant")[i % 2], f"text {i}") for i in range(40)]  # invented turns
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = chat_format.formatted_turns(table, headed).orderBy("position").collect()
+    assert "".join(r.formatted for r in got) == headed([(role, text) for _, _, role, text in rows])
+    assert [r.formatted[r.text_start:r.text_end] for r in got] == [text for *_, text in rows]
+    assert not any(r.rewrites_history for r in got)
+
+
 # Invented personal values.
 VALUES = ["4111 1111 1111 1111", "+1 (523) 555-1055", "(017) 555-7713", "someone.12@mail.example",
           "1987-02-28", "10.20.30.40", "123-45-6789", "0a" * 20]
