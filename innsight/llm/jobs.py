@@ -12,8 +12,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm import (benchmark_overlap, byte_bpe, license_scan, line_dedup, pseudonyms,
-                          repeated_passages, similar_sets, text_quality)
+from innsight.llm import (benchmark_overlap, byte_bpe, fill_in_middle, license_scan, line_dedup,
+                          pseudonyms, repeated_passages, similar_sets, text_quality)
 
 
 def _documents(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
@@ -73,3 +73,13 @@ def personal_data_replaced(spark: SparkSession, base_dir: str, key: bytes | None
     within this result, but not with any other.
     """
     return pseudonyms.with_pseudonyms(_documents(spark, base_dir), key or secrets.token_bytes(32))
+
+
+def middles_moved(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Form and cuts of each document as a fill-in-the-middle example, with digests of
+    the example and of the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(_documents(spark, base_dir))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(text, 256).alias("restored_sha256"))
