@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.llm import (benchmark_overlap, byte_bpe, fill_in_middle, license_scan, line_dedup,
-                          pseudonyms, repeated_passages, similar_sets, text_quality)
+                          pseudonyms, repeated_passages, similar_sets, text_quality, toxicity)
 
 
 def _documents(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
@@ -83,3 +83,16 @@ def middles_moved(spark: SparkSession, base_dir: str) -> DataFrame:
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
                        F.sha2("output", 256).alias("output_sha256"),
                        F.sha2(text, 256).alias("restored_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from the table ``labels``.
+
+    A fifth of the documents, chosen by their id, is held out: their labels are never
+    read, so that they can test the scores.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = _documents(spark, base_dir)
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet").where(~held_out)
+    scored = toxicity.with_scores(docs, *toxicity.learn(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
