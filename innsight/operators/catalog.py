@@ -21,6 +21,15 @@ def active_rooms(catalog: DataFrame) -> DataFrame:
             .groupBy("booking_id", "room_id").agg(F.min("room_type").alias("room_type")))
 
 
+def deactivate_rooms(rooms: DataFrame, hotel_ids: DataFrame) -> DataFrame:
+    """Every room of the given hotels marked inactive; other rooms unchanged."""
+    flagged = rooms.join(hotel_ids.select("booking_id").distinct()
+                         .withColumn("_hit", F.lit(True)), "booking_id", "left")
+    return flagged.select(*[F.when(F.col("_hit"), F.lit(False)).otherwise(F.col("active"))
+                            .alias("active") if c == "active" else F.col(c)
+                            for c in rooms.columns])
+
+
 def sync_catalog(catalog: DataFrame, best: DataFrame, swept: DataFrame) -> DataFrame:
     """Next catalog after a sweep.
 
@@ -33,16 +42,13 @@ def sync_catalog(catalog: DataFrame, best: DataFrame, swept: DataFrame) -> DataF
     b = best.select("booking_id", "room_id", F.col("room_type").alias("_t"),
                     F.col("available_rooms").alias("_n"), F.col("price").alias("_p"),
                     F.lit(True).alias("_seen"))
-    s = swept.select("booking_id").distinct().withColumn("_swept", F.lit(True))
-    cat = catalog.join(s, "booking_id", "left").join(b, ["booking_id", "room_id"], "left")
-    swept_row = F.coalesce(F.col("_swept"), F.lit(False))
+    cat = deactivate_rooms(catalog, swept).join(b, ["booking_id", "room_id"], "left")
     seen = F.coalesce(F.col("_seen"), F.lit(False))
     kept = cat.select(
         "room_id", "booking_id",
         F.when(seen, F.col("_t")).otherwise(F.col("room_type")).alias("room_type"),
         F.when(seen, F.col("_n")).otherwise(F.col("max_available")).alias("max_available"),
-        F.when(seen, F.lit(True)).when(swept_row, F.lit(False)).otherwise(F.col("active"))
-        .alias("active"),
+        (seen | F.col("active")).alias("active"),
         F.when(seen, F.col("_p")).otherwise(F.col("price")).alias("price"))
     added = (best.join(catalog.select("room_id").distinct(), "room_id", "left_anti")
              .select("room_id", "booking_id", "room_type",
@@ -65,15 +71,12 @@ def diff_room_types(room_types: DataFrame, found: DataFrame, swept: DataFrame, a
     """Next room_types: matched names updated, missing ones inactive, new ones added."""
     f = found.select("booking_id", "room_type", F.col("max_available").alias("_n"),
                      F.col("price").alias("_p"), F.lit(True).alias("_seen"))
-    s = swept.select("booking_id").distinct().withColumn("_swept", F.lit(True))
-    cur = room_types.join(s, "booking_id", "left").join(f, ["booking_id", "room_type"], "left")
+    cur = deactivate_rooms(room_types, swept).join(f, ["booking_id", "room_type"], "left")
     seen = F.coalesce(F.col("_seen"), F.lit(False))
-    swept_row = F.coalesce(F.col("_swept"), F.lit(False))
     kept = cur.select(
         "id", "booking_id", "room_type",
         F.when(seen, F.col("_n")).otherwise(F.col("max_available")).alias("max_available"),
-        F.when(seen, F.lit(True)).when(swept_row, F.lit(False)).otherwise(F.col("active"))
-        .alias("active"),
+        (seen | F.col("active")).alias("active"),
         F.when(seen, F.col("_p")).otherwise(F.col("price")).alias("price"),
         "created_at")
     return kept.unionByName(new_room_types(room_types, found, as_of))
@@ -112,12 +115,3 @@ def merge_rate_plans(old: DataFrame, new: DataFrame) -> DataFrame:
         F.when(has_new, F.col("n_prices")).otherwise(F.col("o_prices")).alias("prices"),
         F.greatest("o_max_available_rooms", "n_max_available_rooms").alias("max_available_rooms"),
         pick("checkin"), pick("checkout"))
-
-
-def deactivate_rooms(rooms: DataFrame, hotel_ids: DataFrame) -> DataFrame:
-    """Every room of the given hotels marked inactive; other rooms unchanged."""
-    flagged = rooms.join(hotel_ids.select("booking_id").distinct()
-                         .withColumn("_hit", F.lit(True)), "booking_id", "left")
-    return flagged.select(*[F.when(F.col("_hit"), F.lit(False)).otherwise(F.col("active"))
-                            .alias("active") if c == "active" else F.col(c)
-                            for c in rooms.columns])

@@ -172,6 +172,7 @@ def impute_missing_days(history: DataFrame, catalog: DataFrame, start, end, as_o
 
 
 UPSERT_COLUMNS = AVAILABILITY_COLUMNS + ["is_imputed"]
+IMPUTED_RUN = "imputed"  # run id of rows that only estimates made
 KEY = ["room_id", "checkin", "checkout"]
 
 
@@ -186,7 +187,7 @@ def upsert_availability(history: DataFrame, new_rows: DataFrame, as_of,
     branch. The bounds are literals (given, or read as two scalars from the
     new rows), so the range split reaches the Parquet scan.
     """
-    run = [c for c in ("run_id",) if c in history.columns]
+    kept = [c for c in ("capture_id", "run_id") if c in history.columns]
     if "is_imputed" not in history.columns:
         history = history.withColumn("is_imputed", F.lit(False))
     history = history.withColumn("is_imputed", F.coalesce("is_imputed", F.lit(False)))
@@ -210,13 +211,14 @@ def upsert_availability(history: DataFrame, new_rows: DataFrame, as_of,
         "booking_id", "room_id", "room_type",
         F.coalesce("new_available", "available_rooms").alias("available_rooms"),
         "price", "checkin", "checkout", "created_at",
-        (F.col("new_available").isNotNull() | F.col("is_imputed")).alias("is_imputed"), *run)
+        (F.col("new_available").isNotNull() | F.col("is_imputed")).alias("is_imputed"), *kept)
     added = (new.join(touched.where(F.col("room_id").isNotNull()).select(*KEY), KEY, "left_anti")
              .select("booking_id", "room_id", "room_type",
                      F.col("new_available").alias("available_rooms"), "price", "checkin",
                      "checkout", C.to_ts_lit(C.parse_ts(as_of)).alias("created_at"),
-                     F.lit(True).alias("is_imputed"), *[F.lit("imputed").alias(c) for c in run]))
-    columns = UPSERT_COLUMNS + run
+                     F.lit(True).alias("is_imputed"), F.lit(None).cast("bigint").alias("capture_id"),
+                     F.lit(IMPUTED_RUN).alias("run_id")))
+    columns = UPSERT_COLUMNS + kept
     return (untouched.select(*columns).unionByName(merged.select(*columns))
             .unionByName(added.select(*columns)))
 
@@ -260,33 +262,33 @@ def drop_partial_hotel(history: DataFrame, as_of, n: int = 2) -> DataFrame:
     return (history.join(F.broadcast(marks), doomed, "left_anti"))
 
 
-def recover_room_ids(history: DataFrame, catalog: DataFrame, start, end,
-                     only_nulls: bool = False, collation: str | None = None) -> DataFrame:
-    """Fill room ids from the catalog on (booking_id, room_type).
+def _named(df: DataFrame, collation: str | None) -> DataFrame:
+    key = F.collate(F.col("room_type"), collation) if collation else F.col("room_type")
+    return df.withColumn("_name", key)
 
-    A pair is affected when it has a NULL-id row checked in within
-    [start, end] and the catalog lists it; its id is the largest catalog
-    room_id of the pair. All rows of an affected pair, on any date, take
-    that id (only the NULL ones with ``only_nulls``). Names compare exactly,
-    or under ``collation`` (e.g. 'UNICODE_CI_AI' to ignore case and accents).
-    The pair table is small next to history and is joined on the pair key;
-    adaptive execution broadcasts it when it is small and splits a hot
-    hotel's partition otherwise.
+
+def missing_room_ids(history: DataFrame, catalog: DataFrame, start, end,
+                     collation: str | None = None) -> DataFrame:
+    """Room id (``new_id``) for each hotel and room name that lacks one.
+
+    A pair is affected when it has a NULL-id row checked in within [start, end] and
+    the catalog lists it; its id is the largest catalog room_id of the pair.
     """
     s, e = C.parse_date(start), C.parse_date(end)
+    affected = (_named(history.where(F.col("room_id").isNull()
+                                     & F.col("checkin").between(F.lit(s), F.lit(e))
+                                     & F.col("room_type").isNotNull()), collation)
+                .select("booking_id", "_name").distinct())
+    return (_named(catalog.where(F.col("room_type").isNotNull()), collation)
+            .groupBy("booking_id", "_name").agg(F.max("room_id").alias("new_id"))
+            .join(affected, ["booking_id", "_name"], "inner"))
 
-    def name(df):
-        key = F.collate(F.col("room_type"), collation) if collation else F.col("room_type")
-        return df.withColumn("_name", key)
 
-    affected = (name(history.where(F.col("room_id").isNull()
-                                   & F.col("checkin").between(F.lit(s), F.lit(e))
-                                   & F.col("room_type").isNotNull()))
-                .select("booking_id", "_name").distinct())
-    ids = (name(catalog.where(F.col("room_type").isNotNull()))
-           .groupBy("booking_id", "_name").agg(F.max("room_id").alias("new_id"))
-           .join(affected, ["booking_id", "_name"], "inner"))
-    joined = name(history).join(ids, ["booking_id", "_name"], "left")
+def with_room_ids(history: DataFrame, ids: DataFrame, only_nulls: bool = False,
+                  collation: str | None = None) -> DataFrame:
+    """History whose rows take the room ids of ``missing_room_ids``, on any date;
+    with ``only_nulls`` only where they have none."""
+    joined = _named(history, collation).join(ids, ["booking_id", "_name"], "left")
     take = F.col("new_id").isNotNull()
     if only_nulls:
         take = take & F.col("room_id").isNull()
@@ -294,6 +296,19 @@ def recover_room_ids(history: DataFrame, catalog: DataFrame, start, end,
                              ).select(*history.columns)
 
 
+def recover_room_ids(history: DataFrame, catalog: DataFrame, start, end,
+                     only_nulls: bool = False, collation: str | None = None) -> DataFrame:
+    """Fill room ids from the catalog on (booking_id, room_type).
+
+    Names compare exactly, or under ``collation`` (e.g. 'UNICODE_CI_AI' to ignore
+    case and accents). The pair table is small next to history and is joined on
+    the pair key; adaptive execution broadcasts it when it is small and splits a
+    hot hotel's partition otherwise.
+    """
+    ids = missing_room_ids(history, catalog, start, end, collation)
+    return with_room_ids(history, ids, only_nulls, collation)
+
+
 def occupancy(history: DataFrame, catalog: DataFrame, start=None, end=None) -> DataFrame:
     """Share of catalog capacity not on offer, per hotel and room name.
 
@@ -334,6 +349,12 @@ def cascade_orphans(hotels: DataFrame, child: DataFrame, name: str) -> DataFrame
             .select(F.lit(name).alias("child"), "booking_id", "n_rows"))
 
 
+def orphans(hotels: DataFrame, child: DataFrame) -> DataFrame:
+    """Child rows whose hotel is gone."""
+    ids = hotels.select(F.col("id").alias("booking_id"))
+    return child.where(F.col("booking_id").isNotNull()).join(ids, "booking_id", "left_anti")
+
+
 def without_orphans(hotels: DataFrame, child: DataFrame) -> DataFrame:
     """The child table as a cascading delete would leave it."""
     ids = hotels.select(F.col("id").alias("booking_id"))
@@ -349,19 +370,6 @@ def forward_final_totals(forward: DataFrame) -> DataFrame:
                  F.count("*").alias("n_rows")))
 
 
-def history_with_catalog(history: DataFrame, catalog: DataFrame) -> DataFrame:
-    """History rows with the catalog's name, capacity and price by room id.
-
-    Inactive rooms are included; rooms the catalog lacks drop out. The
-    catalog is reduced to one row per room id first, so no history row is
-    repeated.
-    """
-    cat = catalog_by_room(catalog).select(
-        "room_id", F.col("room_type").alias("catalog_room_type"), "max_available",
-        F.col("price").alias("catalog_price"))
-    return history.join(cat, "room_id", "inner")
-
-
 def room_price_trend(history: DataFrame) -> DataFrame:
     """Weekly price picture per identified room: spread, typical price, sold-out share.
 

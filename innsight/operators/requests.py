@@ -131,7 +131,3 @@ def first_week_calendar(captures: DataFrame, job: str, ahead: int = 5) -> DataFr
                     .alias("idx", "checkin"))
             .select("run_id", F.col("idx").cast("int").alias("idx"), "checkin",
                     F.date_add("checkin", 1).alias("checkout")))
-
-
-def clean_filter_lines(lines: DataFrame) -> DataFrame:
-    return lines.select("line_no", T.clean_text("value").alias("value"))

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from innsight.functions import calendars as C
 from innsight.operators import history as H
-from innsight.plans.common import table
+from innsight.plans.common import DAILY, table
+from innsight.session import checkpoint_dir
 from innsight.sources import sinks
-from innsight.sources.tables import read_history
+from innsight.sources.tables import read_history, read_partitions
 
 # Defaults: statistics are taken the day before the imputed window starts.
 STATS_AS_OF = "2024-10-26 12:00:00"
@@ -253,19 +254,25 @@ def upsert_availability(spark: SparkSession, base_dir: str, start=IMPUTE_START,
 def write_imputed_history(spark: SparkSession, base_dir: str, start=IMPUTE_START,
                           end=IMPUTE_END, as_of=STATS_AS_OF, seed: int = 42,
                           only_gaps: bool = False) -> str:
-    """Impute, merge and write the history as a new version of the table.
+    """Impute and merge the estimates into the stored history.
 
-    The merged table goes to a new version folder which becomes
-    current once complete, so the version being read is never overwritten. Flags of
-    earlier estimates and the runs of observed rows are kept.
+    Only partitions that hold a night with an estimate are rewritten, and the one
+    that new estimates go to. Flags of earlier estimates and the runs of observed
+    rows are kept.
     """
-    hist = _avail(spark, base_dir)
-    cat = _catalog(spark, base_dir)
+    sinks.shared_table(spark, base_dir, "availability")
+    checkpoint_dir(spark)
     make = H.impute_missing_days if only_gaps else H.impute_availability
-    new = make(hist, cat, start, end, as_of, seed)
-    flagged = read_history(spark, base_dir, "availability")
-    merged = H.upsert_availability(flagged, new, as_of, start, end)
-    return sinks.write_history(merged, base_dir, "availability")
+    new = make(_avail(spark, base_dir), _catalog(spark, base_dir), start, end, as_of, seed)
+    new = new.checkpoint(eager=True)
+    nights = F.col("checkin").between(F.lit(C.parse_date(start)), F.lit(C.parse_date(end)))
+    matched = (read_partitions(spark, base_dir, "availability").where(nights)
+               .join(new.select(*H.KEY), H.KEY, "left_semi"))
+    added = new.select(F.lit(C.parse_ts(as_of).date()).alias("obs_date"),
+                       F.lit(H.IMPUTED_RUN).alias("run_id"))
+    touched = matched.select("obs_date", "run_id").union(added)
+    return sinks.rewrite_partitions(spark, base_dir, "availability", touched,
+                                    lambda rows: H.upsert_availability(rows, new, as_of, start, end))
 
 
 # -- resume of a stopped daily run --------------------------------------------
@@ -347,8 +354,6 @@ def write_resume(spark: SparkSession, history_dir: str, hotels: DataFrame, as_of
     hotel) is replaced by an empty file; there are at most as many as runs
     that wrote that day. Returns the hotels still to fetch.
     """
-    from innsight.session import checkpoint_dir
-
     checkpoint_dir(spark)
     day = C.parse_ts(as_of).date()
     part = spark.read.parquet(history_dir).where(F.col("obs_date") == F.lit(day))
@@ -397,10 +402,16 @@ def recover_room_ids(spark: SparkSession, base_dir: str, start=RECOVER_START, en
 
 def write_recovered_room_ids(spark: SparkSession, base_dir: str, start=RECOVER_START,
                              end=RECOVER_END, only_nulls: bool = False) -> str:
-    """Write the history with its missing room ids filled as the next version."""
-    repaired = H.recover_room_ids(read_history(spark, base_dir, "availability"),
-                                  _catalog(spark, base_dir), start, end, only_nulls)
-    return sinks.write_history(repaired, base_dir, "availability")
+    """Store the missing room ids, rewriting only partitions with a row that changes."""
+    sinks.shared_table(spark, base_dir, "availability")
+    checkpoint_dir(spark)
+    ids = H.missing_room_ids(_avail(spark, base_dir), _catalog(spark, base_dir), start, end)
+    ids = ids.checkpoint(eager=True)
+    before = read_partitions(spark, base_dir, "availability").withColumn("old_id", F.col("room_id"))
+    touched = (H.with_room_ids(before, ids, only_nulls)
+               .where(~F.col("room_id").eqNullSafe(F.col("old_id"))))
+    return sinks.rewrite_partitions(spark, base_dir, "availability", touched,
+                                    lambda rows: H.with_room_ids(rows, ids, only_nulls))
 
 
 CASCADE_DELETE_SQL = """SELECT 'availability' AS child, booking_id, count(*) AS n_rows
@@ -422,10 +433,13 @@ def cascade_delete(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_cascade_delete(spark: SparkSession, base_dir: str) -> None:
-    """Write each child table without its orphan rows, as a new version."""
+    """Remove the orphan rows of each child table from the partitions that hold some."""
     hotels = table(spark, base_dir, "hotels", ["id"])
     for name in ("availability", "forward_availability"):
-        sinks.write_snapshot(H.without_orphans(hotels, table(spark, base_dir, name)), base_dir, name)
+        sinks.shared_table(spark, base_dir, name)
+        orphans = H.orphans(hotels, read_partitions(spark, base_dir, name))
+        sinks.rewrite_partitions(spark, base_dir, name, orphans,
+                                 lambda rows: H.without_orphans(hotels, rows))
 
 
 FORWARD_FINAL_TOTALS_SQL = """SELECT booking_id, room_type, checkin, checkout,
@@ -458,3 +472,41 @@ def date_range(spark: SparkSession, base_dir: str, start=None, end=None) -> Data
 def room_price_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly price range, typical price and sold-out share per room."""
     return H.room_price_trend(_avail(spark, base_dir))
+
+
+# -- the whole history in one job ------------------------------------------------
+
+def refresh_history(spark: SparkSession, base_dir: str, start=IMPUTE_START, end=IMPUTE_END,
+                    as_of=STATS_AS_OF, seed: int = 42) -> DataFrame:
+    """The history with all captured daily runs, room ids filled and days estimated.
+
+    Each step works on the whole result of the one before: rows of daily pages that
+    were not added yet, stamped with the time of their fetch; missing room ids from the
+    catalog; estimates from ``start`` to ``end``, merged on room and stay.
+    """
+    from innsight.plans.snapshot_jobs import new_page_rows
+
+    checkpoint_dir(spark)
+    catalog = _catalog(spark, base_dir)
+    added = new_page_rows(spark, base_dir, DAILY).checkpoint(eager=True)
+    history = read_history(spark, base_dir, "availability")
+    grown = history.unionByName(added.withColumn("is_imputed", F.lit(False)))
+    repaired = H.recover_room_ids(grown, catalog, RECOVER_START, RECOVER_END)
+    new = H.impute_availability(repaired, catalog, start, end, as_of, seed)
+    return H.upsert_availability(repaired, new, as_of, start, end).select(*H.UPSERT_COLUMNS)
+
+
+def write_refreshed_history(spark: SparkSession, base_dir: str, start=IMPUTE_START,
+                            end=IMPUTE_END, as_of=STATS_AS_OF, seed: int = 42) -> str:
+    """``refresh_history`` on the stored table, which all history jobs read.
+
+    Pages are added once, whether this job, the daily snapshot or its stream brings
+    them; a second run on the same captures adds nothing. A run over other dates
+    keeps the marks of earlier estimates. Each step rewrites only the partitions it
+    changes and can be repeated after a failure.
+    """
+    from innsight.plans.snapshot_jobs import add_new_pages
+
+    add_new_pages(spark, base_dir, DAILY)
+    write_recovered_room_ids(spark, base_dir)
+    return write_imputed_history(spark, base_dir, start, end, as_of, seed)

@@ -13,7 +13,9 @@ from innsight.functions import text as T
 from innsight.operators import catalog as K
 from innsight.operators import extract, sweeps
 from innsight.operators import requests as R
+from innsight.operators.hotels import apply_images
 from innsight.plans.common import DAILY, FORWARD, latest_parsed, stay_status, table
+from innsight.session import checkpoint_dir
 from innsight.sources import sinks
 from innsight.sources.tables import read_captures
 
@@ -83,39 +85,80 @@ def write_daily_snapshot(spark: SparkSession, base_dir: str, out_dir: str, creat
     """Run the daily snapshot and write every result it produces.
 
     Adds the rows, stamped with ``created_at``, to the table ``availability``
-    that the history jobs read. A rerun of the same runs replaces exactly its
-    own partitions, so a retried job neither loses nor doubles rows. Also
-    writes the minimum-stay follow-up requests and the hotel image updates
-    under ``out_dir``. The parsed pages are checkpointed once so that the three
+    that the history jobs read. A rerun of the same runs replaces their rows on
+    whatever day it is stamped, so a retried job neither loses nor doubles rows.
+    Hotels get the images that their pages show, and the minimum-stay follow-up
+    requests go to ``out_dir``. The parsed pages are checkpointed once so that the
     outputs share one parse.
     """
-    from innsight.session import checkpoint_dir
-
     checkpoint_dir(spark)
     status = stay_status(spark, base_dir, None if run_id else job, run_id).checkpoint(eager=True)
     rows = snapshot_rows(status, table(spark, base_dir, "room_catalog"), keep_run=True)
-    sinks.add_run_rows(rows.drop("capture_id"), base_dir, "availability", created_at)
+    sinks.add_run_rows(rows, base_dir, "availability", created_at)
+    _note_added(status, base_dir)
     captured = read_captures(spark, base_dir, kinds=("stay",), with_body=False)
     follow = R.min_stay_requests(status, captured, "header")
     follow.write.mode("overwrite").parquet(f"{out_dir}/follow_up_requests")
     images = image_updates(status)
-    images.write.mode("overwrite").parquet(f"{out_dir}/image_updates")
+    _store_images(images, base_dir)
     return {"rows": rows, "follow_up": follow, "images": images}
 
 
+# Pages whose rows are in the history, or that had none to add.
+ADDED_PAGES = "added_pages"
+
+
+def _note_added(status: DataFrame, base_dir: str) -> None:
+    sinks.append_rows(status.select("capture_id", "run_id"), base_dir, ADDED_PAGES)
+
+
+def page_rows(status: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Snapshot rows of classified pages, stamped with the time of the page's fetch."""
+    stamps = status.select("capture_id", F.col("fetched_at").alias("created_at"))
+    return snapshot_rows(status, catalog, keep_run=True).join(stamps, "capture_id")
+
+
+def _new_pages(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
+    status = stay_status(spark, base_dir, job)
+    if sinks.current_version(base_dir, ADDED_PAGES) is None:
+        return status
+    added = table(spark, base_dir, ADDED_PAGES).select("capture_id").distinct()
+    return status.join(added, "capture_id", "left_anti")
+
+
+def new_page_rows(spark: SparkSession, base_dir: str, job: str = DAILY) -> DataFrame:
+    """Rows of all pages of a job that the history doesn't hold yet."""
+    return page_rows(_new_pages(spark, base_dir, job), table(spark, base_dir, "room_catalog"))
+
+
+def add_pages(status: DataFrame, catalog: DataFrame, base_dir: str) -> None:
+    """Add the rows of classified pages to ``availability`` and note the pages.
+
+    Repeating it with the same pages, or with some of them again, adds nothing.
+    """
+    sinks.add_page_rows(page_rows(status, catalog), base_dir, "availability")
+    _note_added(status, base_dir)
+
+
+def add_new_pages(spark: SparkSession, base_dir: str, job: str = DAILY) -> None:
+    """Add every page of a job that the history doesn't hold yet."""
+    checkpoint_dir(spark)
+    status = _new_pages(spark, base_dir, job).checkpoint(eager=True)
+    add_pages(status, table(spark, base_dir, "room_catalog"), base_dir)
+
+
 def image_updates(status: DataFrame) -> DataFrame:
-    """Thumbnails and grid images of each hotel's latest page, empty lists skipped."""
-    imgs = extract.extract_images(status, "thumbs_grid")
-    latest = extract.latest_page(imgs.select("booking_id", "capture_id", "fetched_at", "images"))
-    return latest.where(F.size("images") > 0).select("booking_id", "images")
+    """Thumbnails and grid images of each hotel's latest page that shows any."""
+    shown = (extract.extract_images(status, "thumbs_grid")
+             .where((F.size("images") > 0) & F.col("booking_id").isNotNull()))
+    return extract.latest_page(shown).select("booking_id", "images")
 
 
 def snapshot_image_updates(spark: SparkSession, base_dir: str, run_id: str | None = None,
                            job: str = DAILY) -> DataFrame:
     """Image lists the daily snapshot writes to hotels, per hotel."""
-    latest = latest_parsed(spark, base_dir, ("stay",), None if run_id else job, run_id,
-                           with_rows=False)
-    return image_updates(latest)
+    return image_updates(stay_status(spark, base_dir, None if run_id else job, run_id,
+                                     with_rows=False))
 
 
 def min_stay_requests(spark: SparkSession, base_dir: str, run_id: str | None = None,
@@ -195,14 +238,16 @@ def write_remaining_rooms(spark: SparkSession, base_dir: str, created_at,
     return sinks.write_snapshot(nxt, base_dir, "remaining_rooms")
 
 
+def _store_images(updates: DataFrame, base_dir: str) -> str:
+    hotels = table(updates.sparkSession, base_dir, "hotels")
+    nxt = apply_images(hotels, updates.withColumnRenamed("booking_id", "id"), skip_empty=True)
+    return sinks.write_snapshot(nxt, base_dir, "hotels")
+
+
 def write_image_updates(spark: SparkSession, base_dir: str, run_id: str | None = None,
                         job: str = DAILY) -> str:
-    """Replace images of hotels whose latest stay page lists some, as a new hotels version."""
-    from innsight.operators.hotels import apply_images
-
-    updates = snapshot_image_updates(spark, base_dir, run_id, job).withColumnRenamed("booking_id", "id")
-    nxt = apply_images(table(spark, base_dir, "hotels"), updates, skip_empty=True)
-    return sinks.write_snapshot(nxt, base_dir, "hotels")
+    """Replace images of hotels with a stay page that lists some, as a new hotels version."""
+    return _store_images(snapshot_image_updates(spark, base_dir, run_id, job), base_dir)
 
 
 def write_rate_plans(spark: SparkSession, base_dir: str, run_id: str | None = None) -> str:

@@ -58,3 +58,11 @@ AVAILABILITY_COLUMNS = [
 def schema(name: str) -> StructType:
     """The declared ``StructType`` of a stored table."""
     return StructType.fromDDL(TABLE_DDL[name])
+
+
+def history_schema(name: str) -> StructType:
+    """An observation table with its bookkeeping columns: ``is_imputed`` (the count is
+    an estimate), ``capture_id`` (the page it was read from, where rows were added page
+    by page) and ``run_id`` (the run that wrote it)."""
+    return (schema(name).add("is_imputed", "boolean").add("capture_id", "long")
+            .add("run_id", "string"))

@@ -12,10 +12,14 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innsight.schemas import history_schema
+from innsight.session import checkpoint_dir
+
 
 def _file_system(path: str):
     """Hadoop's file system for a path, and the path as it takes it."""
@@ -66,48 +70,120 @@ def write_snapshot(df: DataFrame, base_dir: str, name: str,
 RUN_PARTITIONS = ["obs_date", "run_id"]
 
 
-def write_history(df: DataFrame, base_dir: str, name: str) -> str:
-    """Write the next version of an observation table, partitioned by day and run.
+def append_rows(df: DataFrame, base_dir: str, name: str) -> str:
+    """Add rows to the current version of a table that a job keeps, or start the table."""
+    path = current_version(base_dir, name)
+    if path is None:
+        return write_snapshot(df, base_dir, name)
+    df.write.mode("append").parquet(path)
+    return path
 
-    ``df`` comes from ``tables.read_history``, changed or not; rows of no known
-    run share one partition for each day.
-    """
-    rows = (df.withColumn("obs_date", F.to_date("created_at"))
-            .withColumn("run_id", F.coalesce("run_id", F.lit("earlier"))))
-    return write_snapshot(rows, base_dir, name, RUN_PARTITIONS)
 
+# -- observation tables ----------------------------------------------------------
+#
+# Rows of an observation table lie in one partition for each day they were stored
+# and each run that stored them. Jobs that change rows rewrite only partitions
+# that hold such rows; the files of all others stay as they are.
 
-def add_run_rows(df: DataFrame, base_dir: str, name: str, created_at) -> str:
-    """Add a job's rows to an observation table that other jobs read too.
+def shared_table(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Path of an observation table, laid out by day and run.
 
-    The first time, the table is rewritten by day and run; from then on only the
-    partitions of the runs in ``df`` are written, and a rerun replaces its own.
+    The first job to write turns the stored table into that layout; where none is
+    stored yet, the table starts empty. Rows of no known run share one partition
+    for each day.
     """
-    from innsight.sources.tables import read_history
+    from innsight.sources.tables import read_history, table_path
 
     path = current_version(base_dir, name)
-    if path is None or not _partitioned(path):
-        path = write_history(read_history(df.sparkSession, base_dir, name), base_dir, name)
-    write_run_rows(df.withColumn("is_imputed", F.lit(False)), path, created_at)
+    if path is None or _has_loose_files(path):
+        rows = (read_history(spark, base_dir, name) if exists(table_path(base_dir, name))
+                else spark.createDataFrame([], history_schema(name)))
+        rows = (rows.withColumn("obs_date", F.to_date("created_at"))
+                .withColumn("run_id", F.coalesce("run_id", F.lit("earlier"))))
+        path = write_snapshot(rows.hint("rebalance", *RUN_PARTITIONS), base_dir, name, RUN_PARTITIONS)
     return path
 
 
-def _partitioned(path: str) -> bool:
+def _has_loose_files(path: str) -> bool:
     system, hadoop_path = _file_system(path)
-    return any(f.getPath().getName().startswith(f"{RUN_PARTITIONS[0]}=")
+    return any(f.isFile() and f.getPath().getName().startswith("part-")
                for f in system.listStatus(hadoop_path))
 
 
-def write_run_rows(df: DataFrame, path: str, created_at) -> None:
-    """Write a job's rows stamped with ``created_at``, one partition per day and run.
+def _partitions(rows: DataFrame) -> list[tuple]:
+    """The partitions that rows lie in; a table has one for each day and run."""
+    return [tuple(r) for r in rows.select(*RUN_PARTITIONS).distinct().collect()]
+
 
-    ``df`` carries ``run_id``. Dynamic partition overwrite replaces exactly
-    the (obs_date, run_id) partitions present, so rerunning the same runs
-    replaces their rows instead of adding them again.
+def _replace_partitions(rows: DataFrame, path: str, partitions: list[tuple]) -> None:
+    """Make ``rows`` the whole content of the named partitions.
+
+    A partition that is left without rows becomes an empty file. ``rows`` must not be
+    read from the files that are replaced.
+    """
+    overwrite_partition(rows.hint("rebalance", *RUN_PARTITIONS), path, RUN_PARTITIONS)
+    for partition in set(partitions) - set(_partitions(rows)):
+        empty_partition(rows.sparkSession, rows.drop(*RUN_PARTITIONS).schema, path,
+                        dict(zip(RUN_PARTITIONS, partition)))
+
+
+def rewrite_partitions(spark: SparkSession, base_dir: str, name: str, touched: DataFrame,
+                       change: Callable[[DataFrame], DataFrame]) -> str:
+    """Change rows of an observation table in the partitions that ``touched`` names.
+
+    ``touched`` has the columns of ``RUN_PARTITIONS``; ``change`` gets all rows of those
+    partitions and returns their next state, which may hold new rows for them.
     """
-    stamped = (df.withColumn("created_at", F.lit(created_at).cast("timestamp"))
-               .withColumn("obs_date", F.to_date("created_at")))
-    overwrite_partition(stamped, path, RUN_PARTITIONS)
+    from innsight.sources.tables import read_partitions
+
+    path = shared_table(spark, base_dir, name)
+    partitions = _partitions(touched)
+    if partitions:
+        checkpoint_dir(spark)
+        rows = change(read_partitions(spark, base_dir, name, partitions).drop("obs_date"))
+        rows = rows.withColumn("obs_date", F.to_date("created_at")).checkpoint(eager=True)
+        _replace_partitions(rows, path, partitions)
+    return path
+
+
+def add_run_rows(df: DataFrame, base_dir: str, name: str, created_at) -> str:
+    """Add the rows of whole runs to an observation table, stamped with ``created_at``.
+
+    They replace all that was stored for the same runs, on whatever day, so that a
+    job can be repeated.
+    """
+    from innsight.sources.tables import read_partitions
+
+    spark = df.sparkSession
+    path = shared_table(spark, base_dir, name)
+    checkpoint_dir(spark)
+    stamped = (df.withColumn("is_imputed", F.lit(False))
+               .withColumn("created_at", F.lit(created_at).cast("timestamp"))
+               .withColumn("obs_date", F.to_date("created_at")).checkpoint(eager=True))
+    runs = [r[0] for r in stamped.select("run_id").distinct().collect()]
+    earlier = _partitions(read_partitions(spark, base_dir, name).where(F.col("run_id").isin(runs)))
+    _replace_partitions(stamped, path, earlier)
+    return path
+
+
+def add_page_rows(df: DataFrame, base_dir: str, name: str) -> str:
+    """Add the rows of single pages to an observation table, each page once.
+
+    ``df`` carries ``capture_id``, ``run_id`` and ``created_at``. A page whose rows are
+    stored already is left out, so that a batch can be repeated after a failure and
+    pages can arrive again later: only ids stored for the same runs are looked up.
+    """
+    from innsight.sources.tables import read_partitions
+
+    spark = df.sparkSession
+    path = shared_table(spark, base_dir, name)
+    runs = [r[0] for r in df.select("run_id").distinct().collect()]
+    stored = (read_partitions(spark, base_dir, name).where(F.col("run_id").isin(runs))
+              .select("capture_id").where("capture_id is not null").distinct())
+    new = (df.join(stored, "capture_id", "left_anti").withColumn("is_imputed", F.lit(False))
+           .withColumn("obs_date", F.to_date("created_at")))
+    new.write.mode("append").partitionBy(*RUN_PARTITIONS).parquet(path)
+    return path
 
 
 def overwrite_partition(df: DataFrame, path: str, partition_cols) -> None:

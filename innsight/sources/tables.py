@@ -8,6 +8,7 @@ pointer names (see ``sources.sinks``). Reads always use the declared schema.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,12 +47,32 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
 
 
 def read_history(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """An observation table with its bookkeeping columns, NULL where never stored:
-    ``is_imputed`` (the count is an estimate) and ``run_id`` (the run that wrote it)."""
-    full = schemas.schema(name).add("is_imputed", "boolean").add("run_id", "string")
+    """An observation table with its bookkeeping columns, NULL where never stored."""
+    full = schemas.history_schema(name)
     return spark.read.schema(full).parquet(table_path(base_dir, name)).select(*full.names)
 
 
+def read_partitions(spark: SparkSession, base_dir: str, name: str,
+                    partitions: list[tuple] | None = None) -> DataFrame:
+    """``read_history`` of a table laid out by day and run, with ``obs_date``.
+
+    ``partitions`` names the (obs_date, run_id) pairs to read; files of others are
+    not opened.
+    """
+    full = schemas.history_schema(name).add("obs_date", "date")
+    rows = spark.read.schema(full).parquet(table_path(base_dir, name)).select(*full.names)
+    if partitions is None:
+        return rows
+    runs: dict = {}
+    for day, run in partitions:
+        runs.setdefault(run, []).append(day)
+    days: dict = {}  # runs that share their days need one condition
+    for run, on in runs.items():
+        days.setdefault(tuple(sorted(on)), []).append(run)
+    named = [F.col("obs_date").isin(*on) & F.col("run_id").isin(*some) for on, some in days.items()]
+    return rows.where(reduce(lambda a, b: a | b, named))
+
+
 def read_captures(spark: SparkSession, base_dir: str,
                   kinds: tuple[str, ...] | None = None,
                   run_prefix: str | None = None,

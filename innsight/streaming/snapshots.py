@@ -1,11 +1,11 @@
 """The daily snapshot as a restartable Structured Streaming job.
 
-Captures are read as a file stream with the declared schema. Redelivered
-captures are dropped by a streaming de-duplication on capture_id, whose
-state lives in the query checkpoint. Each micro-batch is parsed and turned
-into snapshot rows with the batch API and written to its own folder
-``batch=<id>`` in overwrite mode: a batch replayed after a failure rewrites
-exactly its own output, so a stop and restart neither loses nor doubles rows.
+Captures are read as a file stream with the declared schema. Each micro-batch is
+parsed and its rows are added to the table ``availability``, which the batch jobs
+read and write too. That table is all the memory the stream needs: a page whose
+rows it holds is not added again, whether a batch is replayed after a failure, a
+capture is delivered twice, or a batch job was first. So no state grows with the
+number of captures.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from innsight import schemas
 from innsight.operators import extract, pages
 from innsight.plans.common import DAILY, table
-from innsight.plans.snapshot_jobs import SNAPSHOT_COLUMNS, snapshot_rows
+from innsight.plans.snapshot_jobs import SNAPSHOT_COLUMNS, add_pages
 from innsight.session import checkpoint_dir
 from innsight.sources import sinks
-from innsight.sources.tables import table_path
+from innsight.sources.tables import read_history, table_path
 
 
 def capture_stream(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
@@ -37,49 +37,39 @@ def capture_stream(spark: SparkSession, base_dir: str, max_files: int | None = N
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def start_snapshot_stream(spark: SparkSession, base_dir: str, out_dir: str, checkpoint: str,
+def start_snapshot_stream(spark: SparkSession, base_dir: str, checkpoint: str,
                           run_id: str | None = None, job: str = DAILY,
-                          max_files: int | None = None):
-    """Start the stream (trigger availableNow) and return the running query."""
+                          max_files: int | None = None, target_dir: str | None = None):
+    """Start the stream (trigger availableNow) and return the running query.
+
+    Rows go to ``availability`` in ``target_dir``, by default beside the captures.
+    """
     catalog = table(spark, base_dir, "room_catalog")
     stream = capture_stream(spark, base_dir, max_files).where(F.col("kind") == "stay")
     stream = (stream.where(F.col("run_id") == run_id) if run_id
               else stream.where(F.col("run_id").startswith(job)))
-    # Parsed before copies are dropped, so that page bodies are never shuffled.
-    unique = pages.parse_captures(stream).dropDuplicates(["capture_id"])
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        status = extract.classify(batch)
-        rows = snapshot_rows(status, catalog).select(*SNAPSHOT_COLUMNS)
-        rows.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        status = extract.classify(batch.dropDuplicates(["capture_id"])).checkpoint(eager=True)
+        add_pages(status, catalog, target_dir or base_dir)
 
-    return (unique.writeStream.foreachBatch(write_batch)
+    checkpoint_dir(spark)
+    return (pages.parse_captures(stream).writeStream.foreachBatch(add_batch)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start())
 
 
-def read_snapshot_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All rows the stream has written, across batches."""
-    return spark.read.schema(", ".join([
-        "capture_id BIGINT", "booking_id BIGINT", "room_id BIGINT", "room_type STRING",
-        "available_rooms INT", "price INT", "checkin DATE", "checkout DATE", "batch BIGINT"]))\
-        .parquet(out_dir).select(*SNAPSHOT_COLUMNS)
-
-
 def stream_snapshots(spark: SparkSession, base_dir: str, run_id: str | None = None,
                      job: str = DAILY, work_dir: str | None = None) -> DataFrame:
     """Run the snapshot stream over all captures and return its rows.
 
-    ``work_dir`` (default: a fresh folder under the session's checkpoint
-    folder) holds the query checkpoint and the output.
+    The stored tables stay as they are: the stream fills a history of its own in
+    ``work_dir`` (default: a fresh folder under the session's checkpoint folder).
     """
     work = work_dir or os.path.join(checkpoint_dir(spark), f"stream-{uuid.uuid4().hex}")
-    out_dir, ckpt = os.path.join(work, "rows"), os.path.join(work, "checkpoint")
-    query = start_snapshot_stream(spark, base_dir, out_dir, ckpt, run_id, job)
+    sinks.shared_table(spark, work, "availability")
+    query = start_snapshot_stream(spark, base_dir, os.path.join(work, "checkpoint"), run_id, job,
+                                  target_dir=work)
     query.awaitTermination()
-    if not sinks.exists(out_dir):
-        return spark.createDataFrame([], ", ".join([
-            "capture_id BIGINT", "booking_id BIGINT", "room_id BIGINT", "room_type STRING",
-            "available_rooms INT", "price INT", "checkin DATE", "checkout DATE"]))
-    return read_snapshot_output(spark, out_dir)
+    return read_history(spark, work, "availability").select(*SNAPSHOT_COLUMNS)

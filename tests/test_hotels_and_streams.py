@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from innsight.operators import hotels as HT
 from innsight.plans import hotel_jobs, snapshot_jobs
+from innsight.sources.tables import read_history, read_table
 from innsight.streaming import snapshots as S
 
 
@@ -56,18 +57,26 @@ def test_stream_survives_a_restart(spark, sf001):
 
         land(0)
         land(1)
-        shutil.copy(f"{sf001}/room_catalog.parquet", os.path.join(src, "room_catalog.parquet"))
-        out, ckpt = os.path.join(work, "rows"), os.path.join(work, "ckpt")
-        first = S.start_snapshot_stream(spark, src, out, ckpt, max_files=1)
-        first.awaitTermination()
-        assert S.read_snapshot_output(spark, out).count() > 0
+        for name in ("room_catalog", "availability"):
+            shutil.copy(f"{sf001}/{name}.parquet", os.path.join(src, f"{name}.parquet"))
+        ckpt = os.path.join(work, "ckpt")
+        stored = read_table(spark, src, "availability").count()
+        S.start_snapshot_stream(spark, src, ckpt, max_files=1).awaitTermination()
+        assert read_table(spark, src, "availability").count() > stored
         # the query stopped; more captures land, and it is started again
         land(2)
         land(3)
-        second = S.start_snapshot_stream(spark, src, out, ckpt, max_files=2)
-        second.awaitTermination()
-        got = S.read_snapshot_output(spark, out)
+        S.start_snapshot_stream(spark, src, ckpt, max_files=2).awaitTermination()
         want = snapshot_jobs.daily_snapshot(spark, sf001)
-        assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+        def added():
+            rows = read_history(spark, src, "availability").where("capture_id is not null")
+            return sorted(rows.select(*want.columns).collect(), key=repr)
+        assert added() == sorted(want.collect(), key=repr)
+        # a lost checkpoint replays everything, and the batch job finds nothing new
+        S.start_snapshot_stream(spark, src, os.path.join(work, "other")).awaitTermination()
+        snapshot_jobs.add_new_pages(spark, src)
+        assert len(added()) == want.count()
+        assert read_table(spark, src, "availability").count() == stored + want.count()
     finally:
         shutil.rmtree(work, ignore_errors=True)

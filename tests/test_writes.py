@@ -44,8 +44,10 @@ def test_remaining_rooms_insert_only_new_keys(spark, scratch):
 
 def test_history_versions_never_overwrite_the_read(spark, scratch):
     old = read_table(spark, scratch, "availability").count()
+    want = history_jobs.upsert_availability(spark, scratch).count()
     path = history_jobs.write_imputed_history(spark, scratch, as_of="2024-10-26 12:00:00")
     assert os.path.exists(os.path.join(scratch, "availability.parquet"))
+    assert read_table(spark, scratch, "availability").count() == want
     merged = spark.read.parquet(path)
     assert merged.count() >= old
     assert read_table(spark, scratch, "availability").count() == merged.count()
@@ -185,3 +187,90 @@ def test_catalog_refresh_twice_is_stable(spark, scratch):
     sweep_jobs.write_refreshed_catalog(spark, scratch)
     twice = sorted(read_table(spark, scratch, "room_catalog").collect(), key=repr)
     assert once == twice
+
+
+def test_no_job_loses_flags_or_doubles_rows(spark, scratch):
+    """Daily run, estimates, orphans removed, then the same run again after midnight."""
+    out = os.path.join(scratch, "out")
+    hotels = read_table(spark, scratch, "hotels")
+    gone = hotels.agg(F.min("id")).first()[0]
+    state = lambda: read_history(spark, scratch, "availability")
+    kept = lambda: state().where(F.col("booking_id") != gone)
+    snapshot_jobs.write_daily_snapshot(spark, scratch, out, "2024-10-05 23:00:00")
+    history_jobs.write_imputed_history(spark, scratch)
+    total, flagged = kept().count(), kept().where("is_imputed").count()
+    sinks.write_snapshot(hotels.where(F.col("id") != gone), scratch, "hotels")
+    orphans = history_jobs.cascade_delete(spark, scratch).where("child = 'availability'")
+    removed, before = orphans.agg(F.sum("n_rows")).first()[0], state().count()
+    history_jobs.write_cascade_delete(spark, scratch)
+    assert state().count() == before - removed and removed > 0 < flagged
+    assert history_jobs.cascade_delete(spark, scratch).count() == 0
+    after = state().count(), state().where("is_imputed").count()
+    by_run = lambda: {r.run_id: r["count"] for r in state().where("run_id like 'daily-%'")
+                      .groupBy("run_id").count().collect()}
+    runs = by_run()
+    snapshot_jobs.write_daily_snapshot(spark, scratch, out, "2024-10-06 01:00:00")
+    again = by_run()
+    assert set(again) >= set(runs) and all(again[k] >= n for k, n in runs.items())
+    fresh = snapshot_jobs.daily_snapshot(spark, scratch).count()
+    assert sum(again.values()) == fresh
+    assert state().count() == after[0] - sum(runs.values()) + fresh
+
+
+def test_merges_leave_other_partitions_alone(spark, scratch):
+    path = sinks.shared_table(spark, scratch, "availability")
+
+    def files():
+        found = {}
+        for folder, _, names in os.walk(path):
+            for name in names:
+                if name.startswith("part-"):
+                    found[os.path.join(folder, name)] = os.stat(os.path.join(folder, name)).st_mtime_ns
+        return found
+    before = files()
+    nights = F.col("checkin").between("2024-10-27", "2024-11-07")
+    days = read_table(spark, scratch, "availability").withColumn("day", F.to_date("created_at"))
+    may_change = {str(r.day) for r in days.where(nights).select("day").distinct().collect()}
+    history_jobs.write_imputed_history(spark, scratch)
+    after = files()
+    for name, stamp in before.items():
+        day = name.split("obs_date=")[1][:10]
+        assert after.get(name) == stamp or day in may_change
+    assert any(after.get(name) == stamp for name, stamp in before.items())
+
+
+def test_refreshed_history_is_stored_once(spark, scratch):
+    stored = read_table(spark, scratch, "availability").count()
+    pages = snapshot_jobs.daily_snapshot(spark, scratch).count()
+    want = history_jobs.refresh_history(spark, scratch)
+    rows = sorted(map(tuple, want.collect()), key=repr)
+    new = sum(r[-1] and str(r[7]) == "2024-10-26 12:00:00" for r in rows)
+    assert len(rows) == stored + pages + new
+    history_jobs.write_refreshed_history(spark, scratch)
+    state = lambda: read_history(spark, scratch, "availability").select(*want.columns)
+    flags = lambda r: (*r[:-1], bool(r[-1]))
+    assert sorted((flags(r) for r in state().collect()), key=repr) == rows
+    history_jobs.write_refreshed_history(spark, scratch)
+    assert state().count() == len(rows)
+    marked = state().where("is_imputed").count()
+    history_jobs.write_refreshed_history(spark, scratch, "2024-11-10", "2024-11-11")
+    assert state().where("is_imputed").count() > marked
+
+
+def test_pages_without_images_hide_no_earlier_ones(spark, scratch):
+    """Two invented pages of one hotel: the later one shows no image."""
+    hotel = read_table(spark, scratch, "hotels").agg(F.min("id")).first()[0]
+    caps = spark.read.parquet(os.path.join(scratch, "captures.parquet"))
+    shown = "<a data-thumb-url='https://img.test/max300/1.jpg'></a>"
+    page = caps.where("kind = 'stay' and run_id like 'daily-%' and body is not null").limit(1)
+    two = page.withColumn("booking_id", F.lit(hotel)).select(*caps.columns).crossJoin(
+        spark.createDataFrame([(1, shown), (2, "<p>none</p>")], "n int, b string"))
+    two = (two.withColumn("capture_id", F.lit(-10) + F.col("n")).withColumn("body", F.col("b"))
+           .withColumn("fetched_at", F.expr("timestamp'2030-01-01 00:00:00' + make_interval(0,0,0,n)"))
+           .select(*caps.columns))
+    sinks.write_snapshot(caps.union(two), scratch, "captures")
+    images = lambda df, key: df.where(F.col(key) == hotel).first().images
+    want = ["https://img.test/max500/1.jpg"]
+    assert images(snapshot_jobs.snapshot_image_updates(spark, scratch), "booking_id") == want
+    snapshot_jobs.write_daily_snapshot(spark, scratch, os.path.join(scratch, "out"), "2024-10-05")
+    assert images(read_table(spark, scratch, "hotels"), "id") == want
