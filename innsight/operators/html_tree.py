@@ -12,6 +12,7 @@ end tag is ignored. Whatever is open at the end of the text ends there.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from html import unescape
 
 VOID = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
@@ -115,16 +116,16 @@ class Node:
 
 # One pass over the markup: comments, declarations, end tags, start tags and
 # text. Every token takes the text it has looked at, whole or cut off, so that
-# no part of a damaged page is read again; a quote without a partner is an
-# ordinary character. A start tag cut off by the end of the page is dropped.
+# no part of a damaged page is read again. A quote opens a value only right after
+# an equals sign and with a partner, and is an ordinary character elsewhere. A start tag cut off by the end of the page is dropped.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<[!?][^>]*+(?:>|\Z)"
     r"|</\s*+([a-zA-Z][^\s/>]*+)[^>]*+(?:>|\Z)"
-    r"|<([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(>|\Z)"
+    r"|<([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(>|\Z)"
     r"|[^<]++|<",
     re.S)
-_ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_ATTR = re.compile(r"""([^\s=/>"'][^\s=/>]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _RAW_END = {tag: re.compile(rf"</\s*+{tag}\s*+>", re.I) for tag in ("script", "style")}
 
 
@@ -160,7 +161,7 @@ class _Builder:
     def __init__(self):
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
-        self.open: dict[str, int] = {}  # open elements by tag
+        self.open: dict[str, list[int]] = {}  # places in the stack by tag
         self.text: list[str] = []  # text since the last tag
 
     def feed(self, text: str) -> None:
@@ -190,35 +191,30 @@ class _Builder:
 
     def start(self, tag: str, attr_map: dict[str, str]) -> None:
         self.flush()
-        closes, stops = _IMPLIED_CLOSE.get(tag, ((), ()))
-        if any(self.open.get(name) for name in closes):
-            outermost = None
-            for i in range(len(self.stack) - 1, 0, -1):
-                name = self.stack[i].tag
-                if name in stops:
-                    break
-                if name in closes:
-                    outermost = i
-            if outermost is not None:
-                self.close(outermost)
+        if tag in _IMPLIED_CLOSE:
+            closes, stops = _IMPLIED_CLOSE[tag]
+            stop = max((self.open[name][-1] for name in stops if self.open.get(name)), default=0)
+            inside = [places[bisect(places, stop)] for name in closes
+                      if (places := self.open.get(name)) and places[-1] > stop]
+            if inside:
+                self.close(min(inside))
         parent = self.stack[-1]
         node = Node(tag, attr_map, parent)
         parent.children.append(node)
         parent.kids.append(node)
         if tag not in VOID:
+            self.open.setdefault(tag, []).append(len(self.stack))
             self.stack.append(node)
-            self.open[tag] = self.open.get(tag, 0) + 1
 
     def end(self, tag: str) -> None:
         self.flush()
         if self.open.get(tag):
-            self.close(next(i for i in range(len(self.stack) - 1, 0, -1)
-                            if self.stack[i].tag == tag))
+            self.close(self.open[tag][-1])
 
     def close(self, level: int) -> None:
         """Close every open element from ``level`` of the stack on."""
         for node in self.stack[level:]:
-            self.open[node.tag] -= 1
+            self.open[node.tag].pop()
         del self.stack[level:]
 
     def flush(self) -> None:

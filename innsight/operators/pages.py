@@ -12,9 +12,13 @@ only the small parsed record.
 from __future__ import annotations
 
 import sys
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from innsight.operators.html_tree import Node, parse_html
@@ -184,22 +188,13 @@ def _safe_parse(kind, body, with_rows: bool = True) -> dict:
         return {"has_body": body is not None, "read_error": f"{type(exc).__name__}: {exc}"}
 
 
-def _parse_batches(batches, out_schema: pa.Schema, skip_seen: bool = False,
-                   with_rows: bool = True):
-    """Parse every page of the batches; with ``skip_seen`` a capture_id met
-    earlier in the same task is dropped (its copies are identical)."""
+def _parse_batches(batches, out_schema: pa.Schema, marks=None, with_rows: bool = True):
+    """Parse the pages of the batches, with ``marks`` only those that it marks."""
     names = [f.name for f in out_schema]
-    seen: set = set()
     for batch in batches:
-        if skip_seen:
-            ids = batch.column("capture_id").to_pylist()
-            keep = []
-            for i, cid in enumerate(ids):
-                if cid not in seen:
-                    seen.add(cid)
-                    keep.append(i)
-            if len(keep) < batch.num_rows:
-                batch = batch.take(pa.array(keep, type=pa.int64()))
+        if marks is not None:
+            places = batch.column("mark").to_numpy()
+            batch = batch.filter(pa.array((marks.value[places >> 5] >> (places & 31) & 1) == 1))
         kinds = batch.column("kind").to_pylist()
         bodies = batch.column("body").to_pylist()
         parsed = [_safe_parse(k, b, with_rows) for k, b in zip(kinds, bodies)]
@@ -219,66 +214,78 @@ def _ship_package() -> None:
     cloudpickle.register_pickle_by_value(sys.modules["innsight"])
 
 
-def spread(df: DataFrame, scan: DataFrame | None = None,
-           small_logs: bool = True) -> tuple[DataFrame, bool]:
-    """Give the parse at least two tasks per core.
+# Places for the marks of wanted pages: 8 MB, whatever the number of pages.
+MARKS = 1 << 26
 
-    A large capture log is read as many file splits and is used as it is.
-    A log held in a few large row groups would leave most cores idle during
-    the CPU-bound parse, so it is hash-partitioned on capture_id first; only
-    then is the body shuffled, and only for such small logs. The flag says
-    whether copies of a capture now share a task. ``scan`` is the plain
-    capture scan behind ``df`` when ``df`` adds joins; its split count is
-    read from the plan without running anything.
+
+def _mark() -> Column:
+    return F.pmod(F.xxhash64("capture_id"), F.lit(MARKS)).cast("int")
+
+
+def _marks(wanted: DataFrame) -> np.ndarray:
+    """A bit at the place of each wanted capture_id, 32 to a number.
+
+    Other pages may share a place; marks save work but decide nothing.
     """
-    spark = df.sparkSession
-    target = 2 * spark.sparkContext.defaultParallelism
-    if small_logs and (scan if scan is not None else df).rdd.getNumPartitions() < target:
-        return df.repartition(target, "capture_id"), True
-    return df, False
+    bits = (wanted.select(_mark().alias("m"))
+            .groupBy(F.shiftright("m", 5).alias("at"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, m & 31)")).alias("bits")).toArrow())
+    found = np.zeros(MARKS >> 5, np.uint32)
+    found[bits.column("at").to_numpy()] = bits.column("bits").to_numpy().astype(np.uint32)
+    return found
+
+
+def _dealt(captures: DataFrame) -> DataFrame:
+    """The same captures, read by at least two tasks per core.
+
+    A log in few large files would leave most cores idle while pages are parsed.
+    Such files are read by several tasks, each of which takes its share of the rows;
+    no page body travels. A large log has enough files and is read as it is.
+    """
+    splits = captures.rdd.getNumPartitions()
+    readers = -(-2 * captures.sparkSession.sparkContext.defaultParallelism // max(splits, 1))
+    if readers < 2:
+        return captures
+    row = F.col("_metadata.row_index")
+    try:
+        return reduce(DataFrame.union, [captures.where(row % readers == i).select(*captures.columns)
+                                        for i in range(readers)])
+    except AnalysisException:  # not read from files
+        return captures
 
 
-def parse_captures(captures: DataFrame, skip_seen: bool = False,
-                   with_rows: bool = True) -> DataFrame:
+def parse_captures(captures: DataFrame, marks=None, with_rows: bool = True) -> DataFrame:
     """Parsed record per capture row: pass-through columns plus raw fields.
 
     Filter ``captures`` (kind, run) before calling, so that the scan prunes
-    rows and only the needed bodies reach Python. With ``skip_seen`` the
-    input must be partitioned on capture_id; copies are then dropped inside
-    the task.
+    rows and only the needed bodies reach Python.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
     _ship_package()
-    src = captures.select(*PASS_THROUGH, "body")
-    out_struct = StructType(src.drop("body").schema.fields
+    src = captures.select(*PASS_THROUGH, "body", *[_mark().alias("mark")] * (marks is not None))
+    out_struct = StructType(captures.select(*PASS_THROUGH).schema.fields
                             + StructType.fromDDL(PARSED_DDL).fields)
     arrow_schema = to_arrow_schema(out_struct, timestamp_utc=True)
 
     def run(batches):
-        return _parse_batches(batches, arrow_schema, skip_seen, with_rows)
+        return _parse_batches(batches, arrow_schema, marks, with_rows)
 
     return src.mapInArrow(run, out_struct)
 
 
-def parsed_unique(captures: DataFrame, scan: DataFrame | None = None,
-                  small_logs: bool = True, with_rows: bool = True) -> DataFrame:
-    """Parsed pages with one row per capture_id.
+def parsed_unique(captures: DataFrame, wanted: DataFrame | None = None,
+                  with_rows: bool = True) -> DataFrame:
+    """Parsed pages with one row per capture_id, of all captures or the ``wanted`` ids.
 
-    Redelivered captures are identical rows. When the log is dealt out on
-    capture_id before the parse (small logs), copies share a task and are
-    dropped there. Otherwise, for a plain scan, the repeated ids are found
-    from scan metadata and their extra copies removed before the parse, so
-    neither bodies nor copies travel; for a joined input the copies collapse
-    after the parse, on the small parsed record.
+    Pages are parsed where they are read. What is joined or dropped afterwards are
+    the small parsed records: redelivered captures are identical rows, of which any
+    one stays.
     """
-    from innsight.sources.tables import one_copy_per_capture, repeated_captures
-
-    src = captures.select(*PASS_THROUGH, "body")
-    spread_out, co_located = spread(src, scan, small_logs)
-    if co_located:
-        return parse_captures(spread_out, skip_seen=True, with_rows=with_rows)
-    if scan is None and repeated_captures(captures) is not None:
-        return parse_captures(one_copy_per_capture(captures).select(*PASS_THROUGH, "body"),
-                              with_rows=with_rows)
-    return parse_captures(spread_out, with_rows=with_rows).dropDuplicates(["capture_id"])
+    marks = None
+    if wanted is not None:
+        marks = captures.sparkSession.sparkContext.broadcast(_marks(wanted))
+    records = parse_captures(_dealt(captures), marks, with_rows)
+    if wanted is not None:
+        records = records.join(wanted.select("capture_id").distinct(), "capture_id", "left_semi")
+    return records.dropDuplicates(["capture_id"])

@@ -46,8 +46,9 @@ def sweep_status(spark: SparkSession, base_dir: str, run_id: str | None = None,
         return stay_status(spark, base_dir, run_id=run_id, with_rows=with_rows)
     caps = read_captures(spark, base_dir, kinds=("stay",), run_prefix=job)
     scope = sweeps.latest_run_per_hotel(caps.select("run_id", "booking_id", "fetched_at"))
-    scoped = caps.join(scope, ["run_id", "booking_id"], "left_semi")
-    return extract.classify(pages.parsed_unique(scoped, scan=caps, with_rows=with_rows))
+    chosen = caps.select("capture_id", "run_id", "booking_id").join(
+        scope, ["run_id", "booking_id"], "left_semi")
+    return extract.classify(pages.parsed_unique(caps, chosen, with_rows))
 
 
 def swept_hotels(spark: SparkSession, base_dir: str, run_id: str | None = None,
@@ -70,8 +71,7 @@ def latest_parsed(spark: SparkSession, base_dir: str, kinds: tuple[str, ...],
     meta = (caps.where(F.col("body").isNotNull() & F.col("booking_id").isNotNull())
             .select("booking_id", "capture_id", "fetched_at"))
     latest = extract.latest_page(meta).select("capture_id")
-    return pages.parsed_unique(caps.join(latest, "capture_id", "left_semi"), scan=caps,
-                               with_rows=with_rows)
+    return pages.parsed_unique(caps, latest, with_rows)
 
 
 def table(spark: SparkSession, base_dir: str, name: str, columns=None) -> DataFrame:

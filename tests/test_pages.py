@@ -1,8 +1,14 @@
 """Render pages, parse them with the Spark jobs and compare with the source values."""
 
+import re
+import time
+
+import pytest
 
 from innsight.operators import extract, pages
 from innsight.operators.html_tree import parse_html
+from innsight.plans import hotel_jobs, page_jobs, snapshot_jobs, sweep_jobs
+from innsight.sources.tables import read_captures
 
 from pagekit import (ALERT, EMPTY, MIN_STAY_ALERT, MIN_STAY_HEADER, NOT_BOOKABLE, OFFER_PAGE,
                      PROFILE, SEARCH, TRUNCATED, capture, captures_df, offer_row, offers_page)
@@ -116,14 +122,46 @@ def test_bad_captures_reasons(spark):
                        5: "checkout not after checkin", 6: "no body and no fetch error"}
 
 
-def test_large_log_path_gives_the_same_pages(spark, sf001):
-    from innsight.sources.tables import read_captures
+@pytest.mark.parametrize("job", [
+    page_jobs.extract_offers, page_jobs.property_type, snapshot_jobs.refresh_rate_plans,
+    snapshot_jobs.snapshot_image_updates, sweep_jobs.sweep_progress, sweep_jobs.refresh_catalog,
+    hotel_jobs.refresh_hotels], ids=lambda job: job.__name__)
+def test_page_bodies_never_travel(spark, sf001, job):
+    """Also without broadcasts, no shuffle, sort or join of a job carries page bodies."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = job(spark, sf001)._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moving = [part for part in plan.split("\n\n") if re.match(r"\s*\(\d+\) \w*(Exchange|Join|Sort)", part)]
+    assert len(moving) > 1 and not [part for part in moving if re.search(r"\bbody#", part)]
+
+
+def test_an_apostrophe_in_a_plain_value_hides_nothing(spark):
+    row = offer_row(11, "Suite", 2, "80").replace("<tr", "<tr title=Kid's", 1)
+    body = offers_page([row, offer_row(12, "Villa", 1, "90"), offer_row(13, "Den's", 1, "70")])
+    got = extract.extract_offers(parsed(spark, [capture(1, body)])).orderBy("row_pos").collect()
+    assert [(g.room_id, g.room_type) for g in got] == [(11, "Suite"), (12, "Villa"), (13, "Den's")]
+    tag = parse_html("""<a x=it's y = 'a>b' z="c'd" data-w=1"2 q="open>text</a>""").kids[0]
+    assert tag.attrs == {"x": "it's", "y": "a>b", "z": "c'd", "data-w": '1"2', "q": '"open'}
+
+
+def test_mixed_unclosed_tags_take_linear_time():
+    """A megabyte of invented, never closed markup."""
+    start = time.process_time()
+    for part in ("<div>", "<tr>", "<div><tr>", "<table><div><td>", "<select><option><div>"):
+        parse_html("<div>" * 100_000 + part * (500_000 // len(part)))
+    assert time.process_time() - start < 30
+
 
+def test_wanted_pages_alone_are_parsed(spark, sf001):
     caps = read_captures(spark, sf001, kinds=("stay",))
-    small = extract.classify_pages(pages.parsed_unique(caps)).collect()
-    large = extract.classify_pages(pages.parsed_unique(caps, small_logs=False)).collect()
-    assert sorted(small, key=repr) == sorted(large, key=repr)
-    assert len(large) == len({r.capture_id for r in large})
+    every = extract.classify_pages(pages.parsed_unique(caps))
+    some = extract.classify_pages(pages.parsed_unique(caps, caps.where("capture_id % 7 = 0")))
+    want = every.where("capture_id % 7 = 0").collect()
+    assert sorted(some.collect(), key=repr) == sorted(want, key=repr)
+    assert len(want) == len({r.capture_id for r in want}) > 0
 
 
 def test_a_failing_page_keeps_its_record(monkeypatch):
