@@ -118,6 +118,39 @@ def extract_links(parsed: DataFrame) -> DataFrame:
                     T.strip_query("href").alias("link")))
 
 
+def page_records(parsed: DataFrame, image_prefix: str = T.DEFAULT_IMAGE_PREFIX) -> DataFrame:
+    """One row for each capture with its status and the lists that its kind of page shows.
+
+    A list is NULL on other kinds of page, and empty where a page has no body or shows
+    none. Pages that are no stay pages are "ok" or "failed".
+    """
+    def none(kind: str):
+        return F.array().cast(f"array<{kind}>")
+
+    offer = "struct<row_pos:int,room_id:bigint,room_type:string,available_rooms:int,price:int>"
+    offered = F.transform(
+        F.filter("rows", lambda r: r["rowspan"].isNotNull()),
+        lambda r: F.struct(r["row_pos"].alias("row_pos"),
+                           r["room_id"].try_cast("bigint").alias("room_id"),
+                           T.clean_text(r["room_name"]).alias("room_type"),
+                           T.to_count(r["count"]).alias("available_rooms"),
+                           T.price_digits(r["price_text"]).alias("price")))
+    images = {"hotel": ("gallery", F.coalesce("gallery", none("string"))),
+              "stay": ("thumbs_grid", F.concat(F.coalesce("thumbs", none("string")),
+                                               F.coalesce("grid", none("string"))))}
+    shown = F.coalesce(*[F.when(F.col("kind") == kind, T.normalize_images(raw, variant, image_prefix))
+                         for kind, (variant, raw) in images.items()])
+    other = F.when(F.col("has_body"), F.lit("ok")).otherwise(F.lit("failed"))
+    return classify(parsed).select(
+        "capture_id", "run_id", "kind", "booking_id", "checkin", "checkout", "probe_idx", "fetched_at",
+        F.when(F.col("kind") == "stay", F.col("status")).otherwise(other).alias("status"),
+        F.when(F.col("kind") == "stay", F.coalesce(offered.cast(f"array<{offer}>"), none(offer)))
+        .alias("offers"),
+        shown.alias("images"),
+        F.when(F.col("kind") == "search", F.coalesce(F.transform("hrefs", T.strip_query), none("string")))
+        .alias("links"))
+
+
 def rate_rows(parsed: DataFrame) -> DataFrame:
     """Every rate row covered by a room's rowspan, titled with its room name.
 

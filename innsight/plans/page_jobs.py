@@ -115,3 +115,12 @@ def bad_captures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Captures that cannot be used, one row per capture_id, with the reason (body left out)."""
     _good, bad = split_captures(read_captures(spark, base_dir))
     return bad.drop("body")
+
+
+def page_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each captured page holds: its status, offers, images and links.
+
+    ``write_page_records`` stores these records, with all other fields of a page, for
+    the page jobs; this view of them is the same before and after.
+    """
+    return extract.page_records(parsed(spark, base_dir))

@@ -95,6 +95,11 @@ def read_captures(spark: SparkSession, base_dir: str,
     return df
 
 
+def read_capture_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Captures of some files of the log."""
+    return spark.read.schema(schemas.schema("captures")).parquet(*paths)
+
+
 def capture_problem() -> Column:
     """Why a capture cannot be used, or NULL when it is good."""
     kind = F.col("kind")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from innsight.operators import sweeps
-from innsight.plans import history_jobs, hotel_jobs, page_jobs, snapshot_jobs, sweep_jobs
+from innsight.plans import common, history_jobs, hotel_jobs, page_jobs, snapshot_jobs, sweep_jobs
 from innsight.sources import sinks
 from innsight.sources.tables import read_history, read_table
 
@@ -274,3 +274,38 @@ def test_pages_without_images_hide_no_earlier_ones(spark, scratch):
     assert images(snapshot_jobs.snapshot_image_updates(spark, scratch), "booking_id") == want
     snapshot_jobs.write_daily_snapshot(spark, scratch, os.path.join(scratch, "out"), "2024-10-05")
     assert images(read_table(spark, scratch, "hotels"), "id") == want
+
+
+def test_stored_page_records_change_no_result(spark, scratch):
+    """Records of a part of the log, then more captures, some of them delivered again."""
+    caps = spark.read.parquet(os.path.join(scratch, "captures.parquet"))
+    jobs = [page_jobs.page_records, page_jobs.extract_offers, page_jobs.capture_run_summary,
+            page_jobs.property_type, hotel_jobs.discover_links, snapshot_jobs.daily_snapshot,
+            snapshot_jobs.refresh_rate_plans, sweep_jobs.refresh_catalog]
+    state = lambda: [sorted(map(str, job(spark, scratch).collect())) for job in jobs]
+    want = state()
+    first = caps.where("capture_id % 3 != 0")
+    path = sinks.write_snapshot(first, scratch, "captures")
+    common.write_page_records(spark, scratch)
+    records = lambda: spark.read.parquet(sinks.current_version(scratch, common.RECORDS))
+    assert records().count() == first.select("capture_id").distinct().count()
+    caps.where("capture_id % 3 = 0 or capture_id % 5 = 0").write.mode("append").parquet(path)
+    assert len(common.new_capture_files(spark, scratch)) > 0
+    assert state() == want
+    common.write_page_records(spark, scratch)
+    assert records().count() == caps.select("capture_id").distinct().count()
+    assert common.new_capture_files(spark, scratch) == [] and state() == want
+
+
+def test_page_records_hold_what_other_jobs_extract(spark, sf001):
+    pages = page_jobs.page_records(spark, sf001)
+    offers = pages.select("capture_id", "booking_id", F.explode("offers").alias("o")).select(
+        "capture_id", "o.row_pos", "booking_id", "o.room_id", "o.room_type", "o.available_rooms", "o.price")
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(offers) == rows(page_jobs.extract_offers(spark, sf001))
+    links = pages.select("capture_id", F.posexplode("links").alias("pos", "link"))
+    assert rows(links) == rows(page_jobs.extract_links(spark, sf001))
+    images = pages.where("kind = 'hotel' and status = 'ok'").select("capture_id", "booking_id", "images")
+    assert rows(images) == rows(page_jobs.extract_images(spark, sf001).join(
+        images.select("capture_id"), "capture_id", "left_semi"))
+    assert pages.where("(kind = 'stay') != (offers is not null)").count() == 0
