@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.functions import text as T
@@ -96,6 +96,23 @@ def link_key(c) -> object:
     return F.substring(c, 1, KEY_CHARS)
 
 
+def link_address(link) -> Column:
+    """A hotel link without its fragment and locale marks."""
+    return F.replace(F.substring_index(link, "#", 1), F.lit(".en-gb"), F.lit(""))
+
+
+def unknown_links(links: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Links to hotels that are not stored: ``link_id``, ``link`` (localized) and a fresh ``id``.
+
+    Links that differ only in fragment or locale name one hotel; the smallest id counts.
+    """
+    address = link_address(F.col("link"))
+    found = links.select(F.col("id").alias("link_id"), address.alias("link")).where("link != ''")
+    stored = hotels.select(link_key(address).alias("_key")).where("_key is not null").distinct()
+    new = insert_new(stored, found.withColumn("_key", link_key(F.col("link"))), "_key", ["link_id"])
+    return with_new_ids(new, hotels, ["link_id"]).select("id", "link_id", T.localize_link("link").alias("link"))
+
+
 def apply_profiles(hotels: DataFrame, profile_df: DataFrame) -> DataFrame:
     """Overwrite the profile columns by id, NULLs included, for usable pages."""
     usable = profile_df.where(F.col("parse_error").isNull()).select(

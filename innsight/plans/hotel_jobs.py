@@ -90,6 +90,29 @@ def as_hotel_rows(new: DataFrame, as_of) -> DataFrame:
     return new.select(*cols)
 
 
+PROMOTE_LINKS_SQL = """WITH found AS (
+  SELECT id, replace(split_part(link, '#', 1), '.en-gb', '') AS address FROM links),
+known AS (SELECT DISTINCT left(replace(split_part(link, '#', 1), '.en-gb', ''), 255) AS name
+          FROM hotels WHERE link IS NOT NULL),
+new AS (SELECT min(id) AS link_id, arg_min(address, id) AS address FROM found
+        WHERE address <> '' AND left(address, 255) NOT IN (SELECT name FROM known)
+        GROUP BY left(address, 255))
+SELECT (SELECT COALESCE(max(id), 0) FROM hotels) + row_number() OVER (ORDER BY link_id) AS id, link_id,
+       replace(address, '.html', '.en-gb.html') AS link
+FROM new"""
+
+
+def promote_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New hotel rows for discovered links to hotels that are not stored yet."""
+    return HT.unknown_links(table(spark, base_dir, "links"), _hotels(spark, base_dir, ["id", "link"]))
+
+
+def write_promoted_links(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> str:
+    """Add the hotels behind new links, unprocessed, as the next hotels version."""
+    new = as_hotel_rows(promote_links(spark, base_dir), as_of)
+    return sinks.write_snapshot(_hotels(spark, base_dir).unionByName(new), base_dir, "hotels")
+
+
 # -- profiles and images ---------------------------------------------------------
 
 def _profiles(spark, base_dir):

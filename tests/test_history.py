@@ -37,6 +37,7 @@ PAIRS = [
     (HO.export_hotel_links, HO.EXPORT_HOTEL_LINKS_SQL),
     (HO.split_address, HO.SPLIT_ADDRESS_SQL),
     (HO.active_rooms, HO.ACTIVE_ROOMS_SQL),
+    (HO.promote_links, HO.PROMOTE_LINKS_SQL),
 ]
 
 

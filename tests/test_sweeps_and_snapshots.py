@@ -5,9 +5,10 @@ import datetime as dt
 
 from innsight.operators import catalog as K
 from innsight.operators import extract, pages, sweeps
+from innsight.operators import requests as R
 from innsight.plans.snapshot_jobs import snapshot_rows
 
-from pagekit import EMPTY, MIN_STAY_HEADER, NOT_BOOKABLE, ALERT, capture, captures_df, offer_row, offers_page
+from pagekit import EMPTY, MIN_STAY_ALERT, MIN_STAY_HEADER, NOT_BOOKABLE, ALERT, capture, captures_df, offer_row, offers_page
 
 CATALOG_DDL = ("room_id BIGINT, booking_id BIGINT, room_type STRING, max_available INT, "
                "active BOOLEAN, price INT")
@@ -104,3 +105,41 @@ def test_diff_room_types(spark):
     assert (out["A"].max_available, out["A"].price, out["A"].active) == (4, None, True)
     assert (out["B"].active, out["Q"].active) == (False, True)
     assert (out["Aa"].id, out["C"].id) == (4, 5)
+
+
+def _sweep(run, start, offers, **extra):
+    """One page of a sweep of hotel 1, with rooms as (id, count)."""
+    body = offers_page([offer_row(i, f"Room {i}", n, "80") for i, n in offers]) if offers else EMPTY
+    return capture(start, body, run_id=f"catalog-{run}", fetched_at=dt.datetime(2024, 9, start), **extra)
+
+
+def test_a_room_vanishes_and_returns(spark):
+    """Room 5 is seen by sweeps 1, 2, 5 and 6, in the last with another count."""
+    rows = [_sweep("a", 1, [(5, 2), (6, 1)]), _sweep("b", 2, [(5, 2)]), _sweep("c", 3, [(6, 1)]),
+            _sweep("d", 4, []), _sweep("e", 5, [(5, 2)]), _sweep("f", 6, [(5, 3)])]
+    history = lambda **how: {
+        (r.room_id, r.run_id[-1]): (r.valid_from.day, r.valid_to and r.valid_to.day, r.max_available, r.active)
+        for r in sweeps.catalog_history(status_of(spark, rows), **how).collect()}
+    want = {(5, "a"): (1, 3, 2, True), (5, "c"): (3, 5, 2, False), (5, "e"): (5, 6, 2, True),
+            (5, "f"): (6, None, 3, True), (6, "a"): (1, 2, 1, True), (6, "b"): (2, 3, 1, False),
+            (6, "c"): (3, 4, 1, True), (6, "d"): (4, None, 1, False)}
+    assert history() == want == history(deactivate_on_failure=False)
+    # Sweep c fails at its first page: it says nothing about any room.
+    rows[2] = capture(3, None, run_id="catalog-c", fetched_at=dt.datetime(2024, 9, 3), fetch_error="timeout")
+    assert history()[5, "c"] == (3, 5, 2, False)
+    assert history(deactivate_on_failure=False)[5, "d"] == (4, 5, 2, False)
+
+
+def test_sweeps_go_on(spark):
+    """Hotel 1 lacks its second night and wants three nights for the third; hotel 2 has stopped."""
+    night = lambda i: dt.date(2024, 10, 7) + dt.timedelta(i)
+    page = lambda i, body, at, **extra: capture(
+        i, body, run_id="catalog-a", fetched_at=dt.datetime(2024, 9, 5), probe_idx=at, checkin=night(at), **extra)
+    rows = [page(1, offers_page([offer_row(5, "S", 1, "1")]), 0), page(2, MIN_STAY_ALERT, 2),
+            page(3, EMPTY, 0, booking_id=2), page(4, MIN_STAY_ALERT, 1, booking_id=2)]
+    got = sweeps.next_pages(status_of(spark, rows)).orderBy("reason").collect()
+    assert [(r.booking_id, r.reason, r.probe_idx, r.checkin, r.checkout) for r in got] == [
+        (1, "min_stay", 2, night(2), night(5)), (1, "next_night", 1, got[1].checkin, got[1].checkout)]
+    calendar = {r.probe_idx: r.checkin for r in R.monthly_week_calendar(
+        captures_df(spark, rows), "catalog-").collect()}
+    assert got[1].checkin == calendar[1] and (got[1].checkout - got[1].checkin).days == 1
