@@ -9,7 +9,8 @@ estimated cost for the sizes at hand; sets just above it take part in both.
 Lists are kept short by posting a set's rarest members first: a set has to post
 one member more than it may miss, and members found in no other set use up
 those places without any list. How often a member occurs is counted exactly on
-a fixed share of all possible members, which is large enough to fill the places.
+a fixed share of all possible members. That share is well above the places to fill,
+so that a text of its own needs no list at all and meets no other one by chance.
 
 Sets that meet anywhere form a family. Families are compared exactly inside
 tasks, by scanning the inverted lists of their members; a family too large for
@@ -29,8 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innsight.llm.components import components
-from innsight.llm.storage import beside_texts, stored
-from innsight.llm.words import mixed, phrase_hashes, texts, word_hashes
+from innsight.llm.storage import split_by_marks, stored
+from innsight.llm.words import mixed, phrase_hashes, small_batches, texts, word_hashes
 
 # Sets up to this size are stored whole and may enumerate subsets.
 LARGEST_LIGHT = 32
@@ -63,9 +64,9 @@ def _missing(n, percent: int):
 
 
 def _counted_share(percent: int) -> float:
-    """The share of all possible members whose occurrences are counted: a fifth
-    more than a set has to post."""
-    return min(1.0, 1.2 * (100 - percent) / 100)
+    """The share of all possible members whose occurrences are counted: a fifth of
+    all more than a set has to post."""
+    return min(1.0, 0.2 + (100 - percent) / 100)
 
 
 def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -133,20 +134,19 @@ def _subset_edges(sets: DataFrame, limit: int, percent: int) -> DataFrame:
 
 def _postings(sets: DataFrame, limit: int, percent: int) -> DataFrame:
     """The rarest shared members of each larger set, as far as it has to post."""
-    large = sets.where(F.col("n_shingles") > limit).select("set_key", "n_shingles", "listed")
-    rows = large.select("set_key", "n_shingles", F.size("listed").alias("n_listed"),
-                        F.explode("listed").alias("meeting"))
+    large = sets.where(F.col("n_shingles") > limit)
+    rows = large.select("set_key", F.explode("listed").alias("meeting"))
     shared = (rows.groupBy("meeting").agg(F.count("*").alias("n"), F.min("set_key").alias("low"),
                                           F.max("set_key").alias("high"))
               .where("low != high").select("meeting", "n"))
     counted = int(_counted_share(percent) * _MEMBERS)
-    by_set = (rows.join(shared, "meeting")
-              .groupBy("set_key", "n_shingles", "n_listed")
+    by_set = (rows.join(shared, "meeting").groupBy("set_key")
               .agg(F.sort_array(F.collect_set(F.struct(
                   (F.col("meeting") >= counted).alias("late"), "n", "meeting"))).alias("found")))
+    sizes = large.select("set_key", "n_shingles", F.size("listed").alias("n_listed")).distinct()
     places = (F.expr(f"n_shingles * {100 - percent} div 100") + 1
               - (F.col("n_listed") - F.size("found"))).cast("int")
-    return (by_set.where(places > 0)
+    return (by_set.join(sizes, "set_key").where(places > 0)
             .select("set_key", F.explode(F.slice("found", 1, F.greatest(places, F.lit(1)))).alias("f"))
             .select("set_key", "f.meeting"))
 
@@ -213,18 +213,20 @@ def _family_links(docs: DataFrame, families: DataFrame, size: int, percent: int,
                           F.least(block, "other"), F.greatest(block, "other")))).alias("cell"))
               .distinct().groupBy("text_key", "doc_id", "set_key")
               .agg(F.collect_list("cell").alias("cells")))
-    placed = beside_texts(stored(placed, "placed"))
-    rows = (docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).alias("d")
-            .join(placed.alias("p"), (F.col("d.text_key") == F.col("p.text_key"))
-                  & F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")))
-            .select("set_key", "cells", "text"))
+    placed = stored(placed, "placed")
+    texts_of = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    candidates, _ = split_by_marks(texts_of, placed, "text_key", "doc_id")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [members(t, size).tobytes() for t in texts(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("set_key"), batch.column("cells"),
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"),
                                               pa.array(found, pa.binary())],
-                                             names=["set_key", "cells", "members"])
+                                             names=["doc_id", "text_key", "members"])
+    found = candidates.mapInArrow(build, "doc_id long, text_key long, members binary")
+    rows = (found.alias("d").join(placed.alias("p"), (F.col("d.text_key") == F.col("p.text_key"))
+                                  & F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")))
+            .select("set_key", "cells", "members"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns]))
@@ -233,8 +235,7 @@ def _family_links(docs: DataFrame, families: DataFrame, size: int, percent: int,
             keys = np.array(list(sets), np.int64)
             root = keys[linked_groups(list(sets.values()), percent)]
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(root)], names=["a", "b"])
-    return (rows.mapInArrow(build, "set_key long, cells array<long>, members binary")
-            .select(F.explode("cells").alias("cell"), "set_key", "members")
+    return (rows.select(F.explode("cells").alias("cell"), "set_key", "members")
             .repartition("cell").sortWithinPartitions("cell")
             .mapInArrow(link, "a long, b long"))
 
@@ -285,9 +286,15 @@ def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         F.min(F.struct("doc_id", "text_key")).alias("first"))
     empty = rows.where("n_shingles = 0").select(F.struct("doc_id", "text_key").alias("first"))
     chosen = stored(first.select("first").union(empty.distinct()).select("first.*"), "chosen")
-    same = chosen["text_key"] == F.xxhash64(docs["text"])
-    kept = docs.join(beside_texts(chosen), same & chosen["doc_id"].eqNullSafe(docs["doc_id"]),
-                     "left_semi")
+    # Only rows that may have to go are joined with the chosen ones.
+    key = [rows["text_key"] == chosen["text_key"], rows["doc_id"].eqNullSafe(chosen["doc_id"])]
+    gone = rows.join(chosen, key, "left_anti")
+    keyed = docs.withColumn("_text_key", F.xxhash64("text")).withColumn("_doc_id", F.col("doc_id").cast("long"))
+    doubtful, kept = split_by_marks(keyed, gone.select(F.col("text_key").alias("_text_key"),
+                                                       F.col("doc_id").alias("_doc_id")),
+                                    "_text_key", "_doc_id")
+    stays = (doubtful["_text_key"] == chosen["text_key"]) & doubtful["_doc_id"].eqNullSafe(chosen["doc_id"])
+    kept = kept.union(doubtful.join(chosen, stays, "left_semi")).select(*docs.columns)
     again = (rows.join(chosen, (rows["text_key"] == chosen["text_key"])
                        & rows["doc_id"].eqNullSafe(chosen["doc_id"]), "left_semi")
              .where("n_shingles > 0").groupBy("doc_id", "text_key").count().where("count > 1"))

@@ -26,14 +26,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-# Rows of a few numbers each that every executor may hold at once, some 50 MB.
-BROADCAST_ROWS = 500_000
+# Places for marks: 8 MB of bits in a million rows at most, whatever is marked.
+PLACES = 1 << 26
 
 
-def beside_texts(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
-    """``rows``, a stored table of a few numbers each, for a join with whole texts.
+def split_by_marks(docs: DataFrame, wanted: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``docs`` that ``wanted`` may name by its columns ``key``, and all others.
 
-    Up to ``most`` rows are sent to all executors, so that texts stay where they
-    are; a larger table is joined by shuffling both sides.
+    Whole texts stay where they are: every executor gets a table of marks, whose size
+    doesn't depend on the number of rows. Each key is marked at the place of its hash.
+    A few other rows share those places, so the first result still needs a join with
+    ``wanted``, but holds little more than its rows.
     """
-    return F.broadcast(rows) if rows.limit(most + 1).count() <= most else rows
+    place = F.pmod(F.xxhash64(*key), F.lit(PLACES))
+    marks = (wanted.select(place.alias("place"))
+             .groupBy(F.shiftright("place", 6).alias("_at"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("_bits")))
+    marks = stored(marks, "marks")
+    placed = docs.withColumn("_place", place).withColumn("_at", F.shiftright("_place", 6))
+    bit = F.expr("coalesce(shiftrightunsigned(_bits, cast(_place & 63 as int)) & 1, 0)")
+    marked = placed.join(F.broadcast(marks), "_at", "left").withColumn("_marked", bit == 1)
+    return tuple(marked.where(which).select(*docs.columns) for which in ("_marked", "not _marked"))
