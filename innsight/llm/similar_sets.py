@@ -64,9 +64,9 @@ def _missing(n, percent: int):
 
 
 def _counted_share(percent: int) -> float:
-    """The share of all possible members whose occurrences are counted: a fifth of
-    all more than a set has to post."""
-    return min(1.0, 0.2 + (100 - percent) / 100)
+    """The share of all possible members whose occurrences are counted: 15 hundredths
+    of all more than a set has to post."""
+    return min(1.0, 0.15 + (100 - percent) / 100)
 
 
 def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -87,12 +87,12 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 small.append(found if len(found) <= LARGEST_LIGHT else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(n, pa.int64()),
-                 pa.array(keys, pa.int64()), pa.array(listed, pa.list_(pa.int64())),
-                 pa.array(small, pa.list_(pa.int64()))],
-                names=["doc_id", "text_key", "n_shingles", "set_key", "listed", "small"])
+                 pa.array(keys, pa.int64()), pa.array([len(m) for m in listed], pa.int64()),
+                 pa.array(listed, pa.list_(pa.int64())), pa.array(small, pa.list_(pa.int64()))],
+                names=["doc_id", "text_key", "n_shingles", "set_key", "n_listed", "listed", "small"])
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     return docs.mapInArrow(build, "doc_id long, text_key long, n_shingles long, set_key long, "
-                                  "listed array<long>, small array<long>")
+                                  "n_listed long, listed array<long>, small array<long>")
 
 
 def _light_limit(sets: DataFrame, percent: int, list_length: float) -> int:
@@ -132,8 +132,12 @@ def _subset_edges(sets: DataFrame, limit: int, percent: int) -> DataFrame:
     return small.mapInArrow(enumerate_subsets, "set_key long, meeting long")
 
 
-def _postings(sets: DataFrame, limit: int, percent: int) -> DataFrame:
-    """The rarest shared members of each larger set, as far as it has to post."""
+def _postings(sets: DataFrame, sizes: DataFrame, limit: int, percent: int) -> DataFrame:
+    """The rarest shared members of each larger set, as far as it has to post.
+
+    ``sets`` comes straight from the texts: the members that it lists are read twice,
+    and making them again takes less than keeping them.
+    """
     large = sets.where(F.col("n_shingles") > limit)
     rows = large.select("set_key", F.explode("listed").alias("meeting"))
     shared = (rows.groupBy("meeting").agg(F.count("*").alias("n"), F.min("set_key").alias("low"),
@@ -143,7 +147,6 @@ def _postings(sets: DataFrame, limit: int, percent: int) -> DataFrame:
     by_set = (rows.join(shared, "meeting").groupBy("set_key")
               .agg(F.sort_array(F.collect_set(F.struct(
                   (F.col("meeting") >= counted).alias("late"), "n", "meeting"))).alias("found")))
-    sizes = large.select("set_key", "n_shingles", F.size("listed").alias("n_listed")).distinct()
     places = (F.expr(f"n_shingles * {100 - percent} div 100") + 1
               - (F.col("n_listed") - F.size("found"))).cast("int")
     return (by_set.join(sizes, "set_key").where(places > 0)
@@ -252,10 +255,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
     among them, link with nothing. Equal texts link whatever their ids; a
     component without any id has none.
     """
-    sets = stored(_sets(docs, size, percent), "sets")
+    built = _sets(docs, size, percent)
+    sets = stored(built.drop("listed"), "sets")
     limit = _light_limit(sets, percent, list_length=4.0)
-    meetings = stored(_subset_edges(sets, limit, percent).union(_postings(sets, limit, percent)),
-                      "meetings")
+    sizes = sets.select("set_key", "n_shingles", "n_listed").distinct()
+    meetings = stored(_subset_edges(sets, limit, percent).union(
+        _postings(built, sizes, limit, percent)), "meetings")
     hubs = (meetings.groupBy("meeting").agg(F.min("set_key").alias("b"), F.max("set_key").alias("high"))
             .where("b != high").select("meeting", "b"))
     families = components(meetings.join(hubs, "meeting").select(F.col("set_key").alias("a"), "b"))
@@ -265,7 +270,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
     families = stored(one_each.join(families, "set_key")
                       .select("set_key", "n_shingles", "family", "one.*"), "families")
     links = components(_family_links(docs, families, size, percent, block_members))
-    rows = (sets.drop("listed", "small").join(links.withColumnRenamed("node", "set_key"), "set_key", "left")
+    rows = (sets.drop("n_listed", "small").join(links.withColumnRenamed("node", "set_key"), "set_key", "left")
             .withColumn("root", F.coalesce("root", "set_key")))
     least = rows.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return rows.join(least, "root", "left").select(
