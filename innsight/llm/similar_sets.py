@@ -140,8 +140,9 @@ def _postings(sets: DataFrame, sizes: DataFrame, limit: int, percent: int) -> Da
     """
     large = sets.where(F.col("n_shingles") > limit)
     rows = large.select("set_key", F.explode("listed").alias("meeting"))
-    shared = (rows.groupBy("meeting").agg(F.count("*").alias("n"), F.min("set_key").alias("low"),
-                                          F.max("set_key").alias("high"))
+    owner = F.shiftright("set_key", 23)  # 40 bits tell two owners apart and travel lighter
+    shared = (rows.groupBy("meeting").agg(F.count("*").alias("n"), F.min(owner).alias("low"),
+                                          F.max(owner).alias("high"))
               .where("low != high").select("meeting", "n"))
     counted = int(_counted_share(percent) * _MEMBERS)
     by_set = (rows.join(shared, "meeting").groupBy("set_key")
