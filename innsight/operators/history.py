@@ -223,6 +223,42 @@ def upsert_availability(history: DataFrame, new_rows: DataFrame, as_of,
             .unionByName(added.select(*columns)))
 
 
+def estimate_accuracy(history: DataFrame, catalog: DataFrame, seed: int = 42) -> DataFrame:
+    """How far the estimates for missing days would have been off, per catalog room.
+
+    For each observed night the estimate is made again from what was known at noon of
+    the day before, and so is a plain repeat of the latest count. Instead of
+    comparing every night with every row, a row goes to the at most 31 nights whose
+    statistics it belongs to, summed up with others of its room and check-in before.
+    """
+    # The first night that a row was known for, at noon of the day before.
+    known_from = F.date_add(F.to_date(F.col("created_at") + F.expr("interval 12 hours - interval 1 microsecond")), 1)
+    latest = F.struct("checkin", "created_at", "available_rooms")
+    sums = (history.where(identified_room())
+            .groupBy("room_id", "checkin", F.greatest(F.date_add("checkin", 1), known_from).alias("since"))
+            .agg(F.sum("available_rooms").alias("total"), F.count("*").alias("n"),
+                 F.min("available_rooms").alias("low"), F.max("available_rooms").alias("high"),
+                 F.max(latest).alias("last")))
+    nights = F.sequence("since", F.date_add("checkin", 32))
+    known = (sums.where(F.col("since") <= F.date_add("checkin", 32))
+             .withColumn("night", F.explode(nights))
+             .where(F.add_months(F.date_sub("night", 1), -1) < F.col("checkin"))
+             .groupBy("room_id", "night")
+             .agg((F.sum("total") / F.sum("n")).alias("mean"),
+                  ((F.max("high") - F.min("low")) / F.lit(2.0)).alias("variation"),
+                  F.max("last")["available_rooms"].alias("repeat")))
+    targets = (latest_room_nights(history.where(F.col("checkout") == F.date_add("checkin", 1)))
+               .select("room_id", F.col("checkin").alias("night"), "available_rooms"))
+    estimate = bounded_estimate("mean", "variation", "max_available",
+                                noise_u(seed, F.col("room_id"), F.col("night")))
+    pairs = (targets.join(known, ["room_id", "night"]).join(catalog_by_room(catalog), "room_id")
+             .select("room_id", (estimate - F.col("available_rooms")).alias("off"),
+                     (F.col("repeat") - F.col("available_rooms")).alias("repeat_off")))
+    return pairs.groupBy("room_id").agg(
+        F.count("*").alias("nights"), F.avg("off").alias("mean_error"),
+        F.avg(F.abs("off")).alias("estimate_error"), F.avg(F.abs("repeat_off")).alias("repeat_error"))
+
+
 def rooms_missing_from_catalog(history: DataFrame, catalog: DataFrame) -> DataFrame:
     """Observed room ids the catalog does not list, aggregated before the anti join."""
     per_room = (history.where(identified_room()).groupBy("room_id").agg(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -154,3 +155,52 @@ def rival_prices(hotels: DataFrame, history: DataFrame, k: int = 5) -> DataFrame
             .select("id", "avg_price", F.col("n").alias("rivals"), "rival_price",
                     F.array_max("rivals.km").alias("farthest_km"),
                     _ratio("avg_price", "rival_price").alias("price_ratio")))
+
+
+# -- expected prices -----------------------------------------------------------------
+
+def _traits() -> Column:
+    """What a hotel's price may depend on, as (name, amount) pairs."""
+    score = F.regexp_extract("score", r"(?U)(?:^|\s)(\d+\.?\d*|\.\d+)\s*$", 1).try_cast("double")
+    amounts = {"star": F.col("star"), "score": score, "reviews": F.log1p("review_count")}
+    known = {"star": F.col("star") >= 0, "score": score.isNotNull(), "reviews": F.col("review_count") >= 0}
+    terms = [(F.lit("constant"), F.lit(1.0))]
+    for name, amount in amounts.items():
+        known_one = F.coalesce(known[name], F.lit(False))
+        terms += [(F.lit(name), F.when(known_one, amount).otherwise(0)),
+                  (F.lit(f"no {name}"), (~known_one).cast("int"))]
+    terms += [(F.concat(F.lit(f"{c} "), F.coalesce(c, F.lit(""))), F.lit(1.0)) for c in ("type", "country")]
+    return F.array(*[F.struct(name.alias("name"), x.cast("double").alias("x")) for name, x in terms])
+
+
+def fair_prices(hotels: DataFrame, history: DataFrame) -> DataFrame:
+    """Each hotel's average price beside the one expected for its stars, score, number of
+    reviews, type and country.
+
+    The logarithm of prices is fitted by least squares. Spark sums the products of all
+    traits; only these sums, as many as pairs of types and countries, are solved on
+    the driver. Where traits overlap, the smallest weights are taken.
+    """
+    prices = (single_nights(history).groupBy(F.col("booking_id").alias("id"))
+              .agg(F.avg("price").alias("avg_price")).where("avg_price > 0"))
+    traits = (hotels.join(prices, "id")
+              .select("id", "avg_price", F.log("avg_price").alias("y"), _traits().alias("traits")))
+    one = traits.select("traits", "y", F.explode("traits").alias("a")).where("a.x != 0")
+    products = (one.select("a", F.explode("traits").alias("b"))
+                .groupBy("a.name", F.col("b.name").alias("other"))
+                .agg(F.sum(F.col("a.x") * F.col("b.x")).alias("total")).collect())
+    moments = {r["name"]: r["total"] for r in one.groupBy("a.name").agg(
+        F.sum(F.col("a.x") * F.col("y")).alias("total")).collect()}
+    names = sorted(moments)
+    place = {name: i for i, name in enumerate(names)}
+    gram = np.zeros((len(names), len(names)))
+    for r in products:
+        if r["other"] in place:
+            gram[place[r["name"]], place[r["other"]]] = r["total"]
+    weights = np.linalg.pinv(gram, rcond=1e-12, hermitian=True) @ [moments[n] for n in names]
+    solved = hotels.sparkSession.createDataFrame(
+        list(zip(names, weights.tolist())), "name string, weight double")
+    expected = (traits.select("id", "avg_price", F.explode("traits").alias("t"))
+                .select("id", "avg_price", "t.*").join(solved, "name")
+                .groupBy("id", "avg_price").agg(F.exp(F.sum(F.col("x") * F.col("weight"))).alias("expected_price")))
+    return expected.withColumn("price_ratio", F.col("avg_price") / F.col("expected_price"))

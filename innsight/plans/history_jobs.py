@@ -220,6 +220,31 @@ WHERE NOT EXISTS (SELECT 1 FROM hist h WHERE h.room_id = n.room_id AND h.checkin
 
 
 UPSERT_AVAILABILITY_SQL = upsert_availability_sql()
+ESTIMATE_ACCURACY_SQL = f"""WITH targets AS (
+  SELECT l.room_id, l.checkin, l.available_rooms AS seen, c.max_available,
+         CAST(l.checkin AS TIMESTAMP) - INTERVAL 12 HOUR AS as_of
+  FROM ({LATEST_ROOM_NIGHTS_SQL}) l JOIN ({catalog_by_room_sql()}) c USING (room_id)
+  WHERE l.checkout = l.checkin + 1),
+stats AS (
+  SELECT t.room_id, t.checkin, any_value(seen) AS seen, any_value(max_available) AS max_available,
+         avg(a.available_rooms) AS mean, (max(a.available_rooms) - min(a.available_rooms)) / 2.0 AS variation,
+         first(a.available_rooms ORDER BY a.checkin DESC, a.created_at DESC, a.available_rooms DESC) AS repeat,
+         CAST(('0x' || substr(md5('42|' || CAST(t.room_id AS VARCHAR) || '|'
+               || strftime(t.checkin, '%Y-%m-%d')), 1, 8)) AS UBIGINT) / 4294967296.0 AS u
+  FROM targets t JOIN availability a
+    ON a.room_id = t.room_id AND timezone('UTC', a.created_at) <= t.as_of
+   AND CAST(a.checkin AS TIMESTAMP) BETWEEN t.as_of - INTERVAL 1 MONTH AND t.as_of
+  GROUP BY t.room_id, t.checkin),
+made AS (SELECT *, least(greatest(round_even(mean + (2 * u - 1) * variation, 0), 0),
+                         COALESCE(max_available, 0)) AS estimate FROM stats)
+SELECT room_id, count(*) AS nights, avg(estimate - seen) AS mean_error,
+       avg(abs(estimate - seen)) AS estimate_error, avg(abs(repeat - seen)) AS repeat_error
+FROM made GROUP BY room_id"""
+
+
+def estimate_accuracy(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """Errors of the estimates for missing days, replayed for every observed night."""
+    return H.estimate_accuracy(_avail(spark, base_dir), _catalog(spark, base_dir), seed)
 
 
 def availability_gaps(spark: SparkSession, base_dir: str, start=IMPUTE_START, end=IMPUTE_END,

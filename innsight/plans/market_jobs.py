@@ -56,3 +56,9 @@ def rival_prices(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Average price of each hotel and of the hotels nearest to it."""
     return market.rival_prices(table(spark, base_dir, "hotels", ["id", "location"]),
                                table(spark, base_dir, "availability"), k)
+
+
+def fair_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average price of each hotel and the price expected for a hotel like it."""
+    hotels = table(spark, base_dir, "hotels", ["id", "star", "score", "review_count", "type", "country"])
+    return market.fair_prices(hotels, table(spark, base_dir, "availability"))

@@ -23,6 +23,7 @@ PAIRS = [
     (HJ.impute_availability, HJ.IMPUTE_AVAILABILITY_SQL),
     (HJ.impute_missing_days, HJ.IMPUTE_MISSING_DAYS_SQL),
     (HJ.upsert_availability, HJ.UPSERT_AVAILABILITY_SQL),
+    (HJ.estimate_accuracy, HJ.ESTIMATE_ACCURACY_SQL),
     (HJ.high_water_marks, HJ.HIGH_WATER_MARKS_SQL),
     (HJ.drop_partial_hotel, HJ.DROP_PARTIAL_HOTEL_SQL),
     (HJ.resume_daily_snapshot, HJ.RESUME_DAILY_SNAPSHOT_SQL),

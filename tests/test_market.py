@@ -3,7 +3,9 @@
 import datetime as dt
 import math
 import random
+import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,3 +102,26 @@ def test_few_hotels_have_fewer_rivals(spark):
     assert one.price_ratio == 0 and two.rival_price == 0 and two.price_ratio is None
     alone = market.rival_prices(hotels.where("id = 1"), history).first()
     assert tuple(alone) == (1, 0.0, 0, None, None, None)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_expected_prices_are_a_least_squares_fit(spark, data_dir, folder):
+    base = f"{data_dir}/{folder}"
+    got = {r.id: r for r in market_jobs.fair_prices(spark, base).collect()}
+    hotels = [h for h in spark.read.parquet(f"{base}/hotels.parquet").collect() if h.id in got]
+    assert len(hotels) == len(got) > 100
+    levels = {(c, getattr(h, c) or "") for h in hotels for c in ("type", "country")}
+    columns = {level: i for i, level in enumerate(sorted(levels))}
+    x = np.zeros((len(hotels), len(columns) + 7))
+    for row, h in zip(x, hotels):
+        score = re.fullmatch(r"(?:.*\s)?(\d+(?:\.\d+)?)\s*", h.score or "", re.S)
+        values = [h.star, score and float(score[1]), h.review_count]
+        for i, value in enumerate(values):
+            missing = value is None or value < 0
+            row[2 * i:2 * i + 2] = (0, 1) if missing else (math.log1p(value) if i == 2 else value, 0)
+        row[6] = row[7 + columns["type", h.type or ""]] = row[7 + columns["country", h.country or ""]] = 1
+    y = np.log([got[h.id].avg_price for h in hotels])
+    fitted = x @ np.linalg.lstsq(x, y, rcond=None)[0]
+    assert np.allclose(np.log([got[h.id].expected_price for h in hotels]), fitted, atol=1e-6)
+    left = np.log([got[h.id].price_ratio for h in hotels])
+    assert np.allclose(x[:, 6:].T @ left, 0, atol=1e-6)
