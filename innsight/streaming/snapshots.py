@@ -25,10 +25,10 @@ from innsight.sources import sinks
 from innsight.sources.tables import read_history, table_path
 
 
-def capture_stream(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
-    """Captures as a stream: a folder of part files, or the single table file."""
-    path = table_path(base_dir, "captures")
-    reader = spark.readStream.schema(schemas.schema("captures"))
+def table_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A stored table as a stream: a folder of part files, or the single table file."""
+    path = table_path(base_dir, name)
+    reader = spark.readStream.schema(schemas.schema(name))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if sinks.is_folder(path):
@@ -45,7 +45,7 @@ def start_snapshot_stream(spark: SparkSession, base_dir: str, checkpoint: str,
     Rows go to ``availability`` in ``target_dir``, by default beside the captures.
     """
     catalog = table(spark, base_dir, "room_catalog")
-    stream = capture_stream(spark, base_dir, max_files).where(F.col("kind") == "stay")
+    stream = table_stream(spark, base_dir, "captures", max_files).where(F.col("kind") == "stay")
     stream = (stream.where(F.col("run_id") == run_id) if run_id
               else stream.where(F.col("run_id").startswith(job)))
 

@@ -1,17 +1,23 @@
 """Link discovery, id assignment, and the snapshot stream across a restart."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from innsight import schemas
 from innsight.operators import hotels as HT
 from innsight.plans import hotel_jobs, snapshot_jobs
 from innsight.sources.tables import read_history, read_table
+from innsight.streaming import changes
 from innsight.streaming import snapshots as S
 
+from oracle import assert_same, duck
+
 
 def test_number_rows_is_dense_and_ordered(spark):
     df = spark.range(0, 500).select((F.col("id") * 7 % 500).alias("k")).repartition(5)
@@ -80,3 +86,24 @@ def test_stream_survives_a_restart(spark, sf001):
         assert read_table(spark, src, "availability").count() == stored + want.count()
     finally:
         shutil.rmtree(work, ignore_errors=True)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_count_changes_match_sql(spark, data_dir, folder):
+    base = f"{data_dir}/{folder}"
+    assert_same(changes.stream_count_changes(spark, base), duck(base), changes.STREAM_COUNT_CHANGES_SQL)
+
+
+def test_late_rows_correct_earlier_changes(spark, tmp_path):
+    """Counts 5, 5, 3, 4 of one room arrive out of order, some twice, over three runs."""
+    out, rows = tmp_path / "availability.parquet", {}
+    night, moment = dt.date(2024, 10, 9), lambda i: dt.datetime(2024, 10, i, 8)
+    for i, count in enumerate([5, 5, 3, 4], 1):
+        rows[i] = (1, 11, "Suite", count, 80, night, night + dt.timedelta(1), moment(i))
+    found = []
+    for batch in ([1, 4, 4], [3], [2, 1]):
+        spark.createDataFrame([rows[i] for i in batch] + [(*rows[1][:1], 0, *rows[1][2:])],
+                              schemas.schema("availability")).write.mode("append").parquet(str(out))
+        got = changes.stream_count_changes(spark, str(tmp_path), str(tmp_path / "work")).collect()
+        found.append(sorted((r.created_at.day, r.previous_at.day, r.change) for r in got))
+    assert found == [[(4, 1, -1)], [(3, 1, -2), (4, 3, 1)], [(3, 2, -2), (4, 3, 1)]]
