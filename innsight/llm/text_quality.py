@@ -5,7 +5,8 @@ and repetition. The divergence rule compares two histograms of the document,
 its character classes and its common words, with those of each reference
 language by Jensen-Shannon distance; a document far from every language in
 either of them is rejected. Short documents give noisy histograms, so the
-divergence rule only speaks from a minimum length on.
+divergence rule only speaks from a minimum length on. Common words say nothing
+about a document in a language without a reference.
 """
 
 from __future__ import annotations
@@ -204,13 +205,15 @@ def judged(rows: DataFrame, references: dict, rules: QualityRules = QualityRules
     """The rows of ``measured`` with distances and verdict in place of the shares.
 
     Texts without words fail the base rules. Without any reference language
-    the divergence rule rejects nothing.
+    the divergence rule rejects nothing. A document whose ``lang`` has no reference is
+    not judged by its common words; one without ``lang`` is.
     """
     failed = ((F.col("n_words") < rules.min_words)
               | (F.col("n_repeat_words") * 100 > F.col("n_words") * rules.max_repeated_percent))
     far = (((F.col("word_chars") >= rules.min_characters)
             & (F.col("character_distance") > rules.max_character_distance))
-           | ((F.col("n_words") >= rules.min_compared_words)
+           | ((F.col("lang").isNull() | F.col("lang").isin(*references))
+              & (F.col("n_words") >= rules.min_compared_words)
               & (F.col("word_distance") > rules.max_word_distance)))
     nearest = {f"{name.split('_')[0]}_distance": _nearest(F.col(name), [r[k] for r in
                                                                         references.values()])

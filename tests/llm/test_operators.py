@@ -44,6 +44,16 @@ def test_quality_rejects_divergent_texts(spark):
     assert {r.doc_id for r in got.where("not kept").collect()} == {99}
 
 
+def test_languages_without_reference_are_not_judged_by_their_words(spark):
+    rng = random.Random(8)
+    text = lambda common: " ".join(rng.choices(common + ["casa", "tempo", "parola", "strada"], k=160))
+    rows = [(i, text(text_quality.COMMON_WORDS["en"] * 2), "en") for i in range(20)]
+    rows += [(50 + i, text(["il", "che", "di", "non", "per"]), lang) for i, lang in enumerate(["it", "en", None])]
+    got = text_quality.quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"),
+                               text_quality.QualityRules(max_repeated_percent=100))
+    assert {r.doc_id for r in got.where("not kept").collect()} == {51, 52}
+
+
 def test_boilerplate_lines_go(spark):
     rows = [(i, f"menu\nown line {i}\n\n menu ", "a") for i in range(20)]
     rows += [(100 + i, f"menu\nline {i}", None) for i in range(3)] + [(200, None, "a")]
