@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from innsight.llm.storage import stored
+from innsight.llm.storage import keeping_own, stored
 from innsight.llm.words import covered, phrase_hashes, prepared, sliding_min, texts
 
 WINDOW = 10
@@ -150,9 +150,12 @@ def without_benchmark(docs: DataFrame, items: DataFrame, remove: str = "document
     ``remove`` is "documents", which leaves out every document with a hit, or
     "spans", which cuts the passages out of the text and keeps the rest.
     """
-    found = benchmark_hits(docs, items, window)
-    if remove == "documents":
-        return found.where(~F.col("contaminated")).select(*docs.columns)
-    if remove != "spans":
+    if remove not in ("documents", "spans"):
         raise ValueError(f"remove is 'documents' or 'spans', not {remove!r}")
-    return found.withColumn("text", _cut("text", "hit_spans")).select(*docs.columns)
+
+    def clean(docs: DataFrame) -> DataFrame:
+        found = benchmark_hits(docs, items, window)
+        if remove == "documents":
+            return found.where(~F.col("contaminated"))
+        return found.withColumn("text", _cut("text", "hit_spans"))
+    return keeping_own(docs, FOUND, clean)

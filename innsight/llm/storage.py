@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keeping_own(docs: DataFrame, added: list[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work(docs)`` with the columns of ``docs``, as ``work`` leaves them.
+
+    Columns of ``docs`` named like one that ``work`` adds wait under another name, so
+    that they come back with their own values.
+    """
+    away = {c: f"own {c}" for c in docs.columns if c in added}
+    done = work(docs.withColumnsRenamed(away))
+    return done.select(*[F.col(f"`{away.get(c, c)}`").alias(c) for c in docs.columns])
+
+
 # Places for marks: 8 MB of bits in a million rows at most, whatever is marked.
 PLACES = 1 << 26
 
