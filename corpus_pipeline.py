@@ -16,18 +16,28 @@ from innsight.llm import (benchmark_overlap, byte_bpe, jobs, line_dedup, similar
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that fail the base rules or look like no reference language."""
-    return text_quality.quality(docs).where("kept").select(*docs.columns)
+    """Drop documents that fail the base rules or look like no reference language.
+
+    NULL and empty texts have too few words and go.
+    """
+    added = [*text_quality.COUNTS, *text_quality.SHARES, *text_quality.VERDICT]
+    return storage.keeping_own(docs, added, lambda d: text_quality.quality(d).where("kept"))
 
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Cut lines that a large share of a source's documents repeat."""
-    found = line_dedup.without_boilerplate(docs)
+    """Cut lines that a large share of a source's documents repeat.
+
+    Documents without a source count as one site. ``n_chars`` follows the text.
+    """
+    found = storage.keeping_own(docs, ["n_lines", "n_dropped"], line_dedup.without_boilerplate)
     return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group linked by 80 % common five-word shingles."""
+    """Keep one document of each group linked by 80 % common five-word shingles.
+
+    The smallest id stays; rows that are equal in id and text become one.
+    """
     return similar_sets.one_of_each(docs, size=5, percent=80)
 
 
@@ -38,7 +48,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
 
 def tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Encode every text with the 50k vocabulary."""
+    """Encode every text with the 50k vocabulary; columns named like its results are replaced."""
     return byte_bpe.encoded(docs, jobs.vocabulary())
 
 
