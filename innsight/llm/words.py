@@ -70,8 +70,10 @@ def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
     return values
 
 
-def covered(starts: np.ndarray, size: int, length: int) -> np.ndarray:
-    """Mask of the ``length`` positions that lie in a run of ``size`` from one of ``starts``."""
+def covered(starts: np.ndarray, size: int | np.ndarray, length: int) -> np.ndarray:
+    """Mask of the ``length`` positions that lie in a run of ``size`` from one of ``starts``.
+
+    ``size`` is one for all, or has one for each of ``starts``."""
     edges = np.zeros(length + 1, np.int64)
     np.add.at(edges, starts, 1)
     np.add.at(edges, np.minimum(starts + size, length), -1)

@@ -359,3 +359,22 @@ def test_empty_tables(spark, no_docs, vocabulary):
                    chat_format.conversation_digests(chat_format.formatted_turns(turns)),
                    pseudonyms.with_pseudonyms(no_docs, KEY)]:
         assert result.count() == 0
+
+
+def test_longest_repeats_of_every_place():
+    rng = random.Random(5)
+    stretches = [[rng.choice(["a", "b", "ba"]) for _ in range(rng.randint(1, 40))] for _ in range(12)]
+    got, begins = repeated_passages.longest_repeats([" ".join(s).encode() for s in stretches])
+    suffixes = [(i, j, s[j:]) for i, s in enumerate(stretches) for j in range(len(s))]
+    common = lambda one, other: next((n for n, (a, b) in enumerate(zip(one, other)) if a != b),
+                                     min(len(one), len(other)))
+    for i, j, s in suffixes:
+        assert got[begins[i] + j] == max(common(s, t) for k, m, t in suffixes if (k, m) != (i, j))
+
+
+def test_repeats_are_as_long_as_they_can_be(spark):
+    rows = [(i, f"own{i} " + " ".join(f"w{j}" for j in range(200)) + f" end{i}") for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for r in repeated_passages.repeats(docs).collect():
+        assert max(s.length for s in r.spans) > 35 and r.copied is None
+        assert {j for s in r.spans for j in range(s.start, s.start + s.length)} == set(range(1, 201))
