@@ -17,6 +17,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from innsight.llm.storage import stored
+
 BLOCK_TOKENS = 1 << 21
 
 
@@ -33,7 +35,8 @@ def write_token_files(tokens: DataFrame, path: str, separator: int, width: int =
 
 def _ends(path: str, start: int, length: int, separator: int, width: int) -> tuple[np.ndarray, int]:
     """Positions of the separators in one block, and the file's tokens up to its end."""
-    system, name = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
+    uri = re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "file:///", path))
+    system, name = fs.FileSystem.from_uri(uri)
     with system.open_input_file(name) as file:
         data = file.read_at(min(length, file.size() - start * width) // width * width, start * width)
     ids = np.frombuffer(data, f"<u{width}")
@@ -64,8 +67,9 @@ def document_lengths(spark: SparkSession, path: str, separator: int, width: int
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([file]), pa.array([block], pa.int64()),
                      pa.array([ends], pa.list_(pa.int64()))], names=["file", "block", "ends"])
-    found = (blocks.repartition("file", "block")
-             .mapInArrow(search, "file string, block long, ends array<long>"))
+    # Stored, as two steps below need them: no token file is read twice.
+    found = stored(blocks.repartition("file", "block")
+                   .mapInArrow(search, "file string, block long, ends array<long>"), "separators")
     # Before a block: its last separator so far, and how many there are.
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     before = found.select("file", "block", F.array_max("ends").alias("last"),
