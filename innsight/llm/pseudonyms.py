@@ -11,6 +11,7 @@ say no more than the format.
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
@@ -157,18 +158,109 @@ _FIRST_DAY = date(1900, 1, 1)
 _DAYS = (date(2100, 1, 1) - _FIRST_DAY).days
 
 
+def _moved_day(day: date, key: bytes, allowed: Callable[[date], bool] = lambda day: True) -> date | None:
+    """Another day of the 20th or 21st century, the same for every way to write ``day``."""
+    number = (day - _FIRST_DAY).days
+    if not 0 <= number < _DAYS:
+        return None
+    while True:  # walks on to the next day that is allowed, which stays one to one
+        high, low = permuted([*divmod(number, 256)], [-(-_DAYS // 256), 256], key, "date")
+        number = high * 256 + low
+        if number < _DAYS and allowed(new := _FIRST_DAY + timedelta(number)):
+            return new
+
+
+def _day(year: int, month: int, day: int) -> date | None:
+    try:
+        return date(year, month, day)
+    except ValueError:
+        return None
+
+
 def _date(text: str, key: bytes) -> str | None:
-    """ISO dates of the 20th and 21st century."""
+    """ISO dates."""
+    day = _day(*map(int, text.split("-")))
+    new = day and _moved_day(day, key)
+    return new and new.isoformat()
+
+
+def _short_date(text: str, key: bytes) -> str | None:
+    """Day, month and year; month first where no other reading is a date."""
+    one, mark, other, _, year = re.split(r"(\D)", text)
+    digits = "02" if len(one) == len(other) == 2 else ""
+    if day := _day(int(year), int(other), int(one)):
+        new = _moved_day(day, key)
+        order = new and (new.day, new.month)
+    else:
+        day = _day(int(year), int(one), int(other))
+        new = day and _moved_day(day, key, lambda d: d.day > 12)
+        order = new and (new.month, new.day)
+    return new and mark.join([*(format(n, digits) for n in order), str(new.year)])
+
+
+_MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August", "September",
+           "October", "November", "December"]
+
+
+def _long_date(text: str, key: bytes) -> str | None:
+    """Dates with the month's name, whole or its first three letters."""
+    name = re.search("[A-Za-z]{3,}", text)[0]
+    number, year = re.findall(r"\d+", text)
+    month = next(i for i, m in enumerate(_MONTHS, 1) if m.startswith(name))
+    day = _day(int(year), month, int(number))
+    new = day and _moved_day(day, key)
+    if not new:
+        return None
+    month = _MONTHS[new.month - 1]
+    parts = iter([str(new.day), str(new.year)])
+    text = re.sub(r"\d+", lambda _: next(parts), text)
+    return text.replace(name, month[:3] if len(name) == 3 and name != "May" else month)
+
+
+def _account_remainder(text: str) -> int:
+    """A bank account number modulo 97: its country and check digits count last."""
+    return int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97
+
+
+def _account_end(text: str) -> int | None:
+    """Where an international bank account number ends that ``text`` starts with.
+
+    Words in capitals can follow it, so shorter runs of whole groups are tried too.
+    """
+    for end in sorted({m.end() for m in re.finditer(r"\w+", text)}, reverse=True):
+        number = text[:end].replace(" ", "")
+        if len(number) < 15:
+            return None
+        if len(number) <= 34 and _account_remainder(number) == 1:
+            return end
+    return None
+
+
+def _account(text: str, key: bytes) -> str:
+    """The country stays, the check digits are those of the new number."""
+    number = text.replace(" ", "")
+    new = _characters(number[4:], key, f"account {number[:2]}")
+    check = 98 - _account_remainder(f"{number[:2]}00{new}")
+    new = iter(f"{number[:2]}{check:02}{new}")
+    return re.sub(r"\w", lambda _: next(new), text)
+
+
+def _long_address(text: str, key: bytes) -> str | None:
+    """IPv6 addresses behind their first 16 bits. Those with fewer than three groups
+    are local ones, or no addresses at all."""
     try:
-        day = (date.fromisoformat(text) - _FIRST_DAY).days
+        whole = ipaddress.IPv6Address(text).exploded
     except ValueError:
         return None
-    if not 0 <= day < _DAYS:
+    if len([g for g in text.split(":") if g]) < 3:
         return None
-    while True:
-        high, low = permuted([*divmod(day, 256)], [-(-_DAYS // 256), 256], key, "date")
-        if (day := high * 256 + low) < _DAYS:
-            return (_FIRST_DAY + timedelta(day)).isoformat()
+    new = _characters(whole, key, "long address", ["0123456789abcdef"], kept=4)
+    return str(ipaddress.IPv6Address(new))
+
+
+def _national(text: str, key: bytes) -> str:
+    """Numbers with a trunk zero, which stays, as does the digit behind it."""
+    return _characters(text, key, "national", ["0123456789"], kept=2)
 
 
 def _mail(text: str, key: bytes) -> str:
@@ -180,22 +272,29 @@ def _secret(text: str, key: bytes) -> str:
     return _characters(text, key, "secret", ["0123456789abcdef"])
 
 
+_MONTH = f"(?:{'|'.join(f'{m[:3]}(?:{m[3:]})?' for m in _MONTHS)})"
 # Kinds of values: where they may stand, and how they are checked and permuted.
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
-    "mail": (r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _mail),
+    "mail": (r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _mail),
+    "account": (r"(?<![0-9A-Za-z])[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
+                _account),
     "secret": (r"(?<![0-9A-Za-z])[0-9a-f]{32,64}(?![0-9A-Za-z])", _secret),
     "date": (r"(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])", _date),
+    "short_date": (r"(?<![\d/.-])\d\d?(?P<mark>[/.-])\d\d?(?P=mark)\d{4}(?![\d/-]|\.\d)", _short_date),
+    "long_date": (rf"(?<![0-9A-Za-z])(?:\d\d? {_MONTH}|{_MONTH} \d\d?),? \d{{4}}(?![0-9A-Za-z])", _long_date),
     "social": (r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])", _social),
     "address": (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
+    "long_address": (r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])", _long_address),
     # French and Spanish numbers have nine digits behind the code; other lengths vary.
     "abroad": (r"(?<![\d+])\+(?:3[34](?:[ .-]?\(0\))?(?:[ .-]?\d){9}(?!\d)"
                r"|[2-9]\d(?:[ ./-]?(?:\(\d{1,5}\)|\d)){6,13}(?!\d))", _abroad),
     "phone": (r"(?<![\d+])(?:\+?1[ .-]?)?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)", _phone),
+    "national": (r"(?<![\d+])0(?:[1-9](?:[ .-]\d\d){4}|\d{2,4}[ /-]\d{3,4} \d{3,4})(?!\d)", _national),
     "card": (r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)", _card),
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KINDS.items()))
 # Every value has one of these; most texts have none.
-_WORTH_A_LOOK = re.compile(r"[@0-9]").search
+_WORTH_A_LOOK = re.compile(r"[@0-9]|::").search
 _DIGITS = re.compile(r"\d+")
 
 
@@ -214,6 +313,12 @@ def pseudonymized(text: str, key: bytes) -> tuple[str, int]:
                 place = _DIGITS.match(text, start).end()
                 continue
             start, end = start + found[0], start + found[1]
+        elif kind == "account":
+            found = _account_end(match[0])
+            if found is None:  # another value can start at its digits
+                place = start + 2
+                continue
+            end = start + found
         place = end
         new = KINDS[kind][1](text[start:end], key)
         if new is not None:

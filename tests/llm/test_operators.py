@@ -4,7 +4,9 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
@@ -342,6 +344,44 @@ def test_values_behind_a_number_that_is_no_card():
     assert n == 1 and text.startswith("4111 1111 1111 1112 ") and not text.endswith("556 223 4567")
 
 
+@pytest.mark.parametrize("value,form", [  # invented values
+    ("12/03/1987", r"\d\d/\d\d/\d{4}"), ("3.12.1987", r"\d\d?\.\d\d?\.\d{4}"),
+    ("12/31/1987", r"(0\d|1[012])/(1[3-9]|[23]\d)/\d{4}"), ("3 March 1987", r"\d\d? [A-Z][a-z]+ \d{4}"),
+    ("Mar 3, 1987", r"[A-Z][a-z]{2} \d\d?, \d{4}"), ("01 99 00 12 34", r"01( \d\d){4}"),
+    ("020 7946 0958", r"02\d \d{4} \d{4}"), ("2001:db8:0:1::ab12", r"2001:[0-9a-f:]+"),
+    ("DE89 3704 0044 0532 0130 00", r"DE\d\d( \d{4}){4} \d\d"), ("GB82WEST12345698765432", r"GB\d\d[A-Z]{4}\d{14}")])
+def test_more_formats(value, form):
+    text, n = pseudonyms.pseudonymized(f"of {value}, AND MORE", KEY)
+    new = text.removeprefix("of ").removesuffix(", AND MORE")
+    assert n == 1 and new != value and re.fullmatch(form, new)
+    assert pseudonyms.pseudonymized(value, KEY) == (new, 1)
+    if value[:2] in ("DE", "GB"):
+        number = new.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1
+
+
+def test_dates_stay_linked_across_formats():
+    one, other, third = [pseudonyms.pseudonymized(t, KEY)[0] for t in (
+        "1987-03-12", "12/03/1987", "12 March 1987")]  # invented dates
+    day = date.fromisoformat(one)
+    assert other == day.strftime("%d/%m/%Y") and third == f"{day.day} {day:%B %Y}"
+
+
+@pytest.mark.parametrize("text", [
+    "31/02/1987", "at 12:30:45", "std::vector", "a::b", "1.2.3", "version 12.10.3", "GB83 WEST 1234 5698 7654 32",
+    "AB12 CDEF GHIJ KLMN", "May 2020", "30 Feb 1999"])
+def test_values_that_are_not_valid_stay(text):
+    assert pseudonyms.pseudonymized(text, KEY) == (text, 0)
+
+
+def test_long_runs_take_linear_time():
+    for run in ("a1", "7", "a.", "0:", "AB12", "@", "1 ", "a@"):
+        text = run * (500_000 // len(run))
+        start = time.process_time()
+        pseudonyms.pseudonymized(text, KEY)
+        assert time.process_time() - start < 20
+
+
 def test_permutation_is_one_to_one():
     for radices in ([10, 10, 10], [7, 3], [26, 10, 2]):
         every = [tuple(int(i) for i in np.unravel_index(k, radices)) for k in range(np.prod(radices))]
