@@ -20,10 +20,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared folder and read it back.
 
     Later steps start from files that every executor can read, and Spark knows
-    the table's true size when it picks a join.
+    the table's true size when it picks a join. Zstandard makes texts smaller than the
+    default codec does, and needs no buffers outside the heap that grow with them.
     """
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
