@@ -216,3 +216,17 @@ def test_unreadable_pages_are_reported_and_sell_nothing_out(spark, sf001, monkey
     monkeypatch.setattr(pages, "parse_page", fail)
     assert page_jobs.unreadable_pages(spark, sf001).count() > 0
     assert snapshot_jobs.daily_snapshot(spark, sf001).count() == 0
+
+
+@pytest.mark.parametrize("body", [
+    "a<!-- b -->c<p>d</q>e<b>f</b>g</p><br/>h<i/>j",
+    "<form><table id=x><thead><tr><th>1<th>2<td>3<tbody><tr><td>4</form>5<tr><td>6</table>7",
+    "<a href='x' title=\"b>c\">1</a><select><option value=1>1<option value=2>2</select>&amp;<P CLASS=y>z",
+    "<script>a<b</script><p>a < b</p>", "<p title=it's>a</p><p title='>'>b</p>", "<!DOCTYPE html>x", "", "x"])
+def test_lists_of_a_page_equal_its_tree(body):
+    from innsight.operators import html_tree as H
+
+    def fields(page):
+        return page.tags, page.attrs, page.parents, page.texts, page.owners, page.before
+
+    assert fields(H.read_page(body)) == fields(H._listed(H.parse_html(body)))
