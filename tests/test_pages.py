@@ -230,3 +230,13 @@ def test_lists_of_a_page_equal_its_tree(body):
         return page.tags, page.attrs, page.parents, page.texts, page.owners, page.before
 
     assert fields(H.read_page(body)) == fields(H._listed(H.parse_html(body)))
+
+
+def test_few_pages_are_held_at_once(spark):
+    import pyarrow as pa
+
+    from innsight.operators import pages
+
+    batch = pa.record_batch({"kind": ["stay"] * 1000, "body": ["<p></p>"] * 1000})
+    out = list(pages._parse_batches([batch], pa.schema([("kind", pa.string()), ("n_rows", pa.int32())])))
+    assert sum(b.num_rows for b in out) == 1000 and max(b.num_rows for b in out) <= pages.PAGES_AT_ONCE
