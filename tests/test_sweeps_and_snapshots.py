@@ -143,3 +143,13 @@ def test_sweeps_go_on(spark):
     calendar = {r.probe_idx: r.checkin for r in R.monthly_week_calendar(
         captures_df(spark, rows), "catalog-").collect()}
     assert got[1].checkin == calendar[1] and (got[1].checkout - got[1].checkin).days == 1
+
+
+def _readings(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow")
+
+
+def test_pages_are_read_once_for_the_next_requests(spark):
+    caps = captures_df(spark, [capture(1, EMPTY, run_id="catalog-2024-10-01")])
+    status = extract.classify(pages.parsed_unique(caps))
+    assert _readings(sweeps.next_pages(status, captured=caps)) == 1
