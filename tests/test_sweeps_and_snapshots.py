@@ -153,3 +153,9 @@ def test_pages_are_read_once_for_the_next_requests(spark):
     caps = captures_df(spark, [capture(1, EMPTY, run_id="catalog-2024-10-01")])
     status = extract.classify(pages.parsed_unique(caps))
     assert _readings(sweeps.next_pages(status, captured=caps)) == 1
+
+
+def test_pages_are_read_once_for_the_history_of_rooms(spark):
+    caps = captures_df(spark, [capture(1, EMPTY, run_id="catalog-2024-10-01")])
+    status = extract.classify(pages.parsed_unique(caps))
+    assert _readings(sweeps.catalog_history(status, captured=caps)) == 1
