@@ -87,12 +87,17 @@ def places(hotels: DataFrame) -> DataFrame:
             .where(F.col("lat").between(-90, 90) & F.col("lng").between(-180, 180)))
 
 
+def _in_space(lat: str, lng: str) -> list[Column]:
+    """A place on the globe as a point in space, with the globe's radius as unit."""
+    lat, lng = F.radians(lat), F.radians(lng)
+    return [F.cos(lat) * F.cos(lng), F.cos(lat) * F.sin(lng), F.sin(lat)]
+
+
 def _cell(level: Column) -> list[Column]:
     """The cube around a place at a level, in space, where neither the poles nor the
     date line part neighbours."""
-    lat, lng = F.radians("lat"), F.radians("lng")
-    axes = [F.cos(lat) * F.cos(lng), F.cos(lat) * F.sin(lng), F.sin(lat)]
-    return [F.floor(axis * F.pow(F.lit(2.0), level - 1)).alias(name) for axis, name in zip(axes, "xyz")]
+    return [F.floor(axis * F.pow(F.lit(2.0), level - 1)).alias(name)
+            for axis, name in zip(_in_space("lat", "lng"), "xyz")]
 
 
 def _distance(one: str, other: str) -> Column:
@@ -108,8 +113,9 @@ def _nearest(hotels: DataFrame, k: int) -> DataFrame:
     in order: ``lat``, ``lng`` and ``near`` (distance, id, price).
 
     Each place searches at its own level: the finest one where its cube holds ``k`` + 1
-    hotels. These lie within the cube's diagonal, so none of the nearest is more than
-    two cubes away. Of hotels at one place only ``k`` + 1 can count.
+    hotels. The farthest of the nearest ones there says how far to look in other cubes,
+    at most two away, so that few more hotels than asked for are ever ranked. Of hotels
+    at one place only ``k`` + 1 can count.
     """
     here = Window.partitionBy("lat", "lng").orderBy("id")
     rivals = hotels.withColumn("n", F.row_number().over(here)).where(F.col("n") <= k + 1).drop("n")
@@ -119,23 +125,41 @@ def _nearest(hotels: DataFrame, k: int) -> DataFrame:
     asking = rivals.select("lat", "lng").distinct()
     finest = (asking.select("*", levels).select("*", *_cell(F.col("level")))
               .join(full, ["level", "x", "y", "z"]).groupBy("lat", "lng").agg(F.max("level").alias("level")))
-    around = F.explode(F.sequence(F.lit(-2), F.lit(2)))
-    search = (asking.join(finest, ["lat", "lng"], "left").fillna(0, ["level"])
-              .select(F.struct("lat", "lng").alias("at"), "level", *_cell(F.col("level"))))
+    homes = (asking.join(finest, ["lat", "lng"], "left").fillna(0, ["level"])
+             .select(F.struct("lat", "lng").alias("at"), "level", *_cell(F.col("level"))))
+    rival = cells.select("level", "x", "y", "z", F.struct("id", "price", "lat", "lng").alias("rival"))
+
+    def closest(search: DataFrame, within: Column) -> DataFrame:
+        order = Window.partitionBy("at").orderBy("km", "id")
+        return (search.join(rival, ["level", "x", "y", "z"])
+                .withColumn("km", _distance("at", "rival")).where(within)
+                .select("at", "km", "rival.id", "rival.price")
+                .withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1))
+
+    # Rounding may differ between two computations of a distance, hence the margin.
+    reach = (closest(homes, F.lit(True)).groupBy("at")
+             .agg(F.when(F.count("*") > k, F.max("km") * 1.000001 + 1e-6).alias("reach")))
+    near = closest(_cubes_within(homes.join(reach, "at")), F.col("reach").isNull() | (F.col("km") <= F.col("reach")))
+    return (near.groupBy("at").agg(F.array_sort(F.collect_list(F.struct("km", "id", "price"))).alias("near"))
+            .select("at.*", "near"))
+
+
+def _cubes_within(homes: DataFrame) -> DataFrame:
+    """The cubes around each place that touch the globe within ``reach`` km of it, or
+    all of them where that is NULL."""
+    search = homes
     for axis in "xyz":
-        search = search.withColumn("step", around).withColumn(axis, F.col(axis) + F.col("step")).drop("step")
+        search = (search.withColumn("step", F.explode(F.sequence(F.lit(-2), F.lit(2))))
+                  .withColumn(axis, F.col(axis) + F.col("step")).drop("step"))
     edge = F.pow(F.lit(2.0), 1 - F.col("level"))
     lows, highs = ([F.col(c) * edge for c in "xyz"], [(F.col(c) + 1) * edge for c in "xyz"])
     inner = sum(F.pow(F.greatest(lo, -hi, F.lit(0.0)), 2) for lo, hi in zip(lows, highs))
     outer = sum(F.pow(F.greatest(-lo, hi), 2) for lo, hi in zip(lows, highs))
-    on_surface = search.where((inner < 1.000001) & (outer > 0.999999))
-    found = (on_surface.join(cells.select("level", "x", "y", "z", F.struct("id", "price", "lat", "lng")
-                                          .alias("rival")), ["level", "x", "y", "z"])
-             .select("at", _distance("at", "rival").alias("km"), "rival.id", "rival.price"))
-    order = Window.partitionBy("at").orderBy("km", "id")
-    return (found.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
-            .groupBy("at").agg(F.array_sort(F.collect_list(F.struct("km", "id", "price"))).alias("near"))
-            .select("at.*", "near"))
+    gap = sum(F.pow(F.greatest(lo - at, at - hi, F.lit(0.0)), 2)
+              for lo, hi, at in zip(lows, highs, _in_space("at.lat", "at.lng")))
+    chord = F.col("reach") / EARTH_RADIUS_KM  # never shorter than the straight line
+    return search.where((inner < 1.000001) & (outer > 0.999999)
+                        & (F.col("reach").isNull() | (F.sqrt(gap) <= chord)))
 
 
 def rival_prices(hotels: DataFrame, history: DataFrame, k: int = 5) -> DataFrame:

@@ -91,6 +91,15 @@ def test_rivals_equal_all_pairs(spark, k):
         assert math.isclose(got[i].rival_price, price, abs_tol=1e-9), (i, near)
 
 
+def test_only_cubes_within_reach_are_searched(spark):
+    """A hotel whose nearest ones are a kilometre away does not look at whole countries."""
+    home = spark.createDataFrame([(48.1, 11.5, 4)], "lat double, lng double, level int").select(
+        F.struct("lat", "lng").alias("at"), "level", *market._cell(F.col("level")))
+    near, far, all_cubes = (market._cubes_within(home.withColumn("reach", F.lit(km).cast("double"))).count()
+                            for km in (1, 800, None))
+    assert near == 1 < far < all_cubes
+
+
 def test_few_hotels_have_fewer_rivals(spark):
     night = dt.date(2024, 10, 1)
     history = spark.createDataFrame(
