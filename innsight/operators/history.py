@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.functions import calendars as C
@@ -84,14 +84,13 @@ def latest_room_nights(history: DataFrame) -> DataFrame:
     """The latest observation per (room_id, checkin, checkout).
 
     Ties on created_at go to the larger count, then the larger price (NULL
-    lowest). ``max_by`` combines map-side, so a room seen very often does not
-    load one task.
+    lowest). ``max`` combines map-side, so a room seen very often does not
+    load one task, and keeps each observation once.
     """
-    rank = F.struct("created_at", "available_rooms", "price", "booking_id", "room_type")
+    observed = F.struct("created_at", "available_rooms", "price", "booking_id", "room_type")
     return (history.where(identified_room())
             .groupBy("room_id", "checkin", "checkout")
-            .agg(F.max_by(F.struct("booking_id", "room_type", "available_rooms", "price",
-                                   "created_at"), rank).alias("r"))
+            .agg(F.max(observed).alias("r"))
             .select("r.booking_id", "room_id", "r.room_type", "r.available_rooms", "r.price",
                     "checkin", "checkout", "r.created_at"))
 
@@ -223,13 +222,17 @@ def upsert_availability(history: DataFrame, new_rows: DataFrame, as_of,
             .unionByName(added.select(*columns)))
 
 
+def _total(numbers: str) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, one: total + one)
+
+
 def estimate_accuracy(history: DataFrame, catalog: DataFrame, seed: int = 42) -> DataFrame:
     """How far the estimates for missing days would have been off, per catalog room.
 
     For each observed night the estimate is made again from what was known at noon of
-    the day before, and so is a plain repeat of the latest count. Instead of
-    comparing every night with every row, a row goes to the at most 31 nights whose
-    statistics it belongs to, summed up with others of its room and check-in before.
+    the day before, and so is a plain repeat of the latest count. Rows of one room and
+    check-in that became known for the same night are summed up first; each night then
+    looks at the at most 32 such sums of each of the 31 check-ins before it.
     """
     # The first night that a row was known for, at noon of the day before.
     known_from = F.date_add(F.to_date(F.col("created_at") + F.expr("interval 12 hours - interval 1 microsecond")), 1)
@@ -238,20 +241,26 @@ def estimate_accuracy(history: DataFrame, catalog: DataFrame, seed: int = 42) ->
             .groupBy("room_id", "checkin", F.greatest(F.date_add("checkin", 1), known_from).alias("since"))
             .agg(F.sum("available_rooms").alias("total"), F.count("*").alias("n"),
                  F.min("available_rooms").alias("low"), F.max("available_rooms").alias("high"),
-                 F.max(latest).alias("last")))
-    nights = F.sequence("since", F.date_add("checkin", 32))
-    known = (sums.where(F.col("since") <= F.date_add("checkin", 32))
-             .withColumn("night", F.explode(nights))
-             .where(F.add_months(F.date_sub("night", 1), -1) < F.col("checkin"))
-             .groupBy("room_id", "night")
-             .agg((F.sum("total") / F.sum("n")).alias("mean"),
-                  ((F.max("high") - F.min("low")) / F.lit(2.0)).alias("variation"),
-                  F.max("last")["available_rooms"].alias("repeat")))
+                 F.max(latest).alias("last"))
+            .where(F.col("since") <= F.date_add("checkin", 32)))
     targets = (latest_room_nights(history.where(F.col("checkout") == F.date_add("checkin", 1)))
                .select("room_id", F.col("checkin").alias("night"), "available_rooms"))
+    days = (sums.select("room_id", F.col("checkin").alias("night"),
+                        F.struct("checkin", "since", "total", "n", "low", "high", "last").alias("sums"))
+            .unionByName(targets, allowMissingColumns=True))
+    month = Window.partitionBy("room_id").orderBy(F.unix_date("night")).rangeBetween(-31, -1)
+    first = F.add_months(F.date_sub("night", 1), -1)
+    known = (days.withColumn("seen", F.collect_list("sums").over(month))
+             .where(F.col("available_rooms").isNotNull()).withColumn("after", first)
+             .withColumn("seen", F.filter("seen", lambda s: (s["since"] <= F.col("night"))
+                                          & (s["checkin"] > F.col("after"))))
+             .where(F.size("seen") > 0)
+             .select("room_id", "night", "available_rooms", (_total("seen.total") / _total("seen.n")).alias("mean"),
+                     ((F.array_max("seen.high") - F.array_min("seen.low")) / F.lit(2.0)).alias("variation"),
+                     F.array_max("seen.last")["available_rooms"].alias("repeat")))
     estimate = bounded_estimate("mean", "variation", "max_available",
                                 noise_u(seed, F.col("room_id"), F.col("night")))
-    pairs = (targets.join(known, ["room_id", "night"]).join(catalog_by_room(catalog), "room_id")
+    pairs = (known.join(catalog_by_room(catalog), "room_id")
              .select("room_id", (estimate - F.col("available_rooms")).alias("off"),
                      (F.col("repeat") - F.col("available_rooms")).alias("repeat_off")))
     return pairs.groupBy("room_id").agg(

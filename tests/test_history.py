@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from innsight import schemas
 from innsight.operators import history as H
 from innsight.plans import history_jobs as HJ
 from innsight.plans import hotel_jobs as HO
@@ -142,3 +143,15 @@ def test_sellout_needs_every_active_room(spark):
                                           "created_at timestamp")
     active = spark.createDataFrame([(1, 11), (1, 12), (2, 21)], "booking_id long, room_id long")
     assert [tuple(r) for r in H.hotel_sellout_days(history, active).collect()] == [(1, day(1), 2, 1)]
+
+
+def test_estimates_are_replayed_without_a_row_for_each_later_night(spark):
+    night = dt.date(2024, 10, 1)
+    seen = [(1, 11, "A", rooms, 80, night + dt.timedelta(at), night + dt.timedelta(at + 1),
+             dt.datetime(2024, 10, 1 + at, hour)) for at, rooms, hour in [(0, 4, 9), (1, 2, 18), (2, 4, 9), (3, 1, 9)]]
+    history = spark.createDataFrame(seen, schemas.schema("availability"))
+    catalog = spark.createDataFrame([(11, 1, "A", 9, True, 80)], schemas.schema("room_catalog"))
+    found = H.estimate_accuracy(history, catalog)
+    assert "explode" not in found._jdf.queryExecution().toString().lower()
+    # The count of 2 came in the evening: too late for the next night, in time for the one after.
+    assert [(r.nights, r.repeat_error) for r in found.collect()] == [(3, (2 + 0 + 3) / 3)]
