@@ -229,7 +229,16 @@ def test_lists_of_a_page_equal_its_tree(body):
     def fields(page):
         return page.tags, page.attrs, page.parents, page.texts, page.owners, page.before
 
-    assert fields(H.read_page(body)) == fields(H._listed(H.parse_html(body)))
+    page, tree = H.read_page(body), H._listed(H.parse_html(body))
+    assert fields(page) == fields(tree)
+    assert page.ends == tree.ends
+    below = [[n for n in range(len(page.tags)) if of in _above(page, n)] for of in range(len(page.tags))]
+    assert [list(range(of + 1, end)) for of, end in enumerate(page.ends)] == below
+
+
+def _above(page, element):
+    while (element := page.parents[element]) >= 0:
+        yield element
 
 
 def test_few_pages_are_held_at_once(spark):
