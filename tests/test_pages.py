@@ -249,3 +249,20 @@ def test_few_pages_are_held_at_once(spark):
     batch = pa.record_batch({"kind": ["stay"] * 1000, "body": ["<p></p>"] * 1000})
     out = list(pages._parse_batches([batch], pa.schema([("kind", pa.string()), ("n_rows", pa.int32())])))
     assert sum(b.num_rows for b in out) == 1000 and max(b.num_rows for b in out) <= pages.PAGES_AT_ONCE
+
+
+def test_workers_get_few_bytes_of_pages_at_once(spark, monkeypatch):
+    import pyarrow as pa
+
+    from innsight import schemas
+    from innsight.operators import pages
+
+    def sizes(batches, out_schema, *_):
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([{"n_rows": batch.nbytes}], out_schema)
+    monkeypatch.setattr(pages, "_parse_batches", sizes)
+    empty = {f.name: f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schemas.schema("captures")}
+    captures = spark.range(0, 400, 1, 1).selectExpr(*(empty | {"body": "repeat('x', 100000) AS body"}).values())
+    got = [row.n_rows for row in pages.parse_captures(captures).collect()]
+    assert sum(got) >= 400 * 100_000
+    assert max(got) < 2 * pages.BATCH_BYTES
