@@ -222,6 +222,7 @@ def test_unreadable_pages_are_reported_and_sell_nothing_out(spark, sf001, monkey
     "a<!-- b -->c<p>d</q>e<b>f</b>g</p><br/>h<i/>j",
     "<form><table id=x><thead><tr><th>1<th>2<td>3<tbody><tr><td>4</form>5<tr><td>6</table>7",
     "<a href='x' title=\"b>c\">1</a><select><option value=1>1<option value=2>2</select>&amp;<P CLASS=y>z",
+    "a</p>b<i>c</i></b>d<td>e</td></td>f</i>", "a\0b<p>c\0p>d</p>", "<option>1</option><td>2</td>3<b/>4</b>",
     "<script>a<b</script><p>a < b</p>", "<p title=it's>a</p><p title='>'>b</p>", "<!DOCTYPE html>x", "", "x"])
 def test_lists_of_a_page_equal_its_tree(body):
     from innsight.operators import html_tree as H
@@ -236,6 +237,18 @@ def test_lists_of_a_page_equal_its_tree(body):
     assert [list(range(of + 1, end)) for of, end in enumerate(page.ends)] == below
 
 
+def test_equal_elements_are_read_once(monkeypatch):
+    from innsight.operators import html_tree as H
+
+    read, plain = [], H._plain_piece
+    monkeypatch.setattr(H, "_PIECE_CACHE", {})
+    monkeypatch.setattr(H, "_plain_piece", lambda piece: read.append(piece) or plain(piece))
+    body = "<ul>" + "<li>made up</li>" * 500 + "</ul>"
+    page, tree = H.read_page(body), H._listed(H.parse_html(body))
+    assert (page.tags, page.ends, page.texts, page.owners) == (tree.tags, tree.ends, tree.texts, tree.owners)
+    assert len(read) == 3  # the list, an entry, and the last entry with the end of the list
+
+
 def _above(page, element):
     while (element := page.parents[element]) >= 0:
         yield element
